@@ -12,12 +12,12 @@ def _col(c) -> Column:
 
 def underscore_date(text) -> Column:
     """Read 'yyyy_MM_dd' text as a date; NULL when it does not read."""
-    return F.try_to_date(_col(text), F.lit("yyyy_MM_dd"))
+    return F.try_to_date(_col(text), "yyyy_MM_dd")
 
 
 def event_day(iso_text) -> Column:
     """Calendar day of an ISO-8601 event time: its first ten characters, no time-zone shift."""
-    return F.try_to_date(F.substring(_col(iso_text), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(iso_text), 1, 10), "yyyy-MM-dd")
 
 
 def event_instant(iso_text) -> Column:

@@ -106,7 +106,7 @@ def read_cohort_tsv(spark: SparkSession, path: str, view: str | None = "cohort")
     """
     df = (spark.read.schema("pageid bigint, first_date string").option("header", "false")
           .options(**TSV_OPTIONS).csv(path))
-    df = df.withColumn("first_day", F.try_to_date("first_date", F.lit("yyyy_MM_dd")))
+    df = df.withColumn("first_day", F.try_to_date("first_date", "yyyy_MM_dd"))
     if view:
         df.createOrReplaceTempView(view)
     return df
