@@ -134,7 +134,7 @@ def build_backfill(spark: SparkSession, data_dir: str, data_threshold: int = set
     Passing the ``work`` folder and ``table`` of a stopped run resumes it.
     """
     req, hr = common.requests(spark, data_dir), common.hourly(spark, data_dir)
-    langs = common.all_langs(req)
+    langs = settings.ALL_LANGS
     work = work or run_dir(spark, "referral_backfill")
     table = table or unique_name("daily_referrals")
     DT.create_daily_table(spark, table, f"{work}/table")
@@ -153,7 +153,7 @@ def backfill_rows(spark: SparkSession, data_dir: str,
                   data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
     """Rows of the full daily table as a DataFrame, computed without storing them."""
     req = common.requests(spark, data_dir)
-    return P1.daily_referrals(req, common.hourly(spark, data_dir), None, common.all_langs(req), data_threshold)
+    return P1.daily_referrals(req, common.hourly(spark, data_dir), None, settings.ALL_LANGS, data_threshold)
 
 
 def overwrite_day(spark: SparkSession, data_dir: str, day=None,
@@ -162,7 +162,7 @@ def overwrite_day(spark: SparkSession, data_dir: str, day=None,
     req, hr = common.requests(spark, data_dir), common.hourly(spark, data_dir)
     table = build_backfill(spark, data_dir)
     day = DT.as_date(day) if day is not None else latest_day(req)
-    rows = P1.daily_referrals(req, hr, [day], common.all_langs(req), data_threshold)
+    rows = P1.daily_referrals(req, hr, [day], settings.ALL_LANGS, data_threshold)
     DT.overwrite_day(spark, rows, table, day)
     return spark.table(table)
 

@@ -32,11 +32,12 @@ def human_article_views(requests: DataFrame, langs=None) -> DataFrame:
 
     ``requests`` has the columns of :func:`trafficlens.sources.logs.scan_requests`.
     """
-    langs = settings.as_langs(langs)
+    lang_ok = F.col("project").isNotNull() if langs == settings.ALL_LANGS else \
+        F.col("project").isin(list(settings.as_langs(langs)))
     return requests.where(
         F.col("is_pageview")
         & (F.col("project_class") == settings.WIKI_FAMILY)
-        & F.col("project").isin(list(langs))
+        & lang_ok
         & (F.col("namespace_id") == 0)
         & (F.col("agent_type") == "user")
         & (F.col("referer_class") == "external")
@@ -87,11 +88,11 @@ def distinct_pages(groups: DataFrame) -> DataFrame:
 
 def eligible_totals(hourly: DataFrame, langs=None) -> DataFrame:
     """Hourly rows that count toward an article's total: namespace 0, users, the chosen wikis."""
-    langs = settings.as_langs(langs)
-    wikis = [f"{lang}.{settings.WIKI_FAMILY}" for lang in langs]
-    return hourly.where(
-        (F.col("namespace_id") == 0) & (F.col("agent_type") == "user") & F.col("project").isin(wikis)
-    )
+    if langs == settings.ALL_LANGS:
+        wiki_ok = F.col("project").endswith("." + settings.WIKI_FAMILY)
+    else:
+        wiki_ok = F.col("project").isin([f"{lang}.{settings.WIKI_FAMILY}" for lang in settings.as_langs(langs)])
+    return hourly.where((F.col("namespace_id") == 0) & (F.col("agent_type") == "user") & wiki_ok)
 
 
 def hourly_for_pages(hourly: DataFrame, pages: DataFrame) -> DataFrame:

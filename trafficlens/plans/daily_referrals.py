@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficlens import settings
 from trafficlens.operators import referrals as R
+from trafficlens.session import ensure_checkpoint_dir
 from trafficlens.sources.logs import on_days, scan_requests
 
 DAILY_COLUMNS = [
@@ -33,14 +34,22 @@ def page_totals(hourly: DataFrame, groups: DataFrame, days: Iterable | None = No
 
 
 def daily_referrals(requests: DataFrame, hourly: DataFrame, days: Iterable | None = None, langs=None,
-                    data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
+                    data_threshold: int = settings.DATA_THRESHOLD, materialize: bool = True) -> DataFrame:
     """Rows of the daily referral table for the given partition days (all days when None).
 
     One row per kept (day, platform, language, page) group with desktop and
     mobile-web counts and the page's total views that day (NULL without hourly rows).
+    With ``materialize`` the kept groups are checkpointed before the totals are
+    attached, so the request log is read once.
     """
     days = None if days is None else list(days)
     groups = kept_groups(requests, days, langs, data_threshold)
+    if materialize:
+        # The kept groups feed both the page totals and the final join. Writing
+        # them once to the shared checkpoint folder means the request log is
+        # scanned once, and a lost executor never re-reads the log.
+        ensure_checkpoint_dir(groups.sparkSession)
+        groups = groups.checkpoint(eager=True)
     totals = page_totals(hourly, groups, days, langs)
     return with_partition_columns(R.attach_totals(groups, totals))
 

@@ -35,8 +35,12 @@ CHANGES_WIKI = "enwiki"
 CHANGES_SINCE = (2026, 3)
 
 
+# Passed as ``langs``, selects every language edition.
+ALL_LANGS = "*"
+
+
 def as_langs(langs):
-    """Return a tuple of language codes; a bare string names one language."""
+    """Return a tuple of language codes; a bare string names one language; None gives the default."""
     if langs is None:
         return DEFAULT_LANGS
     if isinstance(langs, str):

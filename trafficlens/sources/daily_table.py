@@ -118,11 +118,13 @@ def write_batch(spark: SparkSession, rows: DataFrame, table: str, batch: list[_d
         _dt.date(r.year, r.month, r.day)
         for r in staged.select("year", "month", "day").distinct().collect()
     }
+    existing = present_days(spark, table)
     if nonempty:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
     empty = spark.createDataFrame([], staged.select(*VALUE_COLUMNS).schema)
     for d in batch:
-        if d not in nonempty:
+        # Only a day that already holds rows needs clearing; a new day without rows stays absent.
+        if d not in nonempty and d in existing:
             overwrite_day(spark, empty, table, d)
 
 
