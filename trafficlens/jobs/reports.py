@@ -80,7 +80,7 @@ def report_backfill(spark: SparkSession, data_dir: str, data_threshold: int = se
     pairs = [(r.lang, r.date) for r in _days_and_langs(spark, data_dir).collect()]
     FS.write_report_tsv(rows, folder, pairs)
     stored = (spark.read.schema(f"{FS.REPORT_TSV_SCHEMA}, lang string, date date").option("header", "true")
-              .options(**FS.TSV_OPTIONS).csv(folder))
+              .options(**FS.TSV_READ_OPTIONS).csv(folder))
     return stored.select(*RP.REPORT_COLUMNS)
 
 

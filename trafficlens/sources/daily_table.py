@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,21 @@ def overwrite_day(spark: SparkSession, rows: DataFrame, table: str, day) -> None
         spark.catalog.dropTempView(view)
 
 
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions that receive rows."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def present_days(spark: SparkSession, table: str) -> set[_dt.date]:
     """Partition days registered in the table (catalog metadata only)."""
     out = set()
@@ -120,7 +136,8 @@ def write_batch(spark: SparkSession, rows: DataFrame, table: str, batch: list[_d
     }
     existing = present_days(spark, table)
     if nonempty:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        with dynamic_partition_overwrite(spark):
+            staged.write.mode("overwrite").insertInto(table)
     empty = spark.createDataFrame([], staged.select(*VALUE_COLUMNS).schema)
     for d in batch:
         # Only a day that already holds rows needs clearing; a new day without rows stays absent.

@@ -26,6 +26,11 @@ TSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Reading: an empty unquoted field is NULL, while a quoted empty field ("") stays empty
+# text. The reader maps a field equal to ``nullValue`` to NULL, so it is set to a control
+# character that no report field consists of.
+TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0001"}
+
 REPORT_FIELDS = ["source", "page_id", "sviews", "sviewsyesterday", "total_views", "watchers",
                  "visitingwatchers", "page_title"]
 REPORT_TSV_SCHEMA = (
@@ -86,7 +91,7 @@ def write_one_report(rows: DataFrame, folder: str) -> None:
 def read_report_tsv(spark: SparkSession, base: str, day, lang: str) -> DataFrame:
     """Read one language-day report back with typed columns; lang and date come from the folder."""
     d = as_date(day)
-    rows = (spark.read.schema(REPORT_TSV_SCHEMA).option("header", "true").options(**TSV_OPTIONS)
+    rows = (spark.read.schema(REPORT_TSV_SCHEMA).option("header", "true").options(**TSV_READ_OPTIONS)
             .csv(report_folder(base, lang, d)))
     return rows.select(F.lit(d).alias("date"), F.lit(lang).alias("lang"), *REPORT_FIELDS)
 
@@ -105,7 +110,7 @@ def read_cohort_tsv(spark: SparkSession, path: str, view: str | None = "cohort")
     ``first_date`` keeps its 'yyyy_MM_dd' text; ``first_day`` is that text parsed (NULL if it does not parse).
     """
     df = (spark.read.schema("pageid bigint, first_date string").option("header", "false")
-          .options(**TSV_OPTIONS).csv(path))
+          .options(**TSV_READ_OPTIONS).csv(path))
     df = df.withColumn("first_day", F.try_to_date("first_date", "yyyy_MM_dd"))
     if view:
         df.createOrReplaceTempView(view)
@@ -115,7 +120,7 @@ def read_cohort_tsv(spark: SparkSession, path: str, view: str | None = "cohort")
 def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a watcher TSV whose header's first heading is empty; that column is the page id."""
     df = (spark.read.schema("_c0 bigint, watchers bigint, visitingwatchers bigint").option("header", "true")
-          .option("enforceSchema", "true").options(**TSV_OPTIONS).csv(path))
+          .option("enforceSchema", "true").options(**TSV_READ_OPTIONS).csv(path))
     return df.withColumnRenamed("_c0", "pageid")
 
 
