@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficlens import settings
 from trafficlens.functions.dates import midnight, underscore_date
+from trafficlens.operators.indexing import with_row_index
 
 HISTORY_TYPE = "array<struct<revid:bigint,ts:timestamp_ntz,sha1:string>>"
 
@@ -38,14 +39,17 @@ def first_revision(revisions: DataFrame) -> DataFrame:
 
 
 def check_revision_order(revisions: DataFrame) -> DataFrame:
-    """Revisions whose ts is earlier than that of the page's previous revid ('order'), or lack a sha1 ('no_sha1')."""
-    w = Window.partitionBy("page_id").orderBy("revid")
-    with_prev = revisions.select(
-        "page_id", "revid", "ts", "sha1",
-        F.lag("revid").over(w).alias("prev_revid"),
-        F.lag("ts").over(w).alias("prev_ts"),
-    )
-    order = with_prev.where(F.col("ts") < F.col("prev_ts")).select(
+    """Revisions whose ts is earlier than that of the page's previous revid ('order'), or lack a sha1 ('no_sha1').
+
+    The previous revision is found without a per-page window: rows are numbered
+    over the whole table by (page, revid) with range partitioning, and each row
+    is joined to the row numbered one less on the same page (an equi-join that
+    spreads even a very large page over many tasks).
+    """
+    numbered = with_row_index(revisions, [F.col("page_id"), F.col("revid")], "_g", start=0)
+    prev = numbered.select("page_id", (F.col("_g") + 1).alias("_g"),
+                           F.col("revid").alias("prev_revid"), F.col("ts").alias("prev_ts"))
+    order = numbered.join(prev, ["page_id", "_g"]).where(F.col("ts") < F.col("prev_ts")).select(
         "page_id", "revid", F.lit("order").alias("problem"), "ts", "prev_revid", "prev_ts")
     no_sha1 = revisions.where(F.col("sha1").isNull()).select(
         "page_id", "revid", F.lit("no_sha1").alias("problem"), "ts",
@@ -117,20 +121,30 @@ def identity_reverts(revisions: DataFrame, radius: int = settings.REVERT_RADIUS,
                      partition_cols=("page_id",), order_col: str = "revid") -> DataFrame:
     """Flag revisions that restore the checksum of a revision 2..radius+1 places back (identity reverts).
 
-    Revisions are numbered per page by revid; for each revision the nearest
-    earlier one with the same checksum is found with ``lag`` over (page, sha1).
-    Both windows share the page partitioning, so they need one shuffle.
+    Each revision's place in its page (``partition_cols``) is computed without
+    a per-page window: the rows are numbered over the whole table by (page,
+    revid) with range partitioning, so a page holding a large share of all
+    revisions is spread over many tasks, and the page's first number (a
+    partially aggregated minimum) is subtracted. The nearest earlier revision
+    with the same checksum is then a ``lag`` over (page, sha1), which splits
+    every page by content; revisions without a checksum never revert and skip it.
     """
     parts = list(partition_cols)
-    w_page = Window.partitionBy(*parts).orderBy(order_col)
-    numbered = revisions.withColumn("_n", F.row_number().over(w_page))
+    order = [F.col(c) for c in parts] + [F.col(order_col)]
+    numbered_all = with_row_index(revisions, order, "_g", start=0)
+    firsts = numbered_all.groupBy(*parts).agg(F.min("_g").alias("_g0"))
+    numbered = numbered_all.join(firsts, parts).withColumn("_n", F.col("_g") - F.col("_g0"))
     w_same = Window.partitionBy(*parts, "sha1").orderBy(order_col)
-    prev = numbered.withColumn("_prev_n", F.lag("_n").over(w_same)).withColumn(
-        "_prev_revid", F.lag(order_col).over(w_same))
+    keyed = numbered.where(F.col("sha1").isNotNull()).select(
+        "*", F.lag("_n").over(w_same).alias("_prev_n"), F.lag(order_col).over(w_same).alias("_prev_revid"))
+    unkeyed = numbered.where(F.col("sha1").isNull()).select(
+        "*", F.lit(None).cast("int").alias("_prev_n"), F.lit(None).cast("bigint").alias("_prev_revid"))
+    both = keyed.unionByName(unkeyed)
     gap = F.col("_n") - F.col("_prev_n")
     is_revert = F.col("sha1").isNotNull() & F.coalesce((gap >= 2) & (gap <= radius + 1), F.lit(False))
-    return prev.withColumn("is_revert", is_revert).withColumn(
-        "reverted_to", F.when(F.col("is_revert"), F.col("_prev_revid"))).drop("_n", "_prev_n", "_prev_revid")
+    return both.withColumn("is_revert", is_revert).withColumn(
+        "reverted_to", F.when(F.col("is_revert"), F.col("_prev_revid"))).select(
+        *revisions.columns, "is_revert", "reverted_to")
 
 
 def page_edit_metrics(pages: DataFrame, between: DataFrame, radius: int = settings.REVERT_RADIUS) -> DataFrame:

@@ -9,6 +9,7 @@ prune partitions (or row groups) before reading any data.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -61,14 +62,41 @@ def scan_hourly(hourly: DataFrame, day=None) -> DataFrame:
     return hourly if day is None else hourly.where(on_days([day]))
 
 
+_PARTITION_PATH = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
+
+
+def days_from_paths(df: DataFrame) -> list[_dt.date] | None:
+    """Partition days named by the table's file paths (year=/month=/day= folders), or None if not laid out so.
+
+    This answers from the file listing alone, without reading any data.
+    """
+    days = set()
+    for path in df.inputFiles():
+        m = _PARTITION_PATH.search(path)
+        if m is None:
+            return None
+        days.add(_dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
+    return sorted(days)
+
+
 def partition_days(df: DataFrame) -> list[_dt.date]:
-    """Sorted partition days present in a day-partitioned table (reads only the partition columns)."""
+    """Sorted partition days present in a day-partitioned table.
+
+    From the folder names when the table is stored partitioned; otherwise from
+    a distinct over the three partition columns (only those columns are read).
+    """
+    listed = days_from_paths(df)
+    if listed is not None:
+        return listed
     rows = df.select("year", "month", "day").distinct().collect()
     return sorted(_dt.date(r.year, r.month, r.day) for r in rows)
 
 
 def latest_day(df: DataFrame) -> _dt.date:
     """The most recent partition day: the default report day, like 'yesterday' in a daily run."""
+    listed = days_from_paths(df)
+    if listed:
+        return listed[-1]
     r = df.select(F.max(partition_date()).alias("d")).first()
     if r is None or r.d is None:
         raise ValueError("the table has no partitions")

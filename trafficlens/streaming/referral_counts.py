@@ -24,8 +24,8 @@ from trafficlens.sources import daily_table as DT
 from trafficlens.sources.logs import on_days, scan_requests
 from trafficlens.sources.tables import stream_table
 
-PARTIAL_SCHEMA = ("date date, source string, lang string, page_id bigint, sviews_desktop bigint, "
-                  "sviews_mobile bigint, n_requests bigint, batch_id bigint")
+PARTIAL_SCHEMA = ("source string, lang string, page_id bigint, sviews_desktop bigint, "
+                  "sviews_mobile bigint, n_requests bigint, batch_id bigint, date date")
 
 
 def batch_partials(batch: DataFrame) -> DataFrame:
@@ -48,6 +48,7 @@ class ReferralCountStream:
         self.table = table
         self.work = work
         self.partials = f"{work}/partials"
+        self.written = f"{work}/written_days"
         self.data_threshold = data_threshold
         self.lateness = _dt.timedelta(days=lateness_days)
         DT.create_daily_table(spark, table, f"{work}/table")
@@ -70,27 +71,52 @@ class ReferralCountStream:
         rows = with_partition_columns(R.attach_totals(groups, totals))
         DT.write_batch(self.spark, rows, self.table, days, f"{self.work}/staging/{days[0]}-{len(days)}")
 
+    def _stale_days(self, among=None) -> list[_dt.date]:
+        """Days whose newest partial batch is newer than the batch they were last written at."""
+        latest = {r.date: r.b for r in self._all_partials().groupBy("date").agg(F.max("batch_id").alias("b"))
+                  .collect()}
+        written = {}
+        try:
+            for r in self.spark.read.schema("date date, batch_id bigint").parquet(self.written) \
+                    .groupBy("date").agg(F.max("batch_id").alias("b")).collect():
+                written[r.date] = r.b
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        days = [d for d, b in latest.items() if written.get(d, -1) < b]
+        return sorted(d for d in days if among is None or d in among)
+
+    def _write_and_record(self, days) -> None:
+        if not days:
+            return
+        latest = {r.date: r.b for r in self._all_partials().where(F.col("date").isin(days))
+                  .groupBy("date").agg(F.max("batch_id").alias("b")).collect()}
+        self.write_days(days)
+        self.spark.createDataFrame([(d, latest[d]) for d in days], "date date, batch_id bigint") \
+            .write.mode("append").parquet(self.written)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: store this batch's partials, then write the days the stream has passed."""
-        partial = batch_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        partial = batch_partials(batch)
         path = f"{self.partials}/batch_id={batch_id}"
-        partial.drop("batch_id").write.mode("overwrite").parquet(path)
-        touched = _days_in(self.spark.read.parquet(path))
+        # Partitioned by day, so recomputing a day reads only that day's partials.
+        partial.write.mode("overwrite").partitionBy("date").parquet(path)
+        touched = _days_in(self.spark.read.schema(PARTIAL_SCHEMA.replace(", batch_id bigint", "")).parquet(path))
         if not touched:
             return
-        newest = max(_days_in(self._all_partials()))
+        newest = max(_days_in(self._all_partials().select("date")))
         closed = {d for d in touched if d + self.lateness < newest}
-        self.write_days(closed)
+        self._write_and_record(self._stale_days(closed))
 
     def flush(self) -> None:
-        """Write every day seen by the stream (end of the available input)."""
+        """Write every day whose partials changed since it was last written (end of the available input)."""
         try:
-            days = _days_in(self._all_partials())
+            stale = self._stale_days()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
                 return
             raise
-        self.write_days(days)
+        self._write_and_record(stale)
 
 
 def run_referral_stream(spark: SparkSession, data_dir: str, hourly: DataFrame, table: str, work: str,
