@@ -132,3 +132,16 @@ def test_first_appearance(spark):
     ], REPORT)
     out = sorted(tuple(r) for r in RP.first_appearance(report).collect())
     assert out == [(1, D, 40, 0), (2, D + dt.timedelta(days=1), 0, 35)]
+
+
+def test_render_single_report_matches_assembled(spark):
+    report = spark.createDataFrame([
+        (D, "en", "Reddit", 9, 700, 650, 5000, 45, 31, "Zeta"),
+        (D, "en", "Facebook", 3, 900, 0, None, 120, 0, "Alpha"),
+    ], REPORT)
+    days = spark.createDataFrame([(D, "en")], "date date, lang string")
+    assembled = RP.assemble_report(days, report).collect()[0]
+    single = RP.render_report(report, D, "en").collect()[0]
+    assert tuple(single) == tuple(assembled)
+    empty = RP.render_report(report.where("false"), D, "en").collect()[0]
+    assert empty.n_rows == 0 and empty.doc.endswith("!Visiting watchers\n|}")

@@ -105,8 +105,7 @@ def rendered_report(spark: SparkSession, data_dir: str, day=None, lang: str = "e
     req = common.requests(spark, data_dir)
     day = as_date(day) if day is not None else latest_day(req)
     report = daily_report(spark, data_dir, day, lang, privacy_threshold=privacy_threshold)
-    days = spark.createDataFrame([(day, lang)], "date date, lang string")
-    return RP.assemble_report(days, report, privacy_threshold)
+    return RP.render_report(report, day, lang, privacy_threshold)
 
 
 def _days_and_langs(spark, data_dir):

@@ -131,6 +131,23 @@ def assemble_report(days: DataFrame, report: DataFrame,
                  F.lit(TX.TABLE_CLOSE)).alias("doc"))
 
 
+def render_report(report: DataFrame, day, lang: str,
+                  privacy_threshold: int = settings.PRIVACY_THRESHOLD,
+                  title_phrase: str = TX.TITLE_PHRASE) -> DataFrame:
+    """The document of one language-day report as one row (a global aggregate, so an empty report still gives one)."""
+    rows = report_rows(report, privacy_threshold)
+    body = rows.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("rank", "row_text"))), lambda r: r["row_text"]),
+            "").alias("body"))
+    d = F.lit(day).cast("date")
+    return body.select(
+        d.alias("date"), F.lit(lang).alias("lang"), F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.concat(TX.report_header_text(d, title_phrase), F.coalesce("body", F.lit("")),
+                 F.lit(TX.TABLE_CLOSE)).alias("doc"))
+
+
 def first_appearance(report: DataFrame) -> DataFrame:
     """Cohort of reported pages: first report date and the watcher counts on that day."""
     return report.groupBy("page_id").agg(
