@@ -28,7 +28,8 @@ def _model(values, alpha=0.01, resamples=1000, seed=42):
 def _ci(spark, keyed, resamples=1000, partitions=3):
     df = spark.createDataFrame(keyed, "k bigint, v double").repartition(partitions)
     r = bootstrap_mean_ci(df, "k", ["v"], resamples=resamples).collect()[0]
-    return r.n, r.mean, r.lo, r.hi
+    assert r.n == len(keyed)
+    return r.n_valid, r.mean, r.lo, r.hi
 
 
 def test_matches_model_with_nulls(spark):

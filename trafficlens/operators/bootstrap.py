@@ -34,7 +34,7 @@ def bootstrap_mean_ci(values: DataFrame, key: str, metrics: list[str], alpha: fl
     NULL values are drawn but skipped in each replicate mean; replicates that
     drew only NULLs are left out. The bounds are the sorted replicate means at
     zero-based positions floor(B' * alpha / 2) and floor(B' * (1 - alpha / 2)).
-    Returns (metric, n, mean, lo, hi), n being the number of non-NULL values.
+    Returns (metric, n, n_valid, mean, lo, hi): n values were indexed, n_valid of them not NULL.
     """
     spark = values.sparkSession
     indexed = with_row_index(values.select(key, *metrics), [F.col(key)], "_i", start=0)
@@ -43,9 +43,10 @@ def bootstrap_mean_ci(values: DataFrame, key: str, metrics: list[str], alpha: fl
         "_i", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
                                   for m in metrics])).alias("mv")
     ).select("_i", "mv.metric", "mv.v")
-    stats = long.groupBy("metric").agg(F.count("v").alias("n"), F.avg("v").alias("mean"))
+    stats = long.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("n"), F.count("v").alias("n_valid"), F.avg("v").alias("mean"))
     if n == 0:
-        return stats.select("metric", "n", "mean", F.lit(None).cast("double").alias("lo"),
+        return stats.select("metric", "n", "n_valid", "mean", F.lit(None).cast("double").alias("lo"),
                             F.lit(None).cast("double").alias("hi"))
     draws = spark.range(0, n * resamples).select(
         F.expr(f"id div {n}").alias("b"),
@@ -66,7 +67,7 @@ def bootstrap_mean_ci(values: DataFrame, key: str, metrics: list[str], alpha: fl
         F.max(F.when(F.col("pos") == lo_pos, F.col("m"))).alias("lo"),
         F.max(F.when(F.col("pos") == hi_pos, F.col("m"))).alias("hi"),
     )
-    return stats.join(bounds, "metric", "left").select("metric", "n", "mean", "lo", "hi")
+    return stats.join(bounds, "metric", "left").select("metric", "n", "n_valid", "mean", "lo", "hi")
 
 
 # Cumulative Poisson(1) probabilities P(K <= k) for k = 0..12, from e^-1 / k!.

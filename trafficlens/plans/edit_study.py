@@ -50,7 +50,7 @@ def summarize(metrics: DataFrame, names: list[str], key: str = "pageid", alpha:
     """Mean, bootstrap bounds and 'mean [lo-hi]' label of each named column."""
     ci = bootstrap_mean_ci(metrics, key, names, alpha, resamples, seed)
     return ci.select(
-        F.col("metric").alias(name_col), F.col("n").alias("n_pages"), "mean", "lo", "hi",
+        F.col("metric").alias(name_col), F.col("n_valid").alias("n_pages"), "mean", "lo", "hi",
         interval_label("mean", "lo", "hi").alias("label"))
 
 
