@@ -172,3 +172,15 @@ def scan_daily(spark: SparkSession, data_dir: str, day=None, lang: str = "en") -
     table = build_backfill(spark, data_dir)
     day = DT.as_date(day) if day is not None else latest_day(common.requests(spark, data_dir))
     return DT.scan_daily(spark.table(table), day, lang)
+
+
+def platform_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referral volume per day, platform and language, every language, before the retention threshold."""
+    return R.platform_daily_totals(_refs(spark, data_dir, settings.ALL_LANGS))
+
+
+def referral_share(spark: SparkSession, data_dir: str,
+                   data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
+    """Share of each kept article's total views per day that each platform referred, every language."""
+    daily = backfill_rows(spark, data_dir, data_threshold)
+    return R.referral_share(daily.withColumn("date", F.make_date("year", "month", "day")))

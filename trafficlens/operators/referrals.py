@@ -125,3 +125,25 @@ def attach_totals(groups: DataFrame, totals: DataFrame) -> DataFrame:
     return groups.join(totals.select(*PAGE_KEY, "total_views"), PAGE_KEY, "left").select(
         *GROUP_KEY, "sviews_desktop", "sviews_mobile", "total_views"
     )
+
+
+def platform_daily_totals(referrals: DataFrame) -> DataFrame:
+    """Per (date, platform, language): classified referral requests, desktop and mobile-web counts, pages.
+
+    Taken before the retention threshold, so it shows each platform's whole
+    referral volume; ``n_pages`` counts distinct page ids (NULL excluded).
+    """
+    return referrals.groupBy("date", "source", "lang").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("access_method") == "desktop").alias("sviews_desktop"),
+        F.count_if(F.col("access_method") == "mobile web").alias("sviews_mobile"),
+        F.countDistinct("page_id").alias("n_pages"),
+    )
+
+
+def referral_share(daily: DataFrame) -> DataFrame:
+    """Share of a page's total views that one platform referred that day (NULL without a positive total)."""
+    sviews = F.col("sviews_desktop") + F.col("sviews_mobile")
+    return daily.select(
+        "date", "source", "lang", "page_id", sviews.alias("sviews"), "total_views",
+        F.when(F.col("total_views") > 0, sviews / F.col("total_views")).alias("share"))
