@@ -21,12 +21,14 @@ ENTRY_COLUMNS = ["response_id", "lang", "fetched_at", "page_id", "title", "watch
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``pages`` (NULL when the body is not valid JSON or lacks query.pages) and ``valid``."""
+    """Responses with ``pages`` (NULL when the body is not valid JSON or lacks query.pages) and ``valid``.
+
+    The JSON reader runs in permissive mode: an error object, a cut-off body or
+    any other malformed text parses to NULL instead of failing the job.
+    """
     parsed = F.from_json("body", BODY_SCHEMA)
-    well_formed = F.get_json_object("body", "$").isNotNull()
     return responses.select(
-        "response_id", "lang", "fetched_at", "body",
-        F.when(well_formed, parsed["query"]["pages"]).alias("pages"),
+        "response_id", "lang", "fetched_at", "body", parsed["query"]["pages"].alias("pages"),
     ).withColumn("valid", F.col("pages").isNotNull())
 
 
