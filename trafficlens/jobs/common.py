@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trafficlens.sources.tables import read_table
 
@@ -35,8 +34,3 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listed_pages")
 
-
-def all_langs(requests_df: DataFrame) -> list[str]:
-    """Every language edition present in the request log."""
-    return sorted(r[0] for r in requests_df.select("normalized_host_project").distinct()
-                  .where(F.col("normalized_host_project").isNotNull()).collect())

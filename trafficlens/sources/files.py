@@ -8,8 +8,6 @@ by a read with the declared schema gives back the same values.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,6 +127,3 @@ def save_study_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def day_text(day: _dt.date) -> str:
-    return as_date(day).isoformat()
