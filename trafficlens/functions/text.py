@@ -90,9 +90,40 @@ def report_summary_text(day, summary_phrase: str = SUMMARY_PHRASE) -> Column:
     return F.concat(F.lit(summary_phrase + " "), F.date_format(_col(day), "yyyy-MM-dd"))
 
 
+def fixed_decimals(x, places: int = 3) -> Column:
+    """A double written with exactly ``places`` decimals, rounded like C's printf (and Python's '%.Nf').
+
+    The exact binary value is rounded to nearest, ties to even. Java's
+    formatter instead rounds the shortest decimal form half-up, which differs on
+    values such as 1.3125 or 0.0055; here the product x * 10^places is split
+    into its rounded value and exact error term (Dekker's two-product) so the
+    comparison with the midpoint is exact, all in native double arithmetic.
+    """
+    v = _col(x).cast("double")
+    a = F.abs(v)
+    scale = float(10 ** places)
+    p = a * F.lit(scale)
+    c = a * F.lit(134217729.0)
+    hi = c - (c - a)
+    lo = a - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    f = F.floor(p)
+    d = (p - f) - F.lit(0.5)
+    up = (d > 0) | ((d == 0) & ((err > 0) | ((err == 0) & (F.pmod(f, F.lit(2)) == 1))))
+    k = (f + F.when(up, 1).otherwise(0)).cast("bigint")
+    unit = 10 ** places
+    text = F.concat(
+        F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
+        F.floor(k / F.lit(unit)).cast("bigint").cast("string"),
+        F.lit("."),
+        F.lpad(F.pmod(k, F.lit(unit)).cast("string"), places, "0"),
+    )
+    return F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string")).otherwise(text)
+
+
 def fixed3(x) -> Column:
     """A number with exactly three decimals."""
-    return F.format_string("%.3f", _col(x).cast("double"))
+    return fixed_decimals(x, 3)
 
 
 def interval_label(mean, lo, hi) -> Column:
