@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import settings
-from trafficlens.operators.indexing import with_row_index
+from trafficlens.operators.indexing import with_row_index_and_count
 
 
 def _draw_index(seed: int, b, i, n: int):
@@ -37,8 +37,7 @@ def bootstrap_mean_ci(values: DataFrame, key: str, metrics: list[str], alpha: fl
     Returns (metric, n, n_valid, mean, lo, hi): n values were indexed, n_valid of them not NULL.
     """
     spark = values.sparkSession
-    indexed = with_row_index(values.select(key, *metrics), [F.col(key)], "_i", start=0)
-    n = indexed.count()
+    indexed, n = with_row_index_and_count(values.select(key, *metrics), [F.col(key)], "_i", start=0)
     long = indexed.select(
         "_i", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
                                   for m in metrics])).alias("mv")

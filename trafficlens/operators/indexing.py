@@ -2,21 +2,21 @@
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task.
 Here the rows are range-partitioned and sorted by the order, each row gets its
-position inside its partition, and per-partition row counts (one small row per
-partition, so a bounded broadcast) give each partition its offset.
+position inside its partition, and the per-partition row counts (one number per
+partition, so a bounded list) give each partition its offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.session import ensure_checkpoint_dir
 
 
-def with_row_index(df: DataFrame, order: list[Column], name: str = "pos", start: int = 1,
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``name``: start, start+1, ... following ``order`` over the whole DataFrame.
+def with_row_index_and_count(df: DataFrame, order: list[Column], name: str = "pos", start: int = 1,
+                             partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``df`` with ``name`` numbering its rows start, start+1, ... by ``order``, and the row count.
 
     Rows that tie on ``order`` get distinct, consecutive numbers in an unspecified order.
     """
@@ -30,18 +30,25 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "pos", start:
         F.monotonically_increasing_id().alias("_mono"),
     )
     # Reliable checkpoint in the shared folder: the numbering is computed once and
-    # survives a lost executor, and the count below does not re-sort the data.
+    # survives a lost executor, and counting the partitions does not re-sort the data.
     tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
+    counts = dict(tagged.groupBy("_part").count().collect())
+    parts = max(counts, default=-1) + 1
+    offsets, total = [], 0
+    for p in range(parts):
+        offsets.append(total)
+        total += counts.get(p, 0)
     within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return tagged.join(F.broadcast(offsets), "_part").select(
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets] or [F.lit(0).cast("bigint")]),
+                          F.col("_part") + 1)
+    out = tagged.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_off") + within + F.lit(start)).cast("bigint").alias(name),
+        (offset + within + F.lit(start)).cast("bigint").alias(name),
     )
+    return out, total
+
+
+def with_row_index(df: DataFrame, order: list[Column], name: str = "pos", start: int = 1,
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``name``: start, start+1, ... following ``order`` over the whole DataFrame."""
+    return with_row_index_and_count(df, order, name, start, partitions)[0]
