@@ -176,7 +176,7 @@ def first_appearance(spark: SparkSession, data_dir: str, lang: str = "en",
 def flatten_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page entries of every valid stored response; invalid responses are set aside in the shared folder."""
     responses = common.page_info_responses(spark, data_dir)
-    PI.invalid_responses(responses).write.mode("overwrite").parquet(run_dir(spark, "page_info_rejects"))
+    PI.invalid_responses(responses).write.parquet(run_dir(spark, "page_info_rejects"))
     return PI.flatten_page_info(responses).select(*PI.ENTRY_COLUMNS)
 
 
@@ -188,7 +188,7 @@ def page_info_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
     """
     responses = common.page_info_responses(spark, data_dir)
     work = run_dir(spark, "page_info")
-    PI.invalid_responses(responses).write.mode("overwrite").parquet(f"{work}/rejects")
+    PI.invalid_responses(responses).write.parquet(f"{work}/rejects")
     entries = PI.flatten_page_info(responses)
     fetch_days = sorted(r.d for r in responses.select(F.to_date("fetched_at").alias("d")).distinct().collect()
                         if r.d is not None)
@@ -199,7 +199,7 @@ def page_info_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
         batch = entries.where(F.to_date("fetched_at").isin(group))
         merged = PI.upsert_page_info(current, batch)
         path = f"{work}/dimension/v{i // per_batch}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         current = spark.read.parquet(path)
     if current is None:
         current = PI.newest_entries(entries)

@@ -64,7 +64,7 @@ def edit_study(listed: DataFrame, revisions: DataFrame, work: str, days: int = s
     """
     pages = RV.cohort(listed)
     revs = cohort_revisions(pages, revisions)
-    RV.check_revision_order(revs).write.mode("overwrite").parquet(f"{work}/revision_order_problems")
+    RV.check_revision_order(revs).write.parquet(f"{work}/revision_order_problems")
     saved = save_study_table(study_table(pages, revs, days), f"{work}/study_table")
     metrics = metrics_from_study_table(saved, radius)
     return summarize(metrics, METRICS, "pageid", alpha, resamples, seed)

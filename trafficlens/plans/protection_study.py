@@ -80,12 +80,12 @@ def protection_study(spark: SparkSession, listed: DataFrame, lines: DataFrame, c
     first = start_dump(lines)
     study = study_rows(page_states(listed, tuples, changes, first))
     if work:
-        study.write.mode("overwrite").parquet(f"{work}/pages")
+        study.write.parquet(f"{work}/pages")
         study = spark.read.parquet(f"{work}/pages")
         n_pages = study.count()
-        RS.level_counts(RS.unexpired_restrictions(tuples, listed)).write.mode("overwrite").parquet(
+        RS.level_counts(RS.unexpired_restrictions(tuples, listed)).write.parquet(
             f"{work}/level_counts")
-        state_frequencies(study, n_pages).write.mode("overwrite").parquet(f"{work}/state_frequencies")
-        protection_direction(spark, study, n_pages).write.mode("overwrite").parquet(f"{work}/direction")
-        protection_diff_counts(study, n_pages).write.mode("overwrite").parquet(f"{work}/diff_counts")
+        state_frequencies(study, n_pages).write.parquet(f"{work}/state_frequencies")
+        protection_direction(spark, study, n_pages).write.parquet(f"{work}/direction")
+        protection_diff_counts(study, n_pages).write.parquet(f"{work}/diff_counts")
     return study

@@ -8,6 +8,7 @@ rerun that produces no rows leaves that day empty while other days stay as they
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 
@@ -114,7 +115,7 @@ def backfill(spark: SparkSession, compute: Callable[[list], DataFrame], table: s
     size = days_per_batch or max(len(todo), 1)
     for i in range(0, len(todo), size):
         batch = todo[i:i + size]
-        staging = f"{work}/staging/{batch[0].isoformat()}-{len(batch)}"
+        staging = f"{work}/staging/{batch[0].isoformat()}-{len(batch)}-{uuid.uuid4().hex[:8]}"
         write_batch(spark, compute(batch), table, batch, staging)
         mark_done(spark, manifest, batch)
     return todo
@@ -128,7 +129,7 @@ def write_batch(spark: SparkSession, rows: DataFrame, table: str, batch: list[_d
     replaced by a dynamic partition overwrite; days without rows are cleared by
     a named overwrite.
     """
-    rows.select(*VALUE_COLUMNS, "year", "month", "day").write.mode("overwrite").parquet(staging)
+    rows.select(*VALUE_COLUMNS, "year", "month", "day").write.parquet(staging)
     staged = spark.read.parquet(staging)
     nonempty = {
         _dt.date(r.year, r.month, r.day)

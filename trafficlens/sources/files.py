@@ -123,7 +123,10 @@ def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_study_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a study table as Parquet (which keeps nested arrays and structs typed) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a study table as Parquet (which keeps nested arrays and structs typed) and read it back.
+
+    ``path`` must not exist yet; an existing folder is never replaced.
+    """
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -13,6 +13,7 @@ appears only with its complete counts.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ class ReferralCountStream:
         hours = R.eligible_totals(self.hourly.where(on_days(days)), settings.ALL_LANGS)
         totals = R.total_views(R.hourly_for_pages(hours, R.distinct_pages(groups)))
         rows = with_partition_columns(R.attach_totals(groups, totals))
-        DT.write_batch(self.spark, rows, self.table, days, f"{self.work}/staging/{days[0]}-{len(days)}")
+        staging = f"{self.work}/staging/{days[0]}-{len(days)}-{uuid.uuid4().hex[:8]}"
+        DT.write_batch(self.spark, rows, self.table, days, staging)
 
     def _stale_days(self, among=None) -> list[_dt.date]:
         """Days whose newest partial batch is newer than the batch they were last written at."""
