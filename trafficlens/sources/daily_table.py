@@ -124,26 +124,31 @@ def backfill(spark: SparkSession, compute: Callable[[list], DataFrame], table: s
 def write_batch(spark: SparkSession, rows: DataFrame, table: str, batch: list[_dt.date], staging: str) -> None:
     """Replace the batch's days in the table.
 
-    The rows are first written to ``staging`` (which also cuts their lineage, so
-    a lost executor never recomputes the aggregation). Days with rows are then
-    replaced by a dynamic partition overwrite; days without rows are cleared by
-    a named overwrite.
+    When none of the days exists in the table yet, the rows go straight in with a
+    dynamic partition overwrite. Otherwise they are first written to ``staging``
+    to learn which days have rows: days with rows are then replaced by a dynamic
+    overwrite, and days that existed but now have no rows are cleared by a
+    named overwrite.
     """
-    rows.select(*VALUE_COLUMNS, "year", "month", "day").write.parquet(staging)
+    batch_days = set(batch)
+    existing = present_days(spark, table) & batch_days
+    rows = rows.select(*VALUE_COLUMNS, "year", "month", "day")
+    if not existing:
+        with dynamic_partition_overwrite(spark):
+            rows.write.mode("overwrite").insertInto(table)
+        return
+    rows.write.parquet(staging)
     staged = spark.read.parquet(staging)
     nonempty = {
         _dt.date(r.year, r.month, r.day)
         for r in staged.select("year", "month", "day").distinct().collect()
     }
-    existing = present_days(spark, table)
     if nonempty:
         with dynamic_partition_overwrite(spark):
             staged.write.mode("overwrite").insertInto(table)
     empty = spark.createDataFrame([], staged.select(*VALUE_COLUMNS).schema)
-    for d in batch:
-        # Only a day that already holds rows needs clearing; a new day without rows stays absent.
-        if d not in nonempty and d in existing:
-            overwrite_day(spark, empty, table, d)
+    for d in sorted(existing - nonempty):
+        overwrite_day(spark, empty, table, d)
 
 
 def scan_daily(daily: DataFrame, day, lang: str) -> DataFrame:

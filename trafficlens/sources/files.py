@@ -61,13 +61,25 @@ def write_report_tsv(report: DataFrame, base: str, pairs=None) -> None:
            .partitionBy("lang", "date")
            .csv(base))
     if pairs:
-        written = {(r.lang, r.date) for r in report.select("lang", "date").distinct().collect()}
+        written = report_folders(report.sparkSession, base)
         for lang, day in pairs:
             if (lang, as_date(day)) not in written:
                 write_text_file(report.sparkSession, f"{report_folder(base, lang, day)}/part-00000-empty.csv",
                                 REPORT_HEADER_LINE + "\n")
 
 
+def report_folders(spark: SparkSession, base: str) -> set:
+    """(lang, day) pairs that have a report folder under ``base`` (a file listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/lang=*/date=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = set()
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        out.add((path.getParent().getName().split("=", 1)[1], as_date(path.getName().split("=", 1)[1])))
+    return out
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file through the cluster's file system (no Spark job)."""
     jvm = spark.sparkContext._jvm
