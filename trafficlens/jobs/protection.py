@@ -14,6 +14,7 @@ from trafficlens.jobs.studies import bootstrap_mean_ci
 from trafficlens.operators import restrictions as RS
 from trafficlens.plans import protection_study as P5
 from trafficlens.session import run_dir
+from trafficlens.sources.state_table import BucketedState
 
 
 def _tuples(spark, data_dir):
@@ -120,32 +121,34 @@ def merge_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", canonical_state(merge_maps("l", "r")).alias("merged"))
 
 
-def restriction_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def restriction_state_merge(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
     """Seed a per-page state table from the start dump and upsert the change events month by month.
 
-    Each arrival month is one batch, merged into the stored state (page, type)
-    and written as a new version; merging a batch again changes nothing.
+    The stored state is keyed by page and type and bucketed by page; each
+    arrival month is one batch that rewrites only the buckets it touches.
+    Merging a batch again changes nothing.
     """
     tuples = _tuples(spark, data_dir)
     first = _dump_dates(spark, data_dir)[0]
     work = run_dir(spark, "restriction_state")
-    RS.seed_state(tuples.where(F.col("dump_date") == F.lit(first))).write.parquet(f"{work}/v0")
-    stored = spark.read.parquet(f"{work}/v0")
+    store = BucketedState(spark, f"{work}/state", ["page_id"], buckets)
+    store.merge(RS.seed_state(tuples.where(F.col("dump_date") == F.lit(first))), f"{work}/staging")
     events = common.changes(spark, data_dir)
     y0, m0 = settings.CHANGES_SINCE
     months = sorted((r.year, r.month) for r in events.where(F.col("database") == settings.CHANGES_WIKI)
                     .select("year", "month").distinct().collect() if (r.year, r.month) >= (y0, m0))
     seen = None
-    for i, (y, m) in enumerate(months, start=1):
+    for y, m in months:
         batch_events = RS.scan_changes(events.where((F.col("year") == y) & (F.col("month") == m)))
         if seen is not None:
             batch_events = batch_events.join(seen, "event_id", "left_anti")
-        entries = RS.change_entries(batch_events)
-        RS.merge_changes(stored, entries).write.parquet(f"{work}/v{i}")
-        stored = spark.read.parquet(f"{work}/v{i}")
-        ids = batch_events.select("event_id").distinct()
+        ids_path = f"{work}/seen/{y:04d}-{m:02d}"
+        batch_events.select("event_id", "page_id", "log_timestamp", "page_restrictions").write.parquet(ids_path)
+        applied = spark.read.parquet(ids_path)
+        store.merge(RS.ordered_change_entries(RS.change_entries(applied)), f"{work}/staging")
+        ids = applied.select("event_id")
         seen = ids if seen is None else seen.unionByName(ids)
-    return RS.canonical_by_page(stored)
+    return RS.canonical_by_page(store.read())
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

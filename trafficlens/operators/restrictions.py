@@ -204,13 +204,11 @@ def direction(at_start, after_post):
     return F.when(b > a, "increased").when(b < a, "decreased").otherwise("same")
 
 
-def merge_changes(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """Upsert change entries into a stored (page_id, type, level, ord) state; idempotent and order-free."""
-    new = entries.select(
+def ordered_change_entries(entries: DataFrame) -> DataFrame:
+    """Change entries as stored-state rows (page_id, type, level, ord), ordered after any snapshot row."""
+    return entries.select(
         "page_id", "type", "level",
         F.struct(F.lit(1).alias("src"), F.col("at"), F.col("event_id")).alias("ord"))
-    return stored.select("page_id", "type", "level", "ord").unionByName(new).groupBy("page_id", "type").agg(
-        F.max_by(F.struct("level", "ord"), "ord").alias("x")).select("page_id", "type", "x.level", "x.ord")
 
 
 def seed_state(snapshot_tuples: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Each micro-batch: drop events whose id was already seen (in this batch or an
 earlier one), explode the remaining events into (page, type, level) entries and
 merge them into the stored state by taking, per type, the entry of the greatest
 (event instant, event id). Because the merge is a max, events may arrive in any
-order and a replayed batch changes nothing. Every version of the state is
-written under its batch id, next to the stream's checkpoint, so a restart
-resumes from the last committed batch.
+order and a replayed batch changes nothing. The state table is bucketed by page,
+so a batch rewrites only the buckets it touches; the stream's checkpoint makes
+a restart resume after the last committed batch.
 """
 
 from __future__ import annotations
@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.dates import event_instant
 from trafficlens.functions.state import canonical_entries
+from trafficlens.sources.state_table import BucketedState
 from trafficlens.sources.tables import stream_table
 
-STATE_SCHEMA = ("database string, page_id bigint, type string, level string, "
-                "ord struct<at:timestamp,event_id:string>")
-SUMMARY_SCHEMA = ("database string, page_id bigint, n_events bigint, "
-                  "last struct<at:timestamp,event_id:string,meta_dt:string>")
-SEEN_SCHEMA = "event_id string"
+SEEN_SCHEMA = ("event_id string, database string, page_id bigint, meta_dt string, "
+               "at timestamp")
 
 
 def list_batch_ids(spark: SparkSession, folder: str) -> list[int]:
@@ -49,20 +47,20 @@ def event_rows(events: DataFrame) -> DataFrame:
 
 
 class RestrictionStateStream:
-    """Stored state, event summary and seen event ids of one continuous job under ``work``."""
+    """Stored state and seen events of one continuous job under ``work``.
 
-    def __init__(self, spark: SparkSession, work: str):
+    The state lives in a bucketed table merged in place; the events applied by
+    each batch are kept under the batch id, which both deduplicates later
+    batches and gives the per-page event counts.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, buckets: int = 64):
         self.spark = spark
         self.work = work
+        self.state = BucketedState(spark, f"{work}/state", ["database", "page_id"], buckets)
 
-    def _read(self, name: str, schema: str, below: int) -> DataFrame | None:
-        ids = [i for i in list_batch_ids(self.spark, f"{self.work}/{name}") if i < below]
-        if not ids:
-            return None
-        return self.spark.read.schema(schema).parquet(f"{self.work}/{name}/batch_id={ids[-1]}")
-
-    def _seen_before(self, batch_id: int) -> DataFrame | None:
-        ids = [i for i in list_batch_ids(self.spark, f"{self.work}/seen") if i < batch_id]
+    def _seen(self, below: int | None = None) -> DataFrame | None:
+        ids = [i for i in list_batch_ids(self.spark, f"{self.work}/seen") if below is None or i < below]
         if not ids:
             return None
         paths = [f"{self.work}/seen/batch_id={i}" for i in ids]
@@ -70,40 +68,34 @@ class RestrictionStateStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = event_rows(batch)
-        seen = self._seen_before(batch_id)
+        seen = self._seen(below=batch_id)
         if seen is not None:
-            events = events.join(seen, "event_id", "left_anti")
-        events.select("event_id").write.mode("overwrite").parquet(f"{self.work}/seen/batch_id={batch_id}")
-        events = self.spark.read.parquet(f"{self.work}/seen/batch_id={batch_id}").join(events, "event_id")
-
-        entries = events.select(
+            events = events.join(seen.select("event_id"), "event_id", "left_anti")
+        # A replayed batch rewrites its own record of applied events.
+        path = f"{self.work}/seen/batch_id={batch_id}"
+        events.select("event_id", "database", "page_id", "meta_dt", "at", "page_restrictions") \
+            .write.mode("overwrite").parquet(path)
+        applied = self.spark.read.parquet(path)
+        entries = applied.select(
             "database", "page_id",
             F.explode(F.from_json("page_restrictions", "map<string,string>")).alias("type", "level"),
             F.struct("at", "event_id").alias("ord"))
-        state = self._read("state", STATE_SCHEMA, batch_id)
-        merged = entries if state is None else state.unionByName(entries)
-        merged = merged.groupBy("database", "page_id", "type").agg(
-            F.max_by(F.struct("level", "ord"), "ord").alias("x")).select(
-            "database", "page_id", "type", "x.level", "x.ord")
-        merged.write.mode("overwrite").parquet(f"{self.work}/state/batch_id={batch_id}")
-
-        per_page = events.groupBy("database", "page_id").agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.max(F.struct("at", "event_id", "meta_dt")).alias("last"))
-        summary = self._read("summary", SUMMARY_SCHEMA, batch_id)
-        both = per_page if summary is None else summary.unionByName(per_page)
-        both.groupBy("database", "page_id").agg(
-            F.sum("n_events").alias("n_events"), F.max("last").alias("last")
-        ).write.mode("overwrite").parquet(f"{self.work}/summary/batch_id={batch_id}")
+        self.state.merge(entries, f"{self.work}/staging")
 
     def current(self) -> DataFrame:
         """One row per (database, page_id): canonical state, last applied event time text, events applied."""
-        state = self._read("state", STATE_SCHEMA, 1 << 62)
-        summary = self._read("summary", SUMMARY_SCHEMA, 1 << 62)
-        if summary is None:
+        seen = self._seen()
+        if seen is None:
             return self.spark.createDataFrame(
                 [], "database string, page_id bigint, state string, last_event string, n_events bigint")
-        states = state.groupBy("database", "page_id").agg(
+        summary = seen.groupBy("database", "page_id").agg(
+            F.countDistinct("event_id").alias("n_events"),
+            F.max(F.struct("at", "event_id", "meta_dt")).alias("last"))
+        stored = self.state.read()
+        if stored is None:
+            stored = self.spark.createDataFrame(
+                [], "database string, page_id bigint, type string, level string")
+        states = stored.groupBy("database", "page_id").agg(
             F.array_sort(F.collect_list(F.struct(F.col("type").alias("key"), F.col("level").alias("value"))))
             .alias("e"))
         return summary.join(states, ["database", "page_id"], "left").select(
