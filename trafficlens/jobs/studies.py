@@ -12,6 +12,7 @@ from trafficlens.operators import page_info as PI
 from trafficlens.operators import revisions as RV
 from trafficlens.operators.bootstrap import bootstrap_mean_ci as ci_of
 from trafficlens.operators.bootstrap import poisson_bootstrap_ci as poisson_ci_of
+from trafficlens.operators.indexing import broadcast_if_small
 from trafficlens.plans import edit_study as P4
 from trafficlens.plans import watcher_study as P6
 from trafficlens.session import run_dir
@@ -19,7 +20,7 @@ from trafficlens.sources import files as FS
 
 
 def _pages(spark, data_dir):
-    return RV.cohort(common.listed_pages(spark, data_dir))
+    return P4.listed_cohort(common.listed_pages(spark, data_dir))
 
 
 def _cohort_revs(spark, data_dir):
@@ -40,7 +41,7 @@ def revision_as_of(spark: SparkSession, data_dir: str, days: int = settings.STUD
     probes = pages.select("pageid", F.explode(F.array(
         DTF.midnight(F.date_sub("first_date", days)), DTF.midnight("first_date"),
         DTF.midnight(F.date_add("first_date", days)))).alias("probe_time"))
-    return RV.revision_as_of(probes, _cohort_revs(spark, data_dir))
+    return RV.revision_as_of(broadcast_if_small(probes), _cohort_revs(spark, data_dir))
 
 
 def study_window_bounds(spark: SparkSession, data_dir: str, days: int = settings.STUDY_DAYS) -> DataFrame:

@@ -52,3 +52,16 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "pos", start:
                    partitions: int | None = None) -> DataFrame:
     """Add ``name``: start, start+1, ... following ``order`` over the whole DataFrame."""
     return with_row_index_and_count(df, order, name, start, partitions)[0]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The row count is taken first, so only a side of proven size is broadcast;
+    a larger side is joined by shuffling, where adaptive execution can split
+    skewed partitions.
+    """
+    from trafficlens import settings
+
+    limit = settings.BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if df.count() <= limit else df

@@ -9,12 +9,12 @@ run on the study-window rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens import settings
 from trafficlens.functions.dates import midnight, underscore_date
-from trafficlens.operators.indexing import with_row_index
+from trafficlens.operators.indexing import with_row_index, with_row_index_and_count
 
 HISTORY_TYPE = "array<struct<revid:bigint,ts:timestamp_ntz,sha1:string>>"
 
@@ -61,20 +61,24 @@ def revision_as_of(probes: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each (pageid, probe_time), the page's latest revision with ts at or before probe_time.
 
     Among equal timestamps the greatest revid wins; revid and ts are NULL when
-    the page has no revision by then.
+    the page has no revision by then. The revisions are joined to the probes
+    with an inner join (the probes can be the broadcast side) and reduced per
+    probe with a partial aggregate; probes without a match are added back by a
+    join of the small per-probe result.
     """
     revs = revisions.select(F.col("page_id").alias("pageid"), "revid", "ts")
-    joined = probes.join(revs, (probes.pageid == revs.pageid) & (revs.ts <= probes.probe_time), "left")
-    return joined.groupBy(probes.pageid, "probe_time").agg(
-        F.max(F.when(F.col("ts").isNotNull(), F.struct("ts", "revid"))).alias("r")
-    ).select("pageid", "probe_time", "r.revid", "r.ts")
+    found = revs.join(probes, (probes.pageid == revs.pageid) & (revs.ts <= probes.probe_time)).groupBy(
+        probes.pageid, "probe_time").agg(F.max(F.struct("ts", "revid")).alias("r"))
+    return probes.select("pageid", "probe_time").join(found, ["pageid", "probe_time"], "left").select(
+        "pageid", "probe_time", "r.revid", "r.ts")
 
 
 def study_window_bounds(pages: DataFrame, revisions: DataFrame, days: int = settings.STUDY_DAYS) -> DataFrame:
     """Revision current at 00:00 of first_date - days and of first_date + days, per listed page.
 
-    One join of the cohort with the revisions up to the later bound, then two
-    conditional maxima in a single aggregate.
+    One inner join of the revisions with the cohort (the broadcast side when
+    small) up to the later bound, two conditional maxima in a single partially
+    aggregated pass, then a join of that per-page result back to the cohort.
     """
     p = pages.select(
         "pageid", "first_date",
@@ -82,12 +86,12 @@ def study_window_bounds(pages: DataFrame, revisions: DataFrame, days: int = sett
         midnight(F.date_add("first_date", days)).alias("t_hi"),
     )
     revs = revisions.select(F.col("page_id").alias("rpage"), "revid", "ts")
-    joined = p.join(revs, (p.pageid == revs.rpage) & (revs.ts <= p.t_hi), "left")
-    agg = joined.groupBy("pageid", "first_date").agg(
+    joined = revs.join(p, (p.pageid == revs.rpage) & (revs.ts <= p.t_hi))
+    agg = joined.groupBy("pageid").agg(
         F.max(F.when(F.col("ts") <= F.col("t_lo"), F.struct("ts", "revid"))).alias("lo"),
-        F.max(F.when(F.col("ts") <= F.col("t_hi"), F.struct("ts", "revid"))).alias("hi"),
+        F.max(F.struct("ts", "revid")).alias("hi"),
     )
-    return agg.select(
+    return pages.select("pageid", "first_date").join(agg, "pageid", "left").select(
         "pageid", "first_date",
         F.col("lo.revid").alias("revid_two_weeks_prior"), F.col("lo.ts").alias("revdate_two_weeks_prior"),
         F.col("hi.revid").alias("revid_two_weeks_later"), F.col("hi.ts").alias("revdate_two_weeks_later"),
@@ -121,25 +125,33 @@ def identity_reverts(revisions: DataFrame, radius: int = settings.REVERT_RADIUS,
                      partition_cols=("page_id",), order_col: str = "revid") -> DataFrame:
     """Flag revisions that restore the checksum of a revision 2..radius+1 places back (identity reverts).
 
-    Each revision's place in its page (``partition_cols``) is computed without
-    a per-page window: the rows are numbered over the whole table by (page,
-    revid) with range partitioning, so a page holding a large share of all
-    revisions is spread over many tasks, and the page's first number (a
-    partially aggregated minimum) is subtracted. The nearest earlier revision
-    with the same checksum is then a ``lag`` over (page, sha1), which splits
-    every page by content; revisions without a checksum never revert and skip it.
+    No step groups a whole page in one task, so a page holding a large share of
+    all revisions is spread over many tasks:
+
+    * a revision's place in its page (``partition_cols``) is its number in a
+      range-partitioned numbering of the whole table by (page, revid), minus the
+      page's first number (a partially aggregated minimum);
+    * the nearest earlier revision with the same checksum is the row numbered
+      one less in a second numbering by (page, sha1, revid), found with an
+      equi-join on that number (unique per row, so evenly spread).
+
+    Revisions without a checksum never revert.
     """
     parts = list(partition_cols)
-    order = [F.col(c) for c in parts] + [F.col(order_col)]
-    numbered_all = with_row_index(revisions, order, "_g", start=0)
-    firsts = numbered_all.groupBy(*parts).agg(F.min("_g").alias("_g0"))
-    numbered = numbered_all.join(firsts, parts).withColumn("_n", F.col("_g") - F.col("_g0"))
-    w_same = Window.partitionBy(*parts, "sha1").orderBy(order_col)
-    keyed = numbered.where(F.col("sha1").isNotNull()).select(
-        "*", F.lag("_n").over(w_same).alias("_prev_n"), F.lag(order_col).over(w_same).alias("_prev_revid"))
-    unkeyed = numbered.where(F.col("sha1").isNull()).select(
-        "*", F.lit(None).cast("int").alias("_prev_n"), F.lit(None).cast("bigint").alias("_prev_revid"))
-    both = keyed.unionByName(unkeyed)
+    by_page, _ = with_row_index_and_count(
+        revisions, [F.col(c) for c in parts] + [F.col(order_col)], "_g", start=0)
+    firsts = by_page.groupBy(*parts).agg(F.min("_g").alias("_g0"))
+    placed = by_page.join(firsts, parts).withColumn("_n", F.col("_g") - F.col("_g0")).drop("_g", "_g0")
+    keyed, _ = with_row_index_and_count(
+        placed.where(F.col("sha1").isNotNull()),
+        [F.col(c) for c in parts] + [F.col("sha1"), F.col(order_col)], "_h", start=0)
+    prev = keyed.select(
+        *parts, "sha1", (F.col("_h") + 1).alias("_h"),
+        F.col("_n").alias("_prev_n"), F.col(order_col).alias("_prev_revid"))
+    matched = keyed.join(prev, [*parts, "sha1", "_h"], "left").drop("_h")
+    unkeyed = placed.where(F.col("sha1").isNull()).select(
+        "*", F.lit(None).cast("bigint").alias("_prev_n"), F.lit(None).cast("bigint").alias("_prev_revid"))
+    both = matched.unionByName(unkeyed)
     gap = F.col("_n") - F.col("_prev_n")
     is_revert = F.col("sha1").isNotNull() & F.coalesce((gap >= 2) & (gap <= radius + 1), F.lit(False))
     return both.withColumn("is_revert", is_revert).withColumn(

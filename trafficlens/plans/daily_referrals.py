@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficlens import settings
 from trafficlens.operators import referrals as R
+from trafficlens.operators.indexing import broadcast_if_small
 from trafficlens.session import ensure_checkpoint_dir
 from trafficlens.sources.logs import on_days, scan_requests
 
@@ -30,7 +31,10 @@ def page_totals(hourly: DataFrame, groups: DataFrame, days: Iterable | None = No
     """Total eligible hourly views of the pages in ``groups``, per day."""
     rows = hourly if days is None else hourly.where(on_days(days))
     eligible = R.eligible_totals(rows, langs)
-    return R.total_views(R.hourly_for_pages(eligible, R.distinct_pages(groups)))
+    # Each kept group has more requests than the retention threshold, so the kept
+    # pages are few next to the hourly table; they are broadcast once counted.
+    pages = broadcast_if_small(R.distinct_pages(groups))
+    return R.total_views(R.hourly_for_pages(eligible, pages))
 
 
 def daily_referrals(requests: DataFrame, hourly: DataFrame, days: Iterable | None = None, langs=None,

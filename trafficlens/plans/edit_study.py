@@ -9,11 +9,17 @@ from trafficlens import settings
 from trafficlens.functions.text import interval_label
 from trafficlens.operators import revisions as RV
 from trafficlens.operators.bootstrap import bootstrap_mean_ci
+from trafficlens.operators.indexing import broadcast_if_small
 from trafficlens.sources.files import save_study_table
 
 METRICS = ["edits_before", "edits_after", "reverts_before", "reverts_after"]
 
 
+def listed_cohort(listed: DataFrame) -> DataFrame:
+    """Distinct listed pages with parsed first dates, marked for broadcast when their count is small."""
+    return broadcast_if_small(RV.cohort(listed))
+
+
 def cohort_revisions(pages: DataFrame, revisions: DataFrame) -> DataFrame:
     """Distinct revisions of the cohort's pages only (a semi-join before any per-page work)."""
     keys = pages.select(F.col("pageid").alias("page_id"))
@@ -22,7 +28,7 @@ def cohort_revisions(pages: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def study_table(pages: DataFrame, revs: DataFrame, days: int = settings.STUDY_DAYS) -> DataFrame:
     """Window bounds of each listed page joined to its window history."""
-    bounds = RV.study_window_bounds(pages, revs, days)
+    bounds = broadcast_if_small(RV.study_window_bounds(pages, revs, days))
     between = RV.revisions_between(bounds, revs)
     hist = RV.revision_history(pages, between).select("pageid", "history")
     return bounds.join(hist, "pageid", "left")
@@ -38,9 +44,9 @@ def metrics_from_study_table(table: DataFrame, radius: int = settings.REVERT_RAD
 def edit_metrics(listed: DataFrame, revisions: DataFrame, days: int = settings.STUDY_DAYS,
                  radius: int = settings.REVERT_RADIUS) -> DataFrame:
     """Per listed page: edits and identity reverts before and after first listing (NULL without history)."""
-    pages = RV.cohort(listed)
+    pages = listed_cohort(listed)
     revs = cohort_revisions(pages, revisions)
-    bounds = RV.study_window_bounds(pages, revs, days)
+    bounds = broadcast_if_small(RV.study_window_bounds(pages, revs, days))
     return RV.page_edit_metrics(pages, RV.revisions_between(bounds, revs), radius)
 
 
@@ -62,7 +68,7 @@ def edit_study(listed: DataFrame, revisions: DataFrame, work: str, days: int = s
     Saves the study table (window bounds and nested histories) under ``work``
     and reports revisions out of order there instead of failing on them.
     """
-    pages = RV.cohort(listed)
+    pages = listed_cohort(listed)
     revs = cohort_revisions(pages, revisions)
     RV.check_revision_order(revs).write.parquet(f"{work}/revision_order_problems")
     saved = save_study_table(study_table(pages, revs, days), f"{work}/study_table")

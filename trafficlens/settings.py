@@ -35,6 +35,10 @@ CHANGES_WIKI = "enwiki"
 CHANGES_SINCE = (2026, 3)
 
 
+# A join side is broadcast only when it has at most this many rows (checked by counting);
+# larger sides use a shuffle join, where adaptive execution splits skewed partitions.
+BROADCAST_MAX_ROWS = 1_000_000
+
 # Passed as ``langs``, selects every language edition.
 ALL_LANGS = "*"
 
