@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens import settings
 from trafficlens.functions import text as TX
 from trafficlens.functions.dates import midnight
-from trafficlens.operators.indexing import with_row_index
+from trafficlens.operators.indexing import broadcast_if_small, with_row_index
 
 REPORT_KEY = ["date", "lang", "source", "page_id"]
 REPORT_COLUMNS = [
@@ -62,10 +62,11 @@ def latest_page_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
     An as-of join: equi-join on (lang, page_id), keep entries fetched before
     midnight of date + 2, and take the one with the latest (fetched_at, response_id).
     """
-    keys = rows.select("date", "lang", "page_id").distinct()
+    # Report rows are few (each is above the privacy threshold); broadcast them once counted.
+    keys = broadcast_if_small(rows.select("date", "lang", "page_id").distinct())
     e = entries.select(
         "lang", "page_id", "fetched_at", "response_id", "title", "watchers", "visitingwatchers", "missing")
-    joined = keys.join(e, ["lang", "page_id"]).where(F.col("fetched_at") < midnight(F.date_add("date", 2)))
+    joined = e.join(keys, ["lang", "page_id"]).where(F.col("fetched_at") < midnight(F.date_add("date", 2)))
     return joined.groupBy("date", "lang", "page_id").agg(
         F.max_by(
             F.struct("title", "watchers", "visitingwatchers", "missing"),
