@@ -65,3 +65,11 @@ def test_scan_daily_crosses_month_end(spark):
     DT.overwrite_day(spark, _rows(spark, [(D2, 3, 7)]), t, D2)
     got = sorted((r.date, r.page_id) for r in DT.scan_daily(spark.table(t), D1, "en").collect())
     assert got == [(feb, 1), (D1, 2)]
+
+
+def test_invalid_dates_are_refused():
+    import pytest
+
+    for bad in ["2026-02-30", "2026/03/01", "yesterday", 20260301]:
+        with pytest.raises(ValueError):
+            DT.as_date(bad)

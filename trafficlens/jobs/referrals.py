@@ -117,11 +117,17 @@ def new_daily_table(spark: SparkSession, name: str = "daily_referrals") -> str:
 
 def daily_referrals(spark: SparkSession, data_dir: str, day=None, langs=None,
                     data_threshold: int = settings.DATA_THRESHOLD, table: str | None = None) -> DataFrame:
-    """Compute one day (the most recent by default), store it in the daily table, and read it back."""
+    """Compute one day (the most recent by default), store it in the daily table, and read it back.
+
+    An invalid date is refused with ValueError; the table is created if absent,
+    and only partition ``day`` is replaced (an empty result clears it).
+    """
     req, hr = common.requests(spark, data_dir), common.hourly(spark, data_dir)
     day = DT.as_date(day) if day is not None else latest_day(req)
-    table = table or new_daily_table(spark)
-    DT.create_daily_table(spark, table, run_dir(spark, "daily_referrals"))
+    if table is None:
+        table = new_daily_table(spark)
+    else:
+        DT.create_daily_table(spark, table, run_dir(spark, "daily_referrals"))
     DT.overwrite_day(spark, P1.daily_referrals(req, hr, [day], langs, data_threshold), table, day)
     return spark.table(table).where(DT.on_days([day]))
 
