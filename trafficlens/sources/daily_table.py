@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.session import unique_name
 from trafficlens.sources.logs import as_date, on_days, partition_date
+from trafficlens.sources.tables import is_directory
 
 DAILY_DDL = """(
     source         STRING COMMENT 'Social platform that referred the views',
@@ -89,12 +90,9 @@ def mark_done(spark: SparkSession, manifest: str, days: Iterable) -> None:
 
 def done_days(spark: SparkSession, manifest: str) -> set[_dt.date]:
     """Days recorded as finished; empty when the manifest does not exist yet."""
-    try:
-        return {r.day for r in spark.read.schema("day date").parquet(manifest).collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
+    if not is_directory(spark, manifest):
+        return set()
+    return {r.day for r in spark.read.schema("day date").parquet(manifest).collect()}
 
 
 def backfill(spark: SparkSession, compute: Callable[[list], DataFrame], table: str, days: Iterable,

@@ -23,7 +23,7 @@ from trafficlens.operators import referrals as R
 from trafficlens.plans.daily_referrals import with_partition_columns
 from trafficlens.sources import daily_table as DT
 from trafficlens.sources.logs import on_days, scan_requests
-from trafficlens.sources.tables import stream_table
+from trafficlens.sources.tables import is_directory, stream_table
 
 PARTIAL_SCHEMA = ("source string, lang string, page_id bigint, sviews_desktop bigint, "
                   "sviews_mobile bigint, n_requests bigint, batch_id bigint, date date")
@@ -78,13 +78,10 @@ class ReferralCountStream:
         latest = {r.date: r.b for r in self._all_partials().groupBy("date").agg(F.max("batch_id").alias("b"))
                   .collect()}
         written = {}
-        try:
+        if is_directory(self.spark, self.written):
             for r in self.spark.read.schema("date date, batch_id bigint").parquet(self.written) \
                     .groupBy("date").agg(F.max("batch_id").alias("b")).collect():
                 written[r.date] = r.b
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
         days = [d for d, b in latest.items() if written.get(d, -1) < b]
         return sorted(d for d in days if among is None or d in among)
 
@@ -112,13 +109,9 @@ class ReferralCountStream:
 
     def flush(self) -> None:
         """Write every day whose partials changed since it was last written (end of the available input)."""
-        try:
-            stale = self._stale_days()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-                return
-            raise
-        self._write_and_record(stale)
+        if not is_directory(self.spark, self.partials):
+            return
+        self._write_and_record(self._stale_days())
 
 
 def run_referral_stream(spark: SparkSession, data_dir: str, hourly: DataFrame, table: str, work: str,
