@@ -1,9 +1,9 @@
 """Continuous daily referral counts from the request log read as a file stream.
 
 Each micro-batch is reduced to partial counts per (day, platform, language,
-page) and stored under its batch id, so a replayed batch after a restart
-replaces its own partials instead of adding to them (exactly-once with the
-stream's checkpoint). A partition day is written to the daily table once the
+page) and stored under its day and batch id, so a replayed batch after a
+restart replaces its own partials instead of adding to them (exactly-once with
+the stream's checkpoint), and recomputing a day lists and reads that day only. A partition day is written to the daily table once the
 stream has moved past it (a later partition day, plus one day for late rows,
 has arrived), and every remaining day is written when the available input is
 consumed. A day is always written from the sum of all its partials, so a group
@@ -26,7 +26,7 @@ from trafficlens.sources.logs import on_days, scan_requests
 from trafficlens.sources.tables import is_directory, stream_table
 
 PARTIAL_SCHEMA = ("source string, lang string, page_id bigint, sviews_desktop bigint, "
-                  "sviews_mobile bigint, n_requests bigint, batch_id bigint, date date")
+                  "sviews_mobile bigint, n_requests bigint, date date, batch_id bigint")
 
 
 def batch_partials(batch: DataFrame) -> DataFrame:
@@ -35,8 +35,15 @@ def batch_partials(batch: DataFrame) -> DataFrame:
     return R.platform_view_counts(refs)
 
 
-def _days_in(df: DataFrame) -> set[_dt.date]:
-    return {r.date for r in df.select("date").distinct().collect()}
+def list_subdirs(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Values of the ``prefix<value>`` sub-folders of ``folder`` (none if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
 
 
 class ReferralCountStream:
@@ -54,15 +61,27 @@ class ReferralCountStream:
         self.lateness = _dt.timedelta(days=lateness_days)
         DT.create_daily_table(spark, table, f"{work}/table")
 
-    def _all_partials(self) -> DataFrame:
-        return self.spark.read.schema(PARTIAL_SCHEMA).parquet(self.partials)
+    def _partial_days(self) -> dict[_dt.date, int]:
+        """Each stored day with the newest batch that added partials to it (from folder names only)."""
+        out = {}
+        for day_dir in list_subdirs(self.spark, self.partials, "date="):
+            d = _dt.date.fromisoformat(day_dir)
+            batches = [int(b) for b in list_subdirs(self.spark, f"{self.partials}/date={day_dir}", "batch_id=")]
+            if batches:
+                out[d] = max(batches)
+        return out
+
+    def _day_partials(self, days) -> DataFrame:
+        """Stored partials of the given days; only those days' folders are listed and read."""
+        paths = [f"{self.partials}/date={d.isoformat()}" for d in days]
+        return self.spark.read.schema(PARTIAL_SCHEMA).option("basePath", self.partials).parquet(*paths)
 
     def write_days(self, days) -> None:
-        """Recompute the given days from all stored partials and replace them in the daily table."""
+        """Recompute the given days from all their stored partials and replace them in the daily table."""
         days = sorted(days)
         if not days:
             return
-        parts = self._all_partials().where(F.col("date").isin(days))
+        parts = self._day_partials(days)
         counts = parts.groupBy("date", "source", "lang", "page_id").agg(
             F.sum("sviews_desktop").alias("sviews_desktop"), F.sum("sviews_mobile").alias("sviews_mobile"),
             F.sum("n_requests").alias("n_requests"))
@@ -73,45 +92,46 @@ class ReferralCountStream:
         staging = f"{self.work}/staging/{days[0]}-{len(days)}-{uuid.uuid4().hex[:8]}"
         DT.write_batch(self.spark, rows, self.table, days, staging)
 
-    def _stale_days(self, among=None) -> list[_dt.date]:
-        """Days whose newest partial batch is newer than the batch they were last written at."""
-        latest = {r.date: r.b for r in self._all_partials().groupBy("date").agg(F.max("batch_id").alias("b"))
-                  .collect()}
+    def _written_batches(self) -> dict[_dt.date, int]:
         written = {}
         if is_directory(self.spark, self.written):
             for r in self.spark.read.schema("date date, batch_id bigint").parquet(self.written) \
                     .groupBy("date").agg(F.max("batch_id").alias("b")).collect():
                 written[r.date] = r.b
-        days = [d for d, b in latest.items() if written.get(d, -1) < b]
-        return sorted(d for d in days if among is None or d in among)
+        return written
 
-    def _write_and_record(self, days) -> None:
+    def _write_stale(self, among=None) -> None:
+        """Write the days (of ``among``, or all) whose newest partial batch is newer than their last write."""
+        latest = self._partial_days()
+        written = self._written_batches()
+        days = sorted(d for d, b in latest.items() if written.get(d, -1) < b and (among is None or d in among))
         if not days:
             return
-        latest = {r.date: r.b for r in self._all_partials().where(F.col("date").isin(days))
-                  .groupBy("date").agg(F.max("batch_id").alias("b")).collect()}
         self.write_days(days)
         self.spark.createDataFrame([(d, latest[d]) for d in days], "date date, batch_id bigint") \
             .write.mode("append").parquet(self.written)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: store this batch's partials, then write the days the stream has passed."""
-        partial = batch_partials(batch)
-        path = f"{self.partials}/batch_id={batch_id}"
-        # Partitioned by day, so recomputing a day reads only that day's partials.
-        partial.write.mode("overwrite").partitionBy("date").parquet(path)
-        touched = _days_in(self.spark.read.schema(PARTIAL_SCHEMA.replace(", batch_id bigint", "")).parquet(path))
+        partial = batch_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # Stored day first (date=D/batch_id=N), so recomputing a day lists and reads only that day;
+        # a replayed batch replaces exactly its own folders.
+        # The micro-batch runs in the stream's own session, so the overwrite mode is set on the writer.
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date", "batch_id").parquet(self.partials))
+        latest = self._partial_days()
+        touched = {d for d, b in latest.items() if b == batch_id}
         if not touched:
             return
-        newest = max(_days_in(self._all_partials().select("date")))
+        newest = max(latest)
         closed = {d for d in touched if d + self.lateness < newest}
-        self._write_and_record(self._stale_days(closed))
+        self._write_stale(closed)
 
     def flush(self) -> None:
         """Write every day whose partials changed since it was last written (end of the available input)."""
         if not is_directory(self.spark, self.partials):
             return
-        self._write_and_record(self._stale_days())
+        self._write_stale()
 
 
 def run_referral_stream(spark: SparkSession, data_dir: str, hourly: DataFrame, table: str, work: str,
