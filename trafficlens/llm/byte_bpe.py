@@ -31,7 +31,7 @@ _RUNS = re.compile(rf"[{_SPACE}]*{_SIGN}*[^\W_]+|[{_SPACE}]*{_SIGN}+|[{_SPACE}]+
 #: Longer pieces are encoded one by one, not as rows of an array.
 LONG_PIECE = 48
 #: Distinct runs whose tokens are kept.
-KEPT_RUNS = 400_000
+KEPT_RUNS = 300_000
 _BASE = 0x9E3779B97F4A7C15
 _NEVER = np.iinfo(np.int64).max
 
@@ -180,7 +180,7 @@ class ByteBpe:
             encoder = _Encoder(self)
             for texts in batches:
                 ids, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-                for run in slices(texts.to_pylist()):
+                for run in slices(texts):
                     found, sizes = encoder(run)
                     ids.append(found)
                     counts.append(sizes)
@@ -192,18 +192,16 @@ class ByteBpe:
     def decode(self, ids: Column) -> Column:
         """The bytes of each array of token ids; null stays null, an id outside the vocabulary is an error."""
 
+        bytes_of = self.bytes_of
+
         @F.arrow_udf("binary")
         def compute(arrays: pa.Array) -> pa.Array:
-            tokens = arrays.flatten().to_numpy(zero_copy_only=False)
-            if arrays.flatten().null_count or (len(tokens) and not (
-                    0 <= tokens.min() and tokens.max() < len(self.lengths) and self.lengths[tokens].all())):
-                raise ValueError("ids outside the vocabulary")
-            sizes = self.lengths[tokens]
-            data = self.all_bytes[_spread(self.starts[tokens], sizes)]
-            per_text = np.nan_to_num(arrays.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(per_text)]]
-            out = pa.Array.from_buffers(pa.large_binary(), len(arrays), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
-            return pa.compute.if_else(arrays.is_valid(), out, None).cast(pa.binary())
+            tokens, sizes = arrays.flatten(), arrays.value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(np.nan_to_num(sizes)).astype(np.int64).tolist()
+            texts = (b"".join(map(bytes_of.__getitem__, tokens[a:b].to_numpy(zero_copy_only=False).tolist()))
+                     for a, b in zip([0, *ends], ends))
+            return pa.array(texts if not arrays.null_count else
+                            [t if known else None for t, known in zip(texts, arrays.is_valid().to_pylist())], pa.binary())
 
         return compute(ids)
 
@@ -231,11 +229,11 @@ class _Encoder:
         self.ids = np.concatenate([self.ids, found])
         return np.stack([starts, sizes], 1)
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the number of each text's ids."""
         if len(self.values.numbers) > KEPT_RUNS:
             self._forget()
-        rows, starts = self.values([_RUNS.findall(t) for t in texts])
+        rows, starts = self.values([_RUNS.findall(t or "") for t in texts])
         return self.ids[_spread(rows[:, 0], rows[:, 1])], np.diff(np.r_[0, np.cumsum(rows[:, 1])][starts])
 
 

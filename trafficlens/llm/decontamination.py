@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
 from trafficlens.llm.simhash import hash_bits, pack_bits, words_of
-from trafficlens.llm.words import WordValues
+from trafficlens.llm.words import WordValues, slices
 
 #: Items that are held by every task at a time; more are searched for in several scans.
 ITEMS_AT_ONCE = 20_000
 #: Windows whose fingerprints are worked out at a time.
 WINDOWS = 4096
-#: Bytes of text whose words are held at a time, unless one text is longer.
-SLICE_BYTES = 4_000_000
 
 BLOCKS = 8
 _FOUND = "array<struct<item_id: long, similarity: double, distance: int, first_word: int, n_words: int>>"
@@ -141,13 +139,9 @@ class BenchmarkIndex:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("distance", pa.int32()),
                                        ("first_word", pa.int32()), ("n_words", pa.int32())]))
             for texts in batches:
-                found, run, size = [], [], 0
-                for last, value in enumerate(texts.cast(pa.binary()).to_pylist(), 1):
-                    run.append(words_of(value or b""))
-                    size += len(value or b"")
-                    if size > SLICE_BYTES or last == len(texts):
-                        found += self._find_in(*values(run))
-                        run, size = [], 0
+                found = []
+                for run in slices(texts.cast(pa.binary())):
+                    found += self._find_in(*values([words_of(t or b"") for t in run]))
                 yield pa.array(found, kind)
 
         return compute(text)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices
+from trafficlens.llm.words import WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, words_of_texts
+from trafficlens.session import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -80,8 +81,8 @@ class LanguageModel:
             values = WordValues(self.words)
             for texts in batches:
                 lang, score = [np.empty(0, int)], [np.empty(0)]
-                for run in slices(texts.to_pylist()):
-                    sums = reduce_texts(np.add, *values([t.split() for t in run]))
+                for run in slices(texts):
+                    sums = reduce_texts(np.add, *values(words_of_texts(run)))
                     best, sure = self.decode(sums[:, :-1] / np.maximum(sums[:, -1:], 1))
                     lang.append(best)
                     score.append(sure)
@@ -104,8 +105,9 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     Every language counts the same, however many texts it has. The driver gets a bounded number of
     n-grams for all languages together. Without any language, every text is undetermined.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     counts = (count_grams(docs.where("lang is not null"), "text", "lang", ORDER)
-              .groupBy("label", "gram").agg(F.sum("n").alias("n")))
+              .groupBy("label", "gram").agg(F.sum("n").alias("n")).checkpoint())
     found = most_frequent(counts, F.col("n"))
     languages, lang = np.unique(found["label"].to_numpy().astype(str), return_inverse=True)
     grams, gram = np.unique(found["gram"].to_numpy(), return_inverse=True)

@@ -7,12 +7,16 @@ fingerprints that differ in few bits.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trafficlens.llm.words import slices
+
 HASH_SEED = 42
 #: Hashes whose bits are counted at a time, so that a very long text needs little memory.
 BLOCK = 1 << 16
@@ -67,7 +71,8 @@ def simhash(text: Column, shingle: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def compute(texts: pa.Array) -> pa.Array:
-        out = (fingerprint(shingle_hashes(words_of(t or b""), shingle)) for t in texts.cast(pa.binary()).to_pylist())
+        values = chain.from_iterable(slices(texts.cast(pa.binary())))
+        out = (fingerprint(shingle_hashes(words_of(t or b""), shingle)) for t in values)
         return pa.array(np.fromiter(out, np.uint64, len(texts)).view(np.int64))
 
     return compute(text)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices
+from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, words_of_texts
 from trafficlens.session import ensure_checkpoint_dir
 
 ORDER = 5
@@ -76,8 +76,8 @@ class ToxicityModel:
             values = WordValues(self.words)
             for texts in batches:
                 parts = [np.empty((0, 2))]
-                for run in slices(texts.to_pylist()):
-                    rows, starts = values([t.split() for t in run])
+                for run in slices(texts):
+                    rows, starts = values(words_of_texts(run))
                     total = reduce_texts(np.add, rows, starts)
                     most = reduce_texts(np.maximum, rows[:, 0], starts)
                     parts.append(np.stack([total[:, 0] / np.maximum(total[:, 1], 1), most], 1))

@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,11 @@ PUNCTUATION = ".,;:!?|%&$#*\"'`()[]{}<>-_=+/\\~^@«»„“”‘’…–—"
 #: A model keeps so many n-grams of each length at most, the most frequent ones, so its size has a bound.
 MAX_GRAMS = 2_000_000
 #: Distinct words that one task counts before it passes the counts of their n-grams on.
-COUNTED_WORDS = 400_000
-#: Characters of text whose words are held at a time, unless one text is longer.
-SLICE_CHARS = 4_000_000
+COUNTED_WORDS = 300_000
+#: Words whose n-grams are held at a time.
+WORDS_AT_ONCE = 50_000
+#: Bytes of text whose words are held at a time, unless one text is longer.
+SLICE_BYTES = 1_000_000
 
 _START, _END = "\x02", "\x03"
 
@@ -43,18 +46,20 @@ def packed_grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[real], (np.cumsum(ends) - ends)[real]
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts, null as empty, in runs of a bounded number of characters but at least one text."""
-    run, size = [], 0
-    for text in texts:
-        text = text or ""
-        if run and size + len(text) > SLICE_CHARS:
-            yield run
-            run, size = [], 0
-        run.append(text)
-        size += len(text)
-    if run:
-        yield run
+def slices(texts: pa.Array) -> Iterator[list]:
+    """The values of an array of texts, in runs of a bounded number of bytes but at least one text."""
+    sizes = np.nan_to_num(pc.binary_length(texts).to_numpy(zero_copy_only=False)).astype(np.int64)
+    ends, start = np.cumsum(sizes), 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        yield texts.slice(start, stop - start).to_pylist()
+        start = stop
+
+
+def words_of_texts(texts: list[str | None]) -> list[list[str]]:
+    """The words of each text, split at white space; null has none."""
+    return [(text or "").split() for text in texts]
 
 
 class Numbers(dict):
@@ -75,7 +80,7 @@ class WordValues:
     Words are forgotten once there are more than ``limit``, so memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[list], np.ndarray], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list], np.ndarray], limit: int = 250_000):
         self.compute, self.limit = compute, limit
         self.numbers, self.rows = Numbers(), None
 
@@ -85,10 +90,10 @@ class WordValues:
             self.numbers, self.rows = Numbers(), None
         starts = np.cumsum([0, *map(len, texts)])
         found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, starts[-1])
-        if self.numbers.new or self.rows is None:
-            rows = self.compute(self.numbers.new)
-            self.rows = rows if self.rows is None else np.concatenate([self.rows, rows])
-            self.numbers.new = []
+        new, self.numbers.new = self.numbers.new, []
+        if new or self.rows is None:
+            parts = [self.compute(new[k:k + WORDS_AT_ONCE]) for k in range(0, max(len(new), 1), WORDS_AT_ONCE)]
+            self.rows = np.concatenate(parts if self.rows is None else [self.rows, *parts])
         return self.rows[found], starts
 
 
@@ -109,10 +114,12 @@ def count_grams(texts: DataFrame, text: str, label: str, order: int) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> Iterator[pa.RecordBatch]:
-            for name, counter in counters.items():
-                grams, word = packed_grams(list(counter), order)
+            for name, words, times in ((name, [*counter][k:k + WORDS_AT_ONCE], [*counter.values()][k:k + WORDS_AT_ONCE])
+                                       for name, counter in counters.items()
+                                       for k in range(0, len(counter), WORDS_AT_ONCE)):
+                grams, word = packed_grams(words, order)
                 distinct, at = np.unique(grams, return_inverse=True)
-                n = np.bincount(at, np.fromiter(counter.values(), np.int64, len(counter))[word], len(distinct))
+                n = np.bincount(at, np.array(times)[word], len(distinct))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * len(distinct), pa.string()), pa.array(distinct), pa.array(n.astype(np.int64))],
                     ["label", "gram", "n"])
@@ -120,8 +127,9 @@ def count_grams(texts: DataFrame, text: str, label: str, order: int) -> DataFram
 
         counters: defaultdict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            for words, name in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                counters[name].update((words or "").split())
+            names = iter(batch[1].to_pylist())
+            for words in chain.from_iterable(map(words_of_texts, slices(batch[0]))):
+                counters[next(names)].update(words)
                 if sum(map(len, counters.values())) > COUNTED_WORDS:
                     yield from counted()
         yield from counted()
