@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import Numbers, WordValues, slices
+from trafficlens.llm.words import Numbers, WordValues, slices, text_udf
 
 #: How the texts for this vocabulary are cut into pieces, each encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,36 +174,43 @@ class ByteBpe:
     def encode(self, text: Column) -> Column:
         """The token ids of each whole text; an empty array for null and empty texts."""
 
-        @F.arrow_udf("array<int>")
+        @text_udf("array<int>")
         def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(self)
             for texts in batches:
-                ids, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-                for run in slices(texts):
-                    found, sizes = encoder(run)
-                    ids.append(found)
-                    counts.append(sizes)
-                offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                yield encoder.encode(texts)
 
         return compute(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of each array of token ids; null stays null, an id outside the vocabulary is an error."""
 
-        bytes_of = self.bytes_of
-
-        @F.arrow_udf("binary")
+        @text_udf("binary")
         def compute(arrays: pa.Array) -> pa.Array:
-            tokens, sizes = arrays.flatten(), arrays.value_lengths().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(np.nan_to_num(sizes)).astype(np.int64).tolist()
-            texts = (b"".join(map(bytes_of.__getitem__, tokens[a:b].to_numpy(zero_copy_only=False).tolist()))
-                     for a, b in zip([0, *ends], ends))
-            return pa.array(texts if not arrays.null_count else
-                            [t if known else None for t, known in zip(texts, arrays.is_valid().to_pylist())], pa.binary())
+            return self.decode_arrays(arrays)
 
         return compute(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` as by ``encode`` and ``bytes``, what they decode to, in one pass over the texts."""
+
+        @text_udf("ids array<int>, bytes binary")
+        def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _Encoder(self)
+            for texts in batches:
+                ids = encoder.encode(texts)
+                yield pa.StructArray.from_arrays([ids, self.decode_arrays(ids)], ["ids", "bytes"])
+
+        return compute(text)
+
+    def decode_arrays(self, arrays: pa.Array) -> pa.Array:
+        """The bytes of each array of ids."""
+        tokens, sizes = arrays.flatten(), arrays.value_lengths().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.nan_to_num(sizes)).astype(np.int64).tolist()
+        texts = (b"".join(map(self.bytes_of.__getitem__, tokens[a:b].to_numpy(zero_copy_only=False).tolist()))
+                 for a, b in zip([0, *ends], ends))
+        return pa.array([t if known else None for t, known in zip(texts, arrays.is_valid().to_pylist())], pa.binary())
+
 
 class _Encoder:
     """Encodes texts, with the tokens of each distinct run of white space and word worked out once."""
@@ -229,6 +235,16 @@ class _Encoder:
         self.ids = np.concatenate([self.ids, found])
         return np.stack([starts, sizes], 1)
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        ids, counts = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for run in slices(texts):
+            found, sizes = self(run)
+            ids.append(found)
+            counts.append(sizes)
+        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the number of each text's ids."""
         if len(self.values.numbers) > KEPT_RUNS:

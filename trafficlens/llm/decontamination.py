@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
 from trafficlens.llm.simhash import hash_bits, pack_bits, words_of
-from trafficlens.llm.words import WordValues, slices
+from trafficlens.llm.words import WordValues, slices, text_udf
 
 #: Items that are held by every task at a time; more are searched for in several scans.
 ITEMS_AT_ONCE = 20_000
@@ -133,7 +133,7 @@ class BenchmarkIndex:
     def find(self, text: Column) -> Column:
         """The items in each text, with their best window; none for null and empty texts."""
 
-        @F.arrow_udf(_FOUND)
+        @text_udf(_FOUND)
         def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             values = WordValues(_word_hashes)
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("distance", pa.int32()),

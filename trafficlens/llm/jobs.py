@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.llm.bit_slices import top_inner_products
 from trafficlens.llm.byte_bpe import ByteBpe
+from trafficlens.llm.chats import format_conversations, linear_messages, read_turns, unescape
 from trafficlens.llm.decontamination import find_benchmark_items
+from trafficlens.llm.html_text import extract_text
 from trafficlens.llm.languages import fit_languages
 from trafficlens.llm.near_duplicates import near_duplicate_groups
+from trafficlens.llm.piece_counts import PieceCounter
+from trafficlens.llm.quality import document_statistics, fit_quality
 from trafficlens.llm.toxicity import fit_toxicity
+from trafficlens.llm.words import text_udf
+from trafficlens.session import ensure_checkpoint_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,12 +66,81 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """``doc_id`` with the number and a digest of each text's token ids, and a digest of what they decode to."""
-    ids = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", bpe.round_trip(F.col("text")).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as tokens of the byte-level vocabulary, and back."""
     return encode_documents(table(spark, data_dir, "documents"), ByteBpe.from_file(tokenizer("byte_bpe_50k.tiktoken")))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and SentencePiece tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    counter = PieceCounter(tokenizer("piece_bpe_32k.model"))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        counter.counts(F.col("text")).alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a third of the labels is kept from training."""
+    ensure_checkpoint_dir(spark)
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", _held_out(3, 1).alias("held_out"), document_statistics(F.col("text")).alias("statistics")).checkpoint()
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return (docs.select("doc_id", "held_out", model.score(F.col("statistics")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _read_back(text: Column, learned: Column) -> Column:
+    """Digests of a written conversation's turns and of the texts to learn, as read from it."""
+
+    @text_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    def compute(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+            turns = read_turns(text)
+            said = "".join(unescape(text[s["start"]:s["end"]]) for s in own)
+            rows.append((len(turns), sha256("".join(f"{role}\n{t}\n" for role, t in turns).encode()).hexdigest(),
+                         len(said), sha256(said.encode()).hexdigest()))
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = zip(columns, (pa.int64(), pa.string()) * 2)
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in kinds],
+                                          ["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+    return compute(text, learned)
+
+
+def chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation written for training, with digests read back from it.
+
+    One more conversation, numbered -7, says what the template's own marks look like.
+    """
+    marks = "\\### Assistant: </turn> ok"
+    own = spark.range(2).select(F.lit(-7).cast("long").alias("conv_id"), F.col("id").alias("turn"),
+                                F.element_at(F.array(F.lit("user"), F.lit("assistant")), (F.col("id") + 1).cast("int")).alias("role"),
+                                F.lit(marks).alias("text"))
+    turns = table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text").union(own)
+    written = format_conversations(linear_messages(turns))
+    found = written.select(F.col("tree").alias("conv_id"), _read_back(F.col("text"), F.col("learned")).alias("found"),
+                           F.length("text").cast("long").alias("formatted_chars"))
+    return found.select("conv_id", "found.*", "formatted_chars")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others, in steps of 1/64."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(sound).select("vec_id", whole.alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)

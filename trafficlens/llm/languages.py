@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, words_of_texts
+from trafficlens.llm.words import WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, text_udf, words_of_texts
 from trafficlens.session import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
@@ -76,7 +76,7 @@ class LanguageModel:
         """``lang``, ``score`` (0 to 1) and ``ambiguous``; ``und`` with score 0 for null and texts without letters."""
         names = np.array([*self.languages, UNDETERMINED])
 
-        @F.arrow_udf("lang string, score double")
+        @text_udf("lang string, score double")
         def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             values = WordValues(self.words)
             for texts in batches:

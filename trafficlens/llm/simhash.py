@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.llm.words import slices
+from trafficlens.llm.words import slices, text_udf
 
 HASH_SEED = 42
 #: Hashes whose bits are counted at a time, so that a very long text needs little memory.
@@ -69,7 +69,7 @@ def fingerprint(hashes: np.ndarray) -> int:
 def simhash(text: Column, shingle: int = 4) -> Column:
     """The fingerprint of each text as a signed long with the same 64 bits; null and empty texts give 0."""
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def compute(texts: pa.Array) -> pa.Array:
         values = chain.from_iterable(slices(texts.cast(pa.binary())))
         out = (fingerprint(shingle_hashes(words_of(t or b""), shingle)) for t in values)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, words_of_texts
+from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, text_udf, words_of_texts
 from trafficlens.session import ensure_checkpoint_dir
 
 ORDER = 5
@@ -71,7 +71,7 @@ class ToxicityModel:
     def differences(self, text: Column) -> Column:
         """``per_char`` and ``most``: a text's difference per character and that of its most toxic word."""
 
-        @F.arrow_udf("per_char double, most double")
+        @text_udf("per_char double, most double")
         def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             values = WordValues(self.words)
             for texts in batches:

@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits that a packed n-gram spends on a character; characters beyond share codes.
@@ -18,6 +18,7 @@ CHAR_BITS = 12
 PUNCTUATION = ".,;:!?|%&$#*\"'`()[]{}<>-_=+/\\~^@«»„“”‘’…–—"
 #: A model keeps so many n-grams of each length at most, the most frequent ones, so its size has a bound.
 MAX_GRAMS = 2_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Distinct words that one task counts before it passes the counts of their n-grams on.
 COUNTED_WORDS = 300_000
 #: Words whose n-grams are held at a time.
@@ -57,6 +58,22 @@ def slices(texts: pa.Array) -> Iterator[list]:
         start = stop
 
 
+def small_batches(spark: SparkSession | None = None) -> None:
+    """Have Spark pass texts to Python a thousand rows at a time, unless the session sets a number of its own.
+
+    Spark's default of 10,000 suits narrow rows; of whole documents it would hold several large batches for each task.
+    """
+    spark = spark or SparkSession.active()
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, "1000")
+
+
+def text_udf(returns: str) -> Callable:
+    """``arrow_udf`` for functions of whole texts."""
+    small_batches()
+    return F.arrow_udf(returns)
+
+
 def words_of_texts(texts: list[str | None]) -> list[list[str]]:
     """The words of each text, split at white space; null has none."""
     return [(text or "").split() for text in texts]
@@ -134,6 +151,7 @@ def count_grams(texts: DataFrame, text: str, label: str, order: int) -> DataFram
                     yield from counted()
         yield from counted()
 
+    small_batches(texts.sparkSession)
     chosen = texts.select(F.col(text), F.col(label).cast("string"))
     return chosen.mapInArrow(count, "label string, gram long, n long")
 
