@@ -21,9 +21,8 @@ def event_day(iso_text) -> Column:
 
 
 def event_instant(iso_text) -> Column:
-    """An ISO-8601 event time ('...Z', with or without fractions) as a comparable UTC timestamp."""
-    text = F.regexp_replace(_col(iso_text), "Z$", "")
-    return F.try_to_timestamp(F.regexp_replace(text, "T", " "))
+    """An ISO-8601 event time ('...Z', with or without fractions) as a comparable UTC time, in any session time zone."""
+    return F.regexp_replace(_col(iso_text), "Z$", "").try_cast("timestamp_ntz")
 
 
 def midnight(day) -> Column:

@@ -36,8 +36,9 @@ def social_referer_hint(referer) -> Column:
 
 
 def referer_host(referer) -> Column:
-    """Host of an absolute URL, case kept, without port or user part; NULL when it does not parse."""
-    return F.try_parse_url(_col(referer), F.lit("HOST"))
+    """Host of an absolute URL, case kept, without port or user part; NULL when it has no scheme or does not parse."""
+    referer = _col(referer)
+    return F.when(referer.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.try_parse_url(referer, F.lit("HOST")))
 
 
 def classify_platform(host, rules=PLATFORM_RULES) -> Column:

@@ -132,7 +132,7 @@ def restriction_state_merge(spark: SparkSession, data_dir: str, buckets: int = 6
     first = _dump_dates(spark, data_dir)[0]
     work = run_dir(spark, "restriction_state")
     store = BucketedState(spark, f"{work}/state", ["page_id"], buckets)
-    store.merge(RS.seed_state(tuples.where(F.col("dump_date") == F.lit(first))), f"{work}/staging")
+    store.merge(RS.seed_state(tuples.where(F.col("dump_date") == F.lit(first))))
     events = common.changes(spark, data_dir)
     y0, m0 = settings.CHANGES_SINCE
     months = sorted((r.year, r.month) for r in events.where(F.col("database") == settings.CHANGES_WIKI)
@@ -145,10 +145,15 @@ def restriction_state_merge(spark: SparkSession, data_dir: str, buckets: int = 6
         ids_path = f"{work}/seen/{y:04d}-{m:02d}"
         batch_events.select("event_id", "page_id", "log_timestamp", "page_restrictions").write.parquet(ids_path)
         applied = spark.read.parquet(ids_path)
-        store.merge(RS.ordered_change_entries(RS.change_entries(applied)), f"{work}/staging")
+        store.merge(RS.ordered_change_entries(RS.change_entries(applied)))
         ids = applied.select("event_id")
         seen = ids if seen is None else seen.unionByName(ids)
-    return RS.canonical_by_page(store.read())
+    states = RS.canonical_by_page(store.read())
+    if not months:
+        return states
+    # A page whose changes hold no entry has no stored type, but it has a row.
+    changed = spark.read.parquet(*(f"{work}/seen/{y:04d}-{m:02d}" for y, m in months)).select("page_id").distinct()
+    return states.join(changed, "page_id", "full")
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

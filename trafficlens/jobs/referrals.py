@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from trafficlens.functions.urls import referer_host as host_of
 from trafficlens.jobs import common
 from trafficlens.operators import referrals as R
 from trafficlens.plans import daily_referrals as P1
-from trafficlens.session import run_dir, unique_name
+from trafficlens.session import ensure_checkpoint_dir, run_dir, unique_name
 from trafficlens.sources import daily_table as DT
 from trafficlens.sources.logs import latest_day, partition_days
 from trafficlens.sources.logs import scan_hourly as scan_hourly_rows
@@ -58,6 +60,12 @@ def min_count_threshold(spark: SparkSession, data_dir: str, langs=None,
     return R.min_count_threshold(R.platform_view_counts(_refs(spark, data_dir, langs)), data_threshold)
 
 
+def _stored_groups(spark: SparkSession, data_dir: str, langs, data_threshold: int) -> DataFrame:
+    """The kept groups, stored once because totals need them more than once; the request log is read once."""
+    ensure_checkpoint_dir(spark)
+    return min_count_threshold(spark, data_dir, langs, data_threshold).checkpoint()
+
+
 def distinct_pages(spark: SparkSession, data_dir: str, langs=None,
                    data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
     return R.distinct_pages(min_count_threshold(spark, data_dir, langs, data_threshold))
@@ -75,13 +83,13 @@ def hourly_for_pages(spark: SparkSession, data_dir: str, langs=None,
 
 def total_views(spark: SparkSession, data_dir: str, langs=None,
                 data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
-    groups = min_count_threshold(spark, data_dir, langs, data_threshold)
+    groups = _stored_groups(spark, data_dir, langs, data_threshold)
     return P1.page_totals(common.hourly(spark, data_dir), groups, None, langs)
 
 
 def attach_totals(spark: SparkSession, data_dir: str, langs=None,
                   data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
-    groups = min_count_threshold(spark, data_dir, langs, data_threshold)
+    groups = _stored_groups(spark, data_dir, langs, data_threshold)
     totals = P1.page_totals(common.hourly(spark, data_dir), groups, None, langs)
     return R.attach_totals(groups, totals)
 
@@ -134,10 +142,11 @@ def daily_referrals(spark: SparkSession, data_dir: str, day=None, langs=None,
 
 def build_backfill(spark: SparkSession, data_dir: str, data_threshold: int = settings.DATA_THRESHOLD,
                    table: str | None = None, work: str | None = None,
-                   days_per_batch: int | None = None) -> str:
+                   days_per_batch: int | None = settings.BACKFILL_DAYS, redo: Iterable = ()) -> str:
     """Write every partition day and language of the log to the daily table; returns the table name.
 
-    Passing the ``work`` folder and ``table`` of a stopped run resumes it.
+    Passing the ``work`` folder and ``table`` of a stopped run resumes it: finished batches of days stay,
+    except for the days in ``redo``, which are computed anew and replaced.
     """
     req, hr = common.requests(spark, data_dir), common.hourly(spark, data_dir)
     langs = settings.ALL_LANGS
@@ -145,14 +154,15 @@ def build_backfill(spark: SparkSession, data_dir: str, data_threshold: int = set
     table = table or unique_name("daily_referrals")
     DT.create_daily_table(spark, table, f"{work}/table")
     DT.backfill(spark, lambda batch: P1.daily_referrals(req, hr, batch, langs, data_threshold),
-                table, partition_days(req), work, days_per_batch)
+                table, partition_days(req), work, days_per_batch, redo)
     return table
 
 
-def referral_backfill(spark: SparkSession, data_dir: str,
-                      data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
-    """The daily table built for every day and language of the request log."""
-    return spark.table(build_backfill(spark, data_dir, data_threshold))
+def referral_backfill(spark: SparkSession, data_dir: str, data_threshold: int = settings.DATA_THRESHOLD,
+                      table: str | None = None, work: str | None = None,
+                      days_per_batch: int | None = settings.BACKFILL_DAYS, redo: Iterable = ()) -> DataFrame:
+    """The daily table built for every day and language of the request log; see ``build_backfill`` for resuming."""
+    return spark.table(build_backfill(spark, data_dir, data_threshold, table, work, days_per_batch, redo))
 
 
 def backfill_rows(spark: SparkSession, data_dir: str,

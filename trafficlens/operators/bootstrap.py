@@ -45,8 +45,8 @@ def bootstrap_mean_ci(values: DataFrame, key: str, metrics: list[str], alpha: fl
     stats = long.groupBy("metric").agg(
         F.count(F.lit(1)).alias("n"), F.count("v").alias("n_valid"), F.avg("v").alias("mean"))
     if n == 0:
-        return stats.select("metric", "n", "n_valid", "mean", F.lit(None).cast("double").alias("lo"),
-                            F.lit(None).cast("double").alias("hi"))
+        return spark.createDataFrame([(m, 0, 0, None, None, None) for m in metrics],
+                                     "metric string, n bigint, n_valid bigint, mean double, lo double, hi double")
     draws = spark.range(0, n * resamples).select(
         F.expr(f"id div {n}").alias("b"),
         _draw_index(seed, F.expr(f"id div {n}"), F.pmod(F.col("id"), F.lit(n)), n).alias("_i"),
@@ -100,7 +100,7 @@ def poisson_bootstrap_ci(values: DataFrame, key: str, value: str, alpha: float =
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     weighted = expanded.withColumn("w", poisson_weight(u))
     reps = weighted.groupBy("b").agg(
-        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("m")).where(F.col("m").isNotNull())
+        F.try_divide(F.sum(F.col("w") * F.col("v")), F.sum("w")).alias("m")).where(F.col("m").isNotNull())
     bounds = reps.agg(F.percentile("m", F.array(F.lit(alpha / 2), F.lit(1 - alpha / 2))).alias("q"))
     return bounds.select(
         F.lit(stats.n).cast("bigint").alias("n"), F.lit(stats.mean).cast("double").alias("mean"),

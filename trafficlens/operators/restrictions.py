@@ -10,7 +10,7 @@ level (including the empty level) but never removes a type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import settings
@@ -27,7 +27,11 @@ TUPLE_SCHEMA = (
     "pr_page bigint, pr_type string, pr_level string, pr_cascade int, pr_user bigint, "
     "pr_expiry string, pr_id bigint"
 )
-TUPLE_CSV_OPTIONS = {"quote": "'", "escape": "\\", "nullValue": "NULL", "mode": "PERMISSIVE"}
+# One field of a tuple: quoted text, or anything up to the next comma.
+FIELD_PATTERN = r"('(?:[^'\\]++|\\.)*+'|[^,']++)"
+
+# What a backslash and a letter stand for in the dump's quoted text; before any other character the backslash just goes.
+ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 
 EMPTY_STATE = "array<struct<key:string,value:string>>"
 
@@ -35,19 +39,31 @@ EMPTY_STATE = "array<struct<key:string,value:string>>"
 def scan_restriction_dump(lines: DataFrame) -> DataFrame:
     """One row per restriction tuple of the dump's INSERT lines, with its line id and 1-based position.
 
-    The text is parsed as data (a quote-aware pattern, then a CSV reader with
-    single quotes and backslash escapes); nothing is evaluated. Lines are
-    independent, so the parse is spread over all tasks.
+    The text is parsed as data by quote-aware patterns; nothing is evaluated. NULL without quotes is
+    NULL, in quotes it is text. Lines are independent, so the parse is spread over all tasks.
     """
     data = lines.where(F.col("line").startswith(INSERT_PREFIX))
     body = F.substring(F.col("line"), len(INSERT_PREFIX) + 1, 1 << 30)
     tuples = data.select(
         "dump_date", "line_id",
         F.posexplode(F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 1)).alias("pos0", "tup"))
-    return tuples.select(
-        "dump_date", "line_id", (F.col("pos0") + 1).cast("int").alias("pos"),
-        F.from_csv("tup", TUPLE_SCHEMA, TUPLE_CSV_OPTIONS).alias("t"),
-    ).select("dump_date", "line_id", "pos", "t.*")
+    raw = tuples.withColumn("raw", F.regexp_extract_all("tup", F.lit(FIELD_PATTERN), 1))
+    fields = (field.split(" ") for field in TUPLE_SCHEMA.split(", "))
+    return raw.select("dump_date", "line_id", (F.col("pos0") + 1).cast("int").alias("pos"),
+                      *(_field_value(F.get("raw", F.lit(i))).try_cast(kind).alias(name)
+                        for i, (name, kind) in enumerate(fields)))
+
+
+def _field_value(raw: Column) -> Column:
+    """A dump field as text: without its quotes, escapes resolved; NULL for an unquoted NULL."""
+    inner = F.substring(raw, 2, F.length(raw) - 2)
+    # Doubled backslashes are set aside first, so that what follows them isn't taken for an escape.
+    text = F.replace(inner, F.lit("\\\\"), F.lit("\x01"))
+    for letter, char in ESCAPES.items():
+        text = F.replace(text, F.lit("\\" + letter), F.lit(char))
+    text = F.replace(F.replace(text, F.lit("\\"), F.lit("")), F.lit("\x01"), F.lit("\\"))
+    return F.when(raw.startswith("'"), F.when(inner.contains("\\"), text).otherwise(inner)).when(
+        F.upper(F.trim(raw)) != "NULL", F.trim(raw))
 
 
 def listed_dates(listed: DataFrame) -> DataFrame:
@@ -161,7 +177,7 @@ def replay_states(pages: DataFrame, snapshot: DataFrame, entries: DataFrame) ->
     p = pages.select("pageid", "first_date")
     snap = snapshot.join(p, snapshot.pr_page == p.pageid).select(
         "pageid", F.col("pr_type").alias("type"), F.col("pr_level").alias("level"),
-        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"),
+        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("at"),
                  F.lit(None).cast("string").alias("event_id")).alias("ord"),
         F.lit(True).alias("at_start_ok"))
     ch = entries.join(p, entries.page_id == p.pageid).select(
@@ -215,7 +231,7 @@ def seed_state(snapshot_tuples: DataFrame) -> DataFrame:
     """A stored (page_id, type, level, ord) state from one dump's tuples, ordered before any change."""
     return last_levels(snapshot_tuples).select(
         F.col("pr_page").alias("page_id"), F.col("pr_type").alias("type"), F.col("pr_level").alias("level"),
-        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"),
+        F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("at"),
                  F.lit(None).cast("string").alias("event_id")).alias("ord"))
 
 

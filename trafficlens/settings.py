@@ -39,6 +39,9 @@ CHANGES_SINCE = (2026, 3)
 # larger sides use a shuffle join, where adaptive execution splits skewed partitions.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A backfill writes so many days at a time; a stopped one resumes after its last full batch.
+BACKFILL_DAYS = 31
+
 # Passed as ``langs``, selects every language edition.
 ALL_LANGS = "*"
 

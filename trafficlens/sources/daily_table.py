@@ -130,7 +130,8 @@ def write_batch(spark: SparkSession, rows: DataFrame, table: str, batch: list[_d
     """
     batch_days = set(batch)
     existing = present_days(spark, table) & batch_days
-    rows = rows.select(*VALUE_COLUMNS, "year", "month", "day")
+    # Gathered by day first, so that a day gets few files; large days are split again.
+    rows = rows.select(*VALUE_COLUMNS, "year", "month", "day").hint("rebalance", F.col("year"), F.col("month"), F.col("day"))
     if not existing:
         with dynamic_partition_overwrite(spark):
             rows.write.mode("overwrite").insertInto(table)

@@ -27,7 +27,8 @@ TSV_OPTIONS = {
 # Reading: an empty unquoted field is NULL, while a quoted empty field ("") stays empty
 # text. The reader maps a field equal to ``nullValue`` to NULL, so it is set to a control
 # character that no report field consists of.
-TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0001"}
+# A quoted title may hold line breaks.
+TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true"}
 
 REPORT_FIELDS = ["source", "page_id", "sviews", "sviewsyesterday", "total_views", "watchers",
                  "visitingwatchers", "page_title"]
@@ -94,7 +95,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def write_one_report(rows: DataFrame, folder: str) -> None:
     """Write one report's rows (the eight report fields) into its folder as a single TSV file."""
-    (rows.select(*REPORT_FIELDS).coalesce(1).write.mode("overwrite")
+    (rows.select(*REPORT_FIELDS).repartition(1).write.mode("overwrite")
          .option("header", "true").options(**TSV_OPTIONS).csv(folder))
 
 

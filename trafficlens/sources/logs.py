@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,15 @@ def as_date(day) -> _dt.date:
 
 def on_days(days: Iterable) -> Column:
     """Predicate selecting the given partition days, as literals on year, month and day."""
-    cond = None
-    for d in days:
-        d = as_date(d)
-        one = (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
-        cond = one if cond is None else cond | one
-    return cond if cond is not None else F.lit(False)
+    months: dict[tuple[int, int], set[int]] = {}
+    for d in map(as_date, days):
+        months.setdefault((d.year, d.month), set()).add(d.day)
+    terms = [(F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(*sorted(of_month))
+             for (year, month), of_month in sorted(months.items())]
+    # Joined pairwise, so the expression stays flat however many months there are.
+    while len(terms) > 1:
+        terms = [reduce(Column.__or__, terms[i:i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0] if terms else F.lit(False)
 
 
 def partition_date() -> Column:

@@ -120,12 +120,9 @@ class ReferralCountStream:
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(self.partials))
         latest = self._partial_days()
-        touched = {d for d, b in latest.items() if b == batch_id}
-        if not touched:
-            return
-        newest = max(latest)
-        closed = {d for d in touched if d + self.lateness < newest}
-        self._write_stale(closed)
+        if latest:
+            # Not only days of this batch: a day may close long after its last rows came.
+            self._write_stale({d for d in latest if d + self.lateness < max(latest)})
 
     def flush(self) -> None:
         """Write every day whose partials changed since it was last written (end of the available input)."""

@@ -20,7 +20,7 @@ from trafficlens.sources.state_table import BucketedState
 from trafficlens.sources.tables import stream_table
 
 SEEN_SCHEMA = ("event_id string, database string, page_id bigint, meta_dt string, "
-               "at timestamp")
+               "at timestamp_ntz")
 
 
 def list_batch_ids(spark: SparkSession, folder: str) -> list[int]:
@@ -80,7 +80,7 @@ class RestrictionStateStream:
             "database", "page_id",
             F.explode(F.from_json("page_restrictions", "map<string,string>")).alias("type", "level"),
             F.struct("at", "event_id").alias("ord"))
-        self.state.merge(entries, f"{self.work}/staging")
+        self.state.merge(entries)
 
     def current(self) -> DataFrame:
         """One row per (database, page_id): canonical state, last applied event time text, events applied."""
