@@ -59,7 +59,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     above them, so long conversations take few joins.
     """
     ensure_checkpoint_dir(messages.sparkSession)
-    nodes = messages.select("tree", "node", "parent").where("node is not null").dropDuplicates(["tree", "node"])
+    nodes = messages.select("tree", "node", "parent").where("node is not null").dropDuplicates(["tree", "node"]).checkpoint()
     known = nodes.select("tree", F.col("node").alias("parent"))
     jumps = [nodes.where("parent is not null").join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up"))
              .checkpoint()]
@@ -74,7 +74,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     for power in reversed(range(len(jumps))):
         higher = paths.join(jumps[power], ["tree", "node"]).select(
             "tree", "leaf", F.col("up").alias("node"), (F.col("depth") + (1 << power)).alias("depth"))
-        paths = paths.union(higher)
+        # Stored, or the next step would work out all steps before it twice.
+        paths = paths.union(higher).checkpoint()
     return paths
 
 
