@@ -118,7 +118,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(CURVE_SHARE))
     texts = docs.select("doc_id", "text")
-    by_class = count_grams(texts.join(labels.where(part != 0), "doc_id"), "text", "toxic", ORDER)
+    # Labels grow with the texts, so they are never broadcast; hashing them spares sorting whole texts.
+    labelled = texts.join(labels.where(part != 0).hint("shuffle_hash"), "doc_id")
+    by_class = count_grams(labelled, "text", "toxic", ORDER)
     grams = by_class.groupBy("gram").agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name)
                                            for k, name in (("0", "ordinary"), ("1", "toxic")))).checkpoint()
     found = most_frequent(grams, F.col("ordinary") + F.col("toxic"))
