@@ -34,3 +34,6 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listed_pages")
 
+
+def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_lines")

@@ -200,3 +200,9 @@ def referral_share(spark: SparkSession, data_dir: str,
     """Share of each kept article's total views per day that each platform referred, every language."""
     daily = backfill_rows(spark, data_dir, data_threshold)
     return R.referral_share(daily.withColumn("date", F.make_date("year", "month", "day")))
+
+
+def uncounted_referers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referring hosts that the platform rules don't count, every language, to notice new or renamed platforms."""
+    log = scan_request_rows(common.requests(spark, data_dir))
+    return R.uncounted_referers(R.human_article_views(log, settings.ALL_LANGS))

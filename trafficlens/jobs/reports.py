@@ -12,6 +12,7 @@ from trafficlens.jobs import common
 from trafficlens.jobs.referrals import backfill_rows
 from trafficlens.operators import page_info as PI
 from trafficlens.operators import reports as RP
+from trafficlens.operators import stored_reports as SR
 from trafficlens.plans import daily_report as P2
 from trafficlens.session import run_dir
 from trafficlens.sources import files as FS
@@ -204,3 +205,20 @@ def page_info_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
     if current is None:
         current = PI.newest_entries(entries)
     return current.select("lang", "page_id", "title", "watchers", "visitingwatchers", "missing", "fetched_at")
+
+
+def cohort_from_reports(spark: SparkSession, data_dir: str, lang: str = "en", path: str | None = None) -> DataFrame:
+    """The pages of one language's stored reports, compared with the listed pages.
+
+    The reported pages are stored under ``path``, a new folder, in the columns of the listed pages;
+    ``studies.edit_study`` and ``studies.watcher_study`` take that path as their ``cohort``.
+    """
+    path = path or f"{run_dir(spark, 'cohort')}/listed_pages.parquet"
+    lines = common.report_lines(spark, data_dir).where(F.col("lang") == lang)
+    SR.reported_pages(SR.report_rows(lines)).write.parquet(path)
+    return SR.compare_cohorts(spark.read.parquet(path), common.listed_pages(spark, data_dir))
+
+
+def listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each article stayed in its language's stored reports: runs of days without a gap."""
+    return SR.listing_episodes(SR.report_rows(common.report_lines(spark, data_dir)))

@@ -13,10 +13,14 @@ from trafficlens.operators import revisions as RV
 from trafficlens.operators.bootstrap import bootstrap_mean_ci as ci_of
 from trafficlens.operators.bootstrap import poisson_bootstrap_ci as poisson_ci_of
 from trafficlens.operators.indexing import broadcast_if_small
+from trafficlens.operators.restrictions import scan_changes
 from trafficlens.plans import edit_study as P4
 from trafficlens.plans import watcher_study as P6
+from trafficlens.plans.edit_control import edit_study_control as edit_study_control_of
+from trafficlens.plans.editor_response import editor_response as editor_response_of
 from trafficlens.session import run_dir
 from trafficlens.sources import files as FS
+from trafficlens.sources.tables import LISTED_PAGES
 
 
 def _pages(spark, data_dir):
@@ -88,9 +92,16 @@ def save_study_table(spark: SparkSession, data_dir: str, days: int = settings.ST
     return FS.save_study_table(table, f"{run_dir(spark, 'study_table')}/table")
 
 
-def edit_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and 99% bootstrap interval of edits and reverts before and after first listing."""
-    return P4.edit_study(common.listed_pages(spark, data_dir), common.revisions(spark, data_dir),
+def _cohort(spark, data_dir, cohort):
+    return spark.read.schema(LISTED_PAGES).parquet(cohort) if cohort else common.listed_pages(spark, data_dir)
+
+
+def edit_study(spark: SparkSession, data_dir: str, cohort: str | None = None) -> DataFrame:
+    """Mean and 99% bootstrap interval of edits and reverts before and after first listing.
+
+    ``cohort`` is the path of a stored cohort to study instead of the listed pages.
+    """
+    return P4.edit_study(_cohort(spark, data_dir, cohort), common.revisions(spark, data_dir),
                          run_dir(spark, "edit_study"))
 
 
@@ -99,9 +110,21 @@ def watcher_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return P6.watcher_change(common.listed_pages(spark, data_dir), entries)
 
 
-def watcher_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def watcher_study(spark: SparkSession, data_dir: str, cohort: str | None = None) -> DataFrame:
     entries = PI.flatten_page_info(common.page_info_responses(spark, data_dir))
-    return P6.watcher_study(common.listed_pages(spark, data_dir), entries)
+    return P6.watcher_study(_cohort(spark, data_dir, cohort), entries)
+
+
+def editor_response(spark: SparkSession, data_dir: str, radius: int = settings.REVERT_RADIUS) -> DataFrame:
+    """Hours from each page's first listing to its first edit, first revert and first new protection."""
+    changes = scan_changes(common.changes(spark, data_dir), since=(0, 0))
+    return editor_response_of(common.listed_pages(spark, data_dir), common.revisions(spark, data_dir), changes, radius)
+
+
+def edit_study_control(spark: SparkSession, data_dir: str, days: int = settings.STUDY_DAYS,
+                       radius: int = settings.REVERT_RADIUS) -> DataFrame:
+    """Change in edits and reverts of listed pages against that of never-listed pages over the same weeks."""
+    return edit_study_control_of(common.listed_pages(spark, data_dir), common.revisions(spark, data_dir), days, radius)
 
 
 def bootstrap_mean_ci(spark: SparkSession, data_dir: str, alpha: float = settings.ALPHA,

@@ -49,6 +49,26 @@ def social_prefilter(requests: DataFrame) -> DataFrame:
     return requests.where(social_referer_hint("referer"))
 
 
+def uncounted_referers(requests: DataFrame) -> DataFrame:
+    """Referring hosts whose requests don't count as referrals, in lower case, with their volume.
+
+    ``near_miss`` names the platform that the host's lower-case form belongs to: such requests were
+    missed for their letter case or by the cheap text test.
+    """
+    host = referer_host("referer")
+    counted = F.coalesce(social_referer_hint("referer") & classify_platform(host).isNotNull(), F.lit(False))
+    page = F.when(F.col("page_id").isNotNull(), F.struct("project", "page_id"))
+    return (
+        requests.where(~counted)
+        .select(F.lower(host).alias("host"), page.alias("page"), partition_date().alias("date"))
+        .where(F.col("host").isNotNull())
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.countDistinct("page").alias("n_pages"),
+             F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+        .withColumn("near_miss", classify_platform("host"))
+    )
+
+
 def project_referrals(requests: DataFrame) -> DataFrame:
     """Classified referrals: partition date, platform, language, page and access method.
 

@@ -162,12 +162,13 @@ def identity_reverts(revisions: DataFrame, radius: int = settings.REVERT_RADIUS,
 def page_edit_metrics(pages: DataFrame, between: DataFrame, radius: int = settings.REVERT_RADIUS) -> DataFrame:
     """Edits and identity reverts before, and on or after, each listed page's first listing day.
 
+    A page may come with several days, each with its own revisions in ``between``.
     Reverts are detected within each side separately. All four counts are NULL
     when the page has no history or a window revision lacks its checksum.
     """
     sided = between.withColumn("before", F.col("ts") < midnight("first_date"))
-    flagged = identity_reverts(sided, radius, partition_cols=("pageid", "before"))
-    agg = flagged.groupBy("pageid").agg(
+    flagged = identity_reverts(sided, radius, partition_cols=("pageid", "first_date", "before"))
+    agg = flagged.groupBy("pageid", "first_date").agg(
         F.count_if(F.col("before")).alias("eb"),
         F.count_if(~F.col("before")).alias("ea"),
         F.count_if(F.col("before") & F.col("is_revert")).alias("rb"),
@@ -175,7 +176,7 @@ def page_edit_metrics(pages: DataFrame, between: DataFrame, radius: int = settin
         F.count_if(F.col("sha1").isNull()).alias("nulls"),
     )
     ok = F.col("nulls") == 0
-    return pages.select("pageid", "first_date").join(agg, "pageid", "left").select(
+    return pages.select("pageid", "first_date").join(agg, ["pageid", "first_date"], "left").select(
         "pageid", "first_date",
         F.when(ok, F.col("eb")).alias("edits_before"),
         F.when(ok, F.col("ea")).alias("edits_after"),

@@ -77,6 +77,13 @@ LISTED_PAGES = T.StructType([
     T.StructField("visitingwatchers", T.LongType()),
 ])
 
+REPORT_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("report_date", T.DateType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
     "pageview_requests": PAGEVIEW_REQUESTS,
     "pageview_hourly": PAGEVIEW_HOURLY,
@@ -85,6 +92,7 @@ SCHEMAS = {
     "restriction_dump_lines": RESTRICTION_DUMP_LINES,
     "restriction_changes": RESTRICTION_CHANGES,
     "listed_pages": LISTED_PAGES,
+    "report_lines": REPORT_LINES,
 }
 
 
