@@ -121,39 +121,29 @@ def merge_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", canonical_state(merge_maps("l", "r")).alias("merged"))
 
 
-def restriction_state_merge(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+def restriction_state_merge(spark: SparkSession, data_dir: str, buckets: int = 64,
+                            work: str | None = None) -> DataFrame:
     """Seed a per-page state table from the start dump and upsert the change events month by month.
 
-    The stored state is keyed by page and type and bucketed by page; each
-    arrival month is one batch that rewrites only the buckets it touches.
-    Merging a batch again changes nothing.
+    The stored state is keyed by page and type and bucketed by page; each arrival month is one batch
+    that rewrites only the buckets it touches. Merging an event again changes nothing. With the
+    ``work`` folder of an earlier run, the events are merged into the state stored there.
     """
-    tuples = _tuples(spark, data_dir)
-    first = _dump_dates(spark, data_dir)[0]
-    work = run_dir(spark, "restriction_state")
+    work = work or run_dir(spark, "restriction_state")
     store = BucketedState(spark, f"{work}/state", ["page_id"], buckets)
-    store.merge(RS.seed_state(tuples.where(F.col("dump_date") == F.lit(first))))
-    events = common.changes(spark, data_dir)
-    y0, m0 = settings.CHANGES_SINCE
-    months = sorted((r.year, r.month) for r in events.where(F.col("database") == settings.CHANGES_WIKI)
-                    .select("year", "month").distinct().collect() if (r.year, r.month) >= (y0, m0))
-    seen = None
+    if store.read() is None:
+        first = _dump_dates(spark, data_dir)[0]
+        store.merge(RS.seed_state(_tuples(spark, data_dir).where(F.col("dump_date") == F.lit(first))))
+    scanned = common.changes(spark, data_dir).where(F.col("database") == settings.CHANGES_WIKI)
+    months = sorted((r.year, r.month) for r in scanned.select("year", "month").distinct().collect()
+                    if (r.year, r.month) >= settings.CHANGES_SINCE)
     for y, m in months:
-        batch_events = RS.scan_changes(events.where((F.col("year") == y) & (F.col("month") == m)))
-        if seen is not None:
-            batch_events = batch_events.join(seen, "event_id", "left_anti")
-        ids_path = f"{work}/seen/{y:04d}-{m:02d}"
-        batch_events.select("event_id", "page_id", "log_timestamp", "page_restrictions").write.parquet(ids_path)
-        applied = spark.read.parquet(ids_path)
-        store.merge(RS.ordered_change_entries(RS.change_entries(applied)))
-        ids = applied.select("event_id")
-        seen = ids if seen is None else seen.unionByName(ids)
-    states = RS.canonical_by_page(store.read())
-    if not months:
-        return states
+        events = RS.scan_changes(scanned.where((F.col("year") == y) & (F.col("month") == m)))
+        store.merge(RS.ordered_change_entries(RS.change_entries(events)))
     # A page whose changes hold no entry has no stored type, but it has a row.
-    changed = spark.read.parquet(*(f"{work}/seen/{y:04d}-{m:02d}" for y, m in months)).select("page_id").distinct()
-    return states.join(changed, "page_id", "full")
+    pages = f"{work}/changed_pages"
+    RS.scan_changes(scanned).select("page_id").distinct().write.mode("append").parquet(pages)
+    return RS.canonical_by_page(store.read()).join(spark.read.parquet(pages).distinct(), "page_id", "full")
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,29 +181,29 @@ def flatten_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return PI.flatten_page_info(responses).select(*PI.ENTRY_COLUMNS)
 
 
-def page_info_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def page_info_upsert(spark: SparkSession, data_dir: str, batches: int = 2, dimension: str | None = None,
+                     work: str | None = None) -> DataFrame:
     """Build the current page-info dimension by upserting the stored responses in fetch-time batches.
 
-    Each batch is merged into the stored dimension, which is rewritten as a new
-    version; invalid responses are set aside with their response_id.
+    Each batch is merged into the stored dimension, which is rewritten as a new version under ``work``, a
+    new folder; invalid responses are set aside there with their response_id. The last version is
+    ``{work}/current``; a later run continues from it if given its path as ``dimension``.
     """
     responses = common.page_info_responses(spark, data_dir)
-    work = run_dir(spark, "page_info")
+    work = work or run_dir(spark, "page_info")
     PI.invalid_responses(responses).write.parquet(f"{work}/rejects")
     entries = PI.flatten_page_info(responses)
     fetch_days = sorted(r.d for r in responses.select(F.to_date("fetched_at").alias("d")).distinct().collect()
                         if r.d is not None)
-    current = None
+    current = spark.read.parquet(dimension) if dimension else None
     per_batch = max(1, -(-len(fetch_days) // max(batches, 1)))
-    for i in range(0, len(fetch_days), per_batch):
-        group = fetch_days[i:i + per_batch]
-        batch = entries.where(F.to_date("fetched_at").isin(group))
-        merged = PI.upsert_page_info(current, batch)
-        path = f"{work}/dimension/v{i // per_batch}"
-        merged.write.parquet(path)
+    # Without a response there is one empty batch, so that a version is always written.
+    for i in range(0, max(len(fetch_days), 1), per_batch):
+        first, last = fetch_days[i:i + per_batch][:1], fetch_days[i:i + per_batch][-1:]
+        batch = entries.where(F.to_date("fetched_at").between(first[0], last[0])) if first else entries
+        path = f"{work}/dimension/v{i // per_batch}" if i + per_batch < len(fetch_days) else f"{work}/current"
+        PI.upsert_page_info(current, batch).write.parquet(path)
         current = spark.read.parquet(path)
-    if current is None:
-        current = PI.newest_entries(entries)
     return current.select("lang", "page_id", "title", "watchers", "visitingwatchers", "missing", "fetched_at")
 
 

@@ -1,10 +1,10 @@
 """Current restriction state of every page, kept up to date from the change-event stream.
 
-Each micro-batch: drop events whose id was already seen (in this batch or an
-earlier one), explode the remaining events into (page, type, level) entries and
+Each micro-batch: explode its distinct events into (page, type, level) entries and
 merge them into the stored state by taking, per type, the entry of the greatest
 (event instant, event id). Because the merge is a max, events may arrive in any
-order and a replayed batch changes nothing. The state table is bucketed by page,
+order, and an event that comes again, in whatever batch, changes nothing; so a
+batch never reads earlier events. The state table is bucketed by page,
 so a batch rewrites only the buckets it touches; the stream's checkpoint makes
 a restart resume after the last committed batch.
 """
@@ -49,9 +49,8 @@ def event_rows(events: DataFrame) -> DataFrame:
 class RestrictionStateStream:
     """Stored state and seen events of one continuous job under ``work``.
 
-    The state lives in a bucketed table merged in place; the events applied by
-    each batch are kept under the batch id, which both deduplicates later
-    batches and gives the per-page event counts.
+    The state lives in a bucketed table; the events applied by each batch are kept
+    under the batch id for the per-page event counts.
     """
 
     def __init__(self, spark: SparkSession, work: str, buckets: int = 64):
@@ -59,8 +58,8 @@ class RestrictionStateStream:
         self.work = work
         self.state = BucketedState(spark, f"{work}/state", ["database", "page_id"], buckets)
 
-    def _seen(self, below: int | None = None) -> DataFrame | None:
-        ids = [i for i in list_batch_ids(self.spark, f"{self.work}/seen") if below is None or i < below]
+    def _seen(self) -> DataFrame | None:
+        ids = list_batch_ids(self.spark, f"{self.work}/seen")
         if not ids:
             return None
         paths = [f"{self.work}/seen/batch_id={i}" for i in ids]
@@ -68,9 +67,6 @@ class RestrictionStateStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = event_rows(batch)
-        seen = self._seen(below=batch_id)
-        if seen is not None:
-            events = events.join(seen.select("event_id"), "event_id", "left_anti")
         # A replayed batch rewrites its own record of applied events.
         path = f"{self.work}/seen/batch_id={batch_id}"
         events.select("event_id", "database", "page_id", "meta_dt", "at", "page_restrictions") \
