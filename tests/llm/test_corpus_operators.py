@@ -205,6 +205,18 @@ def test_main_text_of_pages():
     assert [main_text(h) for h in (None, "", "<p>", "<nav>x</nav>", "only text", "<b")] == ["", "", "", "", "only text", "<b"]
 
 
+def test_main_text_keeps_all_sections_and_the_headline():
+    sections = [[f"Part {k} paragraph {n} {'text ' * 16}end." for n in range(size)] for k, size in enumerate((10, 3, 2))]
+    headline = "A headline of about forty characters"
+    body = "".join("<section>" + "".join(f"<p>{p}</p>" for p in s) + "</section>" for s in sections)
+    links = "<div><a href='/a'>One page</a> <a href='/b'>Another page</a></div>"
+    expected = " ".join([headline, *(p for s in sections for p in s)])
+    for menu in ("", links):
+        for page in (f"{menu}<article><h1>{headline}</h1>{body}</article>", f"{menu}<main><h1>{headline}</h1><article>{body}</article></main>",
+                     f"{menu}<h1>{headline}</h1><article>{body}</article>", f"<div>{menu}<h1>{headline}</h1><div>{body}</div></div>"):
+            assert main_text(f"<html><body>{page}<footer>(c)</footer></body></html>") == expected
+
+
 def test_checksum_of_ids_matches_python(spark):
     rows = spark.range(50).select("id", F.crc32(F.col("id").cast("string").cast("binary"))).collect()
     assert all(zlib.crc32(str(i).encode()) == c for i, c in rows)

@@ -1,9 +1,10 @@
 """The main text of web pages by composite text density.
 
 A node of the page's tree is dense if it has much text for each tag and little of it in links.
-Paragraphs stand side by side in the node that holds the article, so the sum of its children's
-densities is the highest. The least density on the way from the body to that node is the
-threshold for other parts of the page to count as content.
+Paragraphs stand side by side in the node that holds them, so the sum of its children's densities
+is the highest. That node may be only one section, so the whole article, main or body element around
+it is kept. Outside an article, the least density on the way from the body to it is the threshold for
+other parts of the page to count as content.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Parts of a page that never belong to the article: by tag, and by words in class, id or role.
 _ASIDE = frozenset("head nav footer aside form menu button select dialog".split())
 _ASIDE_WORDS = frozenset(
@@ -126,20 +128,27 @@ def _measure(nodes: list[_Node]) -> None:
             node.density = chars / tags * max(log(chars / links * tags / link_tags), 0) / max(log(base), 0.1)
 
 
-def _text(node: _Node) -> str:
-    """The text of a subtree: blocks apart by a space, white space as one space."""
+def _text(node: _Node, without: set[int] = frozenset()) -> str:
+    """The text of a subtree, less the nodes in ``without``: blocks apart by a space, white space as one space."""
     out: list[str] = []
     todo: list = [node]
     while todo:
         part = todo.pop()
         if isinstance(part, str):
             out.append(part)
+        elif id(part) in without:
+            out.append(" ")
         else:
             edge = [] if part.tag in _INLINE else [" "]
             todo += [*edge, *reversed(part.parts), *edge]
     return " ".join("".join(out).split())
 
 
+def _is_link_list(node: _Node) -> bool:
+    """Whether a block is mostly links; a headline may be one."""
+    return node.tag not in _INLINE | _HEADINGS | {"p"} and 2 * node.link_chars > node.chars
+
+
 def main_text(html: str | None) -> str:
     """The article of a page; empty for null and for pages without text outside menus and the like."""
     nodes = _in_order(parse(html or ""))
@@ -148,15 +157,18 @@ def main_text(html: str | None) -> str:
         return ""
     parent = {id(c): n for n in nodes for c in n.children()}
     sums = {id(n): sum(c.density for c in n.children()) or n.density for n in nodes}
-    best = max(nodes, key=lambda n: sums[id(n)])
-    if best.tag in _INLINE or best.tag in ("p", "br"):
-        best = parent.get(id(best), best)
-    path = [best]
+    path = [max(nodes, key=lambda n: sums[id(n)])]
     while id(path[-1]) in parent:
         path.append(parent[id(path[-1])])
+    whole = max((k for k, n in enumerate(path) if n.tag in ("article", "main")), default=None)
+    if whole is None:
+        # Nothing says where the article ends: all is kept but lists of links beside the way to its densest part.
+        return _text(nodes[0], {id(c) for n in path[1:] for c in n.children() if c not in path and _is_link_list(c)})
+    path = path[whole:]
     threshold = min(n.density for n in path)
-    # Beside the way from the body to the article, whole parts that are as dense belong to it.
-    chosen = {id(best)} | {id(c) for n in path[1:] for c in n.children() if c not in path and c.density >= threshold > 0}
+    # Beside the way from the body to the article, whole parts that are as dense belong to it, and so does a headline.
+    chosen = {id(path[0])} | {id(c) for n in path[1:] for c in n.children() if c not in path and (
+        c.density >= threshold > 0 or (c.tag == "h1" and 2 * c.link_chars <= c.chars))}
     return " ".join(t for n in _page_order(nodes[0], chosen) if (t := _text(n)))
 
 
