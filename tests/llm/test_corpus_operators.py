@@ -217,6 +217,19 @@ def test_main_text_keeps_all_sections_and_the_headline():
             assert main_text(f"<html><body>{page}<footer>(c)</footer></body></html>") == expected
 
 
+def test_main_text_inside_wrappers_named_like_asides():
+    text = " ".join(f"Sentence {k} of the article." for k in range(40))
+    related = "<div class='related'><a href='/a'>Another article</a></div>"
+    comments = "<div id='comments'>" + "<p>A reader's long comment on it.</p>" * 90 + "</div>"
+    for wrapper in ("div class='no-sidebar'", "div class='content has-related'", "div class='widget'", "div id='share'", "form id='page'"):
+        for tag in ("article", "div"):
+            page = f"<{wrapper}><{tag}><p>{text}</p></{tag}>{related}</{wrapper.split()[0]}>"
+            assert main_text(f"<body>{page}</body>") == text
+            assert main_text(f"<body><{tag}><p>{text}</p></{tag}>{related}{comments}</body>") == text
+    section = "<section id='related-work'><p>" + "Earlier work found the same. " * 20 + "</p></section>"
+    assert main_text(f"<article><p>{text}</p>{section}</article>").count("Earlier work") == 20
+
+
 def test_checksum_of_ids_matches_python(spark):
     rows = spark.range(50).select("id", F.crc32(F.col("id").cast("string").cast("binary"))).collect()
     assert all(zlib.crc32(str(i).encode()) == c for i, c in rows)

@@ -28,12 +28,19 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Parts of a page that never belong to the article: by tag, and by words in class, id or role.
-_ASIDE = frozenset("head nav footer aside form menu button select dialog".split())
+#: Parts of a page that never belong to the article, by tag.
+_ASIDE = frozenset("head nav footer aside menu button select dialog".split())
+#: Words in class, id or role of what readers wrote, and of parts that stand beside an article if they are short or
+#: mostly links; a longer one may be a section on that subject.
+_REPLY_WORDS = frozenset("comment comments disqus replies respond".split())
 _ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
-    "cookies disqus footer masthead menu nav navbar navigation newsletter notice notices paywall popup promo promoted "
-    "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent contentinfo cookie cookies footer "
+    "masthead menu nav navbar navigation newsletter notice notices paywall popup promo promoted related share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that say what an element has around or in it, not what it is.
+_STATE = re.compile(r"(?<!\S)(?:no|has|with|without)[-_]\S+")
+#: Characters of a short part.
+_SHORT = 500
 #: Start tags that end an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -43,10 +50,10 @@ _SCOPES = frozenset("ul ol dl table article section div main body".split())
 class _Node:
     """An element with its text pieces and children in page order, and counts over its subtree."""
 
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "kind")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts = tag, []
+    def __init__(self, tag: str, kind: str = ""):
+        self.tag, self.parts, self.kind = tag, [], kind
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
@@ -54,17 +61,21 @@ class _Node:
         return [p for p in self.parts if isinstance(p, _Node)]
 
 
-def _is_aside(tag: str, rest: str, inside: list[_Node]) -> bool:
-    if tag in _ASIDE or (tag == "header" and not any(n.tag in ("article", "main") for n in inside)):
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in rest:
-        return False
+def _is_aside(tag: str, inside: list[_Node]) -> bool:
+    return tag in _ASIDE or (tag == "header" and not any(n.tag in ("article", "main") for n in inside))
+
+
+def _kind(tag: str, rest: str) -> str:
+    """What an element's names say it is: ``replies``, ``aside``, ``form`` or nothing of these."""
+    if tag in ("html", "body") or "=" not in rest:
+        return "form" if tag == "form" else ""
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)).lower()
-    return bool(_ASIDE_WORDS & set(re.split(r"[^a-z]+", names)))
+    words = set(re.split(r"[^a-z]+", _STATE.sub("", names)))
+    return "replies" if words & _REPLY_WORDS else "form" if tag == "form" else "aside" if words & _ASIDE_WORDS else ""
 
 
 def parse(html: str) -> _Node:
-    """The page's tree without the parts that never belong to an article; broken markup is closed as it can be."""
+    """The page's tree without the tags that never belong to an article; broken markup is closed as it can be."""
     root, at = _Node("body"), 0
     stack, skipped = [root], None
     for token in _TOKEN.finditer(html):
@@ -88,9 +99,9 @@ def parse(html: str) -> _Node:
                     del stack[depth:]
                 elif stack[depth].tag in _SCOPES:
                     break
-            node = _Node(tag)
+            node = _Node(tag, _kind(tag, token["rest"]) if skipped is None else "")
             if skipped is None:
-                if _is_aside(tag, token["rest"], stack):
+                if _is_aside(tag, stack):
                     skipped = node if tag not in _VOID else None
                 else:
                     stack[-1].parts.append(node)
@@ -128,6 +139,39 @@ def _measure(nodes: list[_Node]) -> None:
             node.density = chars / tags * max(log(chars / links * tags / link_tags), 0) / max(log(base), 0.1)
 
 
+def _drop_asides(nodes: list[_Node]) -> bool:
+    """Drop measured parts whose names set them apart, but none that holds most of the article; whether any was dropped.
+
+    The article is what article and main elements hold, or all text if that is under a tenth of the page.
+    """
+    if not any(n.kind for n in nodes):
+        return False
+    inner: dict[int, int] = {}
+    for node in reversed(nodes):
+        own = node.tag in ("article", "main") and not node.kind
+        inner[id(node)] = node.chars if own else sum(inner[id(c)] for c in node.children())
+    body = nodes[0]
+    marked = 10 * inner[id(body)] >= body.chars
+
+    def is_dropped(node: _Node) -> bool:
+        if not node.kind or node.tag in ("article", "main"):
+            return False
+        held, whole = (inner[id(node)], inner[id(body)]) if marked else (node.chars, body.chars)
+        # A long thread of replies may outweigh the article, so only a wrapper around nearly all is kept.
+        if held >= whole * (0.9 if node.kind == "replies" else 0.5):
+            return False
+        return node.kind != "aside" or node.chars < _SHORT or 3 * node.link_chars > node.chars
+
+    dropped, todo = False, [body]
+    while todo:
+        node = todo.pop()
+        gone = {id(c) for c in node.children() if is_dropped(c)}
+        if gone:
+            dropped, node.parts = True, [" " if id(p) in gone else p for p in node.parts]
+        todo += node.children()
+    return dropped
+
+
 def _text(node: _Node, without: set[int] = frozenset()) -> str:
     """The text of a subtree, less the nodes in ``without``: blocks apart by a space, white space as one space."""
     out: list[str] = []
@@ -153,6 +197,9 @@ def main_text(html: str | None) -> str:
     """The article of a page; empty for null and for pages without text outside menus and the like."""
     nodes = _in_order(parse(html or ""))
     _measure(nodes)
+    if _drop_asides(nodes):
+        nodes = _in_order(nodes[0])
+        _measure(nodes)
     if not nodes[0].chars:
         return ""
     parent = {id(c): n for n in nodes for c in n.children()}
