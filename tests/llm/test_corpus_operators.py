@@ -103,6 +103,16 @@ def test_benchmark_items_in_documents(spark):
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_at_the_least_similarity(spark):
+    rng = random.Random(9)
+    items = [[f"{rng.random()}" for _ in range(49)] for _ in range(1000)]
+    # One changed word takes 5 of 45 shingles away, so 40 of 50 are shared.
+    docs = spark.createDataFrame([(k, " ".join([*w[:20], "changed", *w[21:]])) for k, w in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = find_benchmark_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(k, k, 0.8) for k in range(1000)]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     words, bad = [f"{a}{b}ing" for a in "bcdfg" for b in "aeiou"], ["zonkard", "zonkist", "zonkeroo"]

@@ -1,18 +1,17 @@
 """Benchmark items that documents repeat.
 
-A document is read through windows as long as an item. A window and an item whose SimHash
-fingerprints are within the radius are compared exactly, by the similarity of their weighted
-word shingles. Windows without any shingle of an item can't be similar to it and are passed
-over. The fingerprints of the items are held by blocks of bits: two fingerprints within
-``radius`` bits differ in at most ``radius // blocks`` bits of some block, so looking up the
-blocks finds every item within the radius.
+A document is read through windows as long as an item. Windows with too few shingles of items
+can't reach the similarity and are passed over. Of the others, a window and an item whose SimHash
+fingerprints are within the radius are compared exactly, by the similarity of their weighted word
+shingles. The radius follows from the similarity and is so wide that it hardly ever parts a pair
+that reaches it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import ceil
+from math import acos, ceil, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,18 @@ from trafficlens.llm.words import WordValues, slices, text_udf
 
 #: Items that are held by every task at a time; more are searched for in several scans.
 ITEMS_AT_ONCE = 20_000
-#: Windows whose fingerprints are worked out at a time.
-WINDOWS = 4096
+#: Windows whose fingerprints are worked out and compared at a time.
+WINDOWS = 256
+#: Standard deviations between the usual distance of fingerprints at the least similarity and the radius.
+MARGIN = 5
 
-BLOCKS = 8
 _FOUND = "array<struct<item_id: long, similarity: double, distance: int, first_word: int, n_words: int>>"
-_BITS_APART = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
+
+
+def radius_for(similarity: float) -> int:
+    """Bits within which the fingerprints of nearly all pairs of at least this similarity lie."""
+    differs = acos(min(2 * similarity / (1 + similarity), 1)) / pi
+    return min(64, ceil(64 * differs + MARGIN * sqrt(64 * differs * (1 - differs))))
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -47,31 +52,24 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return total * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+def _similarity(a: Counter, b: Counter) -> float:
     """Weighted Jaccard similarity of two bags of shingles; a shingle weighs as often as it occurs."""
-    a, b = Counter(a.tolist()), Counter(b.tolist())
-    return (a & b).total() / (a | b).total()
+    return 0.0 if a.keys().isdisjoint(b) else (a & b).total() / (a | b).total()
 
 
 class _Items:
-    """Benchmark items of one length: their shingles and, for each value of each fingerprint block, those near it."""
+    """Benchmark items of one length: their shingles and fingerprints."""
 
-    def __init__(self, ids: list[int], shingles: list[np.ndarray], radius: int):
+    def __init__(self, ids: list[int], shingles: list[np.ndarray]):
         self.ids, self.shingles = ids, shingles
+        self.bags = [Counter(s.tolist()) for s in shingles]
         self.codes = pack_bits(np.stack([2 * hash_bits(s).sum(0, dtype=int) > len(s) for s in shingles]))
-        own = self.codes.view(np.uint8).reshape(-1, BLOCKS)
-        self.near = (_BITS_APART[:, own] <= radius // BLOCKS).transpose(2, 0, 1)
 
     def within(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs of a code and an item within the radius, with their distance."""
-        parts = codes.view(np.uint8).reshape(-1, BLOCKS)
-        found = np.zeros((len(codes), len(self.ids)), bool)
-        for block in range(BLOCKS):
-            found |= self.near[block, parts[:, block]]
-        code, item = np.nonzero(found)
-        distance = np.bitwise_count(codes[code] ^ self.codes[item])
-        close = distance <= radius
-        return code[close], item[close], distance[close]
+        distance = np.bitwise_count(codes[:, None] ^ self.codes)
+        code, item = np.nonzero(distance <= radius)
+        return code, item, distance[code, item]
 
 
 class BenchmarkIndex:
@@ -80,14 +78,16 @@ class BenchmarkIndex:
     Items of fewer words than a shingle are found only in texts that have these words and no others.
     """
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int = 5, similarity: float = 0.8, radius: int = 16):
-        self.shingle, self.similarity, self.radius = shingle, similarity, radius
+    def __init__(self, items: list[tuple[int, str]], shingle: int = 5, similarity: float = 0.8,
+                 radius: int | None = None):
+        self.shingle, self.similarity = shingle, similarity
+        self.radius = radius_for(similarity) if radius is None else radius
         by_size: dict[int, list] = {}
         for item_id, text in items:
             words = _word_hashes(words_of(text.encode()))
             if len(words):
                 by_size.setdefault(len(words), []).append((item_id, self._own_shingles(words)))
-        self.sizes = {n: _Items(*zip(*group), radius) for n, group in by_size.items()}
+        self.sizes = {n: _Items(*zip(*group)) for n, group in by_size.items()}
         known = [(s, n) for n, group in self.sizes.items() for s in np.unique(np.concatenate(group.shingles))]
         keys = np.array([k for k, _ in known], np.uint64).view(np.int64)
         distinct, at = np.unique(keys, return_inverse=True)
@@ -102,17 +102,15 @@ class BenchmarkIndex:
     def search(self, shingles: np.ndarray, known: np.ndarray, n_words: int) -> list[dict]:
         """The best window for each item in one text. ``known``: for each shingle its place in the index or -1."""
         best: dict[int, dict] = {}
-        anchors = np.flatnonzero(known >= 0)
-        sizes = {n for place in set(known[anchors].tolist()) for n in self.sizes_of[place]}
+        sizes = {n for place in set(known[known >= 0].tolist()) for n in self.sizes_of[place]}
+        hits = np.concatenate([[0], np.cumsum(known >= 0)])
         for n in sizes:
             if min(n, n_words) < self.shingle and n != n_words:
                 continue
             items, width = self.sizes[n], min(len(self.sizes[n].shingles[0]), len(shingles))
-            last = len(shingles) - width
-            steps = np.zeros(len(shingles) + 2, np.int64)
-            np.add.at(steps, np.clip(anchors - width + 1, 0, last + 1), 1)
-            np.add.at(steps, np.clip(anchors, 0, last) + 1, -1)
-            windows = np.flatnonzero(np.cumsum(steps) > 0)
+            # Shingles that a window and an item must share to reach the similarity.
+            shared = self.similarity * (width + len(items.shingles[0])) / (1 + self.similarity)
+            windows = np.flatnonzero(hits[width:] - hits[:-width] >= max(ceil(shared - 1e-9), 1))
             # Only neighbouring windows are looked at together, as their bits are summed up in one go.
             for run in np.split(windows, np.flatnonzero(np.diff(windows) > width) + 1):
                 for at in range(0, len(run), WINDOWS):
@@ -121,12 +119,13 @@ class BenchmarkIndex:
                     sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, 0, dtype=np.int32)])
                     here = part - part[0]
                     codes = pack_bits(2 * (sums[here + width] - sums[here]) > width)
-                    for code, item, distance in zip(*items.within(codes, self.radius)):
+                    bags = [Counter(shingles[start:start + width].tolist()) for start in part]
+                    for code, item, distance in zip(*(x.tolist() for x in items.within(codes, self.radius))):
                         start = int(part[code])
-                        alike = _similarity(shingles[start:start + width], items.shingles[item])
+                        alike = _similarity(bags[code], items.bags[item])
                         item_id = items.ids[item]
                         if alike >= self.similarity and alike > best.get(item_id, {"similarity": 0})["similarity"]:
-                            best[item_id] = {"item_id": item_id, "similarity": alike, "distance": int(distance),
+                            best[item_id] = {"item_id": item_id, "similarity": alike, "distance": distance,
                                              "first_word": start, "n_words": min(n, n_words)}
         return sorted(best.values(), key=lambda x: x["item_id"])
 
@@ -164,13 +163,14 @@ class BenchmarkIndex:
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8,
-                         radius: int = 16) -> DataFrame:
+                         radius: int | None = None) -> DataFrame:
     """Return ``doc_id`` and each benchmark item that the document's text has, with its best window.
 
     ``benchmark`` has ``item_id`` and ``text``. Columns of the result: ``doc_id``, ``item_id``, ``similarity``,
     ``distance`` of the fingerprints, and the window as ``first_word`` (from 0) and ``n_words``. Null and empty
     texts match nothing, on either side; items with equal texts are all reported; ties go to the first window.
-    Every ``ITEMS_AT_ONCE`` items cost one more scan of the documents.
+    Without a ``radius``, that of ``radius_for`` the similarity is taken. Every ``ITEMS_AT_ONCE`` items cost one
+    more scan of the documents.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     scans = max(1, ceil(items.count() / ITEMS_AT_ONCE))
