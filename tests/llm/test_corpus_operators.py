@@ -86,6 +86,21 @@ def test_languages_of_held_out_texts(spark):
     assert odd.select(fit_languages(odd).detect(F.col("text"))["lang"]).distinct().count() == 1
 
 
+def many_words(n):
+    """Texts of ``n`` different words of five characters, nearly all of whose n-grams occur once."""
+    chars = np.random.default_rng(10).integers(0x4E00, 0x9F00, (n, 5)).astype(np.uint32)
+    words = [w.tobytes().decode("utf-32-le") for w in chars]
+    return [" ".join(words[k:k + 1000]) for k in range(0, n, 1000)]
+
+
+def test_a_rare_language_beside_millions_of_other_grams(spark):
+    rows = [(k, t, "big", None) for k, t in enumerate(many_words(450_000))]
+    docs = spark.createDataFrame([*rows, (-1, "zwischen", "rare", None)], DOCS)
+    model = fit_languages(docs)
+    assert model.languages == ["big", "rare"] and len(model.grams.keys) > 2_000_000
+    assert docs.where("doc_id < 0").select(model.detect(F.col("text"))["lang"]).first()[0] == "rare"
+
+
 def test_benchmark_items_in_documents(spark):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(500)]

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, text_udf, words_of_texts
-from trafficlens.session import ensure_checkpoint_dir
+from trafficlens.llm.words import WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf, words_of_texts
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -30,6 +29,8 @@ LEAST_BITS = 15
 SMOOTHING = 1e-5
 #: N-grams of a short text, for which the classifiers' reliability is worked out.
 SHORT = 20
+#: N-grams whose weights are worked out at a time.
+GRAMS_AT_ONCE = 100_000
 #: Texts whose score is lower are ambiguous.
 AMBIGUOUS_BELOW = 0.55
 
@@ -102,24 +103,34 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Fit to the columns ``text`` and ``lang`` of all rows where ``lang`` isn't null.
 
-    Every language counts the same, however many texts it has. The driver gets a bounded number of
-    n-grams for all languages together. Without any language, every text is undetermined.
+    Every language counts the same, however many texts it has. The model has every n-gram of every
+    language, so it grows with the number of distinct ones. Without any language, every text is undetermined.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = (count_grams(docs.where("lang is not null"), "text", "lang", ORDER)
-              .groupBy("label", "gram").agg(F.sum("n").alias("n")).checkpoint())
-    found = most_frequent(counts, F.col("n"))
-    languages, lang = np.unique(found["label"].to_numpy().astype(str), return_inverse=True)
+    found = (count_grams(docs.where("lang is not null"), "text", "lang", ORDER)
+             .groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow())
+    names = found["label"].combine_chunks().dictionary_encode()
+    order = np.argsort(names.dictionary.to_numpy(zero_copy_only=False).astype(str))
+    languages = [names.dictionary[int(k)].as_py() for k in order]
+    lang, n = np.argsort(order)[names.indices.to_numpy()], found["n"].to_numpy()
     grams, gram = np.unique(found["gram"].to_numpy(), return_inverse=True)
-    shares = np.zeros((len(languages), len(grams)))
-    shares[lang, gram] = found["n"].to_numpy()
-    shares /= shares.sum(1, keepdims=True)
+    share = n / np.bincount(lang, n, len(languages))[lang]
+    by_gram = np.argsort(gram, kind="stable")
+    lang, gram, share = lang[by_gram], gram[by_gram], share[by_gram]
     codes = codewords(len(languages))
-    sides = [(codes == side).T @ shares / np.maximum((codes == side).sum(0), 1)[:, None] for side in (1, -1)]
-    weights = np.log(sides[0] + SMOOTHING) - np.log(sides[1] + SMOOTHING)
-    mean = shares @ weights.T
-    spread = np.sqrt(np.maximum(shares @ (weights ** 2).T - mean ** 2, 1e-12))
+    # The last row, which a missing key finds, is zero.
+    weights = np.zeros((len(grams) + 1, codes.shape[1]), np.float32)
+    mean, square = np.zeros(codes.shape), np.zeros(codes.shape)
+    for at in range(0, len(grams), GRAMS_AT_ONCE):
+        end = min(at + GRAMS_AT_ONCE, len(grams))
+        rows = slice(*np.searchsorted(gram, [at, end]))
+        shares = np.zeros((len(languages), end - at))
+        shares[lang[rows], gram[rows] - at] = share[rows]
+        sides = [(codes == side).T @ shares / np.maximum((codes == side).sum(0), 1)[:, None] for side in (1, -1)]
+        part = (np.log(sides[0] + SMOOTHING) - np.log(sides[1] + SMOOTHING)).T
+        weights[at:end] = part
+        mean += shares @ part
+        square += shares @ part ** 2
+    spread = np.sqrt(np.maximum(square - mean ** 2, 1e-12))
     trust = 1 / (1 + np.exp(-1.7 * mean * codes / spread * SHORT ** 0.5))  # close to the normal distribution's
     trust /= trust.sum(1, keepdims=True)
-    return LanguageModel(languages.tolist(), KeyIndex(grams), np.pad(weights.T, ((0, 1), (0, 0))).astype(np.float32),
-                         codes, trust)
+    return LanguageModel(languages, KeyIndex(grams), weights, codes, trust)
