@@ -141,6 +141,12 @@ def test_toxicity_of_held_out_texts(spark):
     assert docs.where(unlabelled >= 0.3).count() == 0
 
 
+def test_toxicity_counts_every_gram(spark):
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(many_words(600_000))], DOCS)
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert len(model.longest.grams.keys) > 2_000_000
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(5)
     words = [f"{a}{b}n" for a in "bcdfghkl" for b in "aeiou"]

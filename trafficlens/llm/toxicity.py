@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, most_frequent, packed_grams, reduce_texts, slices, text_udf, words_of_texts
+from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf, words_of_texts
 from trafficlens.session import ensure_checkpoint_dir
 
 ORDER = 5
@@ -111,8 +111,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit to ``docs`` (``doc_id``, ``text``) where ``labels`` (``doc_id``, ``toxic``) has 0 or 1.
 
     Counts cover every labelled text but one in ``CURVE_SHARE``, of which ``CURVE_ROWS`` at most fit
-    the curve. The driver gets a bounded number of n-grams of each length. Rows with a null id or label are
-    left out; a label that repeats counts each time. Without labelled texts every text gets the same low score.
+    the curve. The model has every n-gram of each length, so it grows with the number of distinct
+    ones. Rows with a null id or label are left out; a label that repeats counts each time. Without
+    labelled texts every text gets the same low score.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -123,13 +124,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     by_class = count_grams(labelled, "text", "toxic", ORDER)
     grams = by_class.groupBy("gram").agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name)
                                            for k, name in (("0", "ordinary"), ("1", "toxic")))).checkpoint()
-    found = most_frequent(grams, F.col("ordinary") + F.col("toxic"))
+    found = grams.toArrow()
     longest = GramCounts(found["gram"].to_numpy(), np.column_stack([found[c] for c in ("ordinary", "toxic")]))
     shorter = []
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
         grams = grams.groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))
-        found = most_frequent(grams, F.col("n"))
+        found = grams.toArrow()
         shorter.insert(0, GramCounts(found["gram"].to_numpy(), found["n"].to_numpy()[:, None]))
     model = ToxicityModel(longest, shorter, CURVE_PRIOR)
     chosen = labels.where(part == 0).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(CURVE_ROWS)
