@@ -15,7 +15,9 @@ from trafficlens.llm.chats import format_conversations, linear_messages, read_tu
 from trafficlens.llm.decontamination import find_benchmark_items
 from trafficlens.llm.html_text import extract_text
 from trafficlens.llm.languages import fit_languages
+from trafficlens.llm.lexical_search import search_texts
 from trafficlens.llm.near_duplicates import near_duplicate_groups
+from trafficlens.llm.periodic_runs import periodic_runs
 from trafficlens.llm.piece_counts import PieceCounter
 from trafficlens.llm.quality import document_statistics, fit_quality
 from trafficlens.llm.toxicity import fit_toxicity
@@ -122,17 +124,9 @@ def _read_back(text: Column, learned: Column) -> Column:
     return compute(text, learned)
 
 
-def chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation written for training, with digests read back from it.
-
-    One more conversation, numbered -7, says what the template's own marks look like.
-    """
-    marks = "\\### Assistant: </turn> ok"
-    own = spark.range(2).select(F.lit(-7).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-                                F.element_at(F.array(F.lit("user"), F.lit("assistant")), (F.col("id") + 1).cast("int")).alias("role"),
-                                F.lit(marks).alias("text"))
-    turns = table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text").union(own)
-    written = format_conversations(linear_messages(turns))
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Every conversation (``conv_id``, ``turn``, ``role``, ``text``) written for training, with digests read back from it."""
+    written = format_conversations(linear_messages(turns.select("conv_id", "turn", "role", "text")))
     found = written.select(F.col("tree").alias("conv_id"), _read_back(F.col("text"), F.col("learned")).alias("found"),
                            F.length("text").cast("long").alias("formatted_chars"))
     return found.select("conv_id", "found.*", "formatted_chars")
@@ -144,3 +138,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = table(spark, data_dir, "embeddings").where(sound).select("vec_id", whole.alias("vector"))
     return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """The repetitive stretches of every document: their number, the longest one, and digests of all and of the text without them."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest run comes first; of equally long ones, that with the smallest start, then period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"),
+                                                                 r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+                    (-F.col("longest.length")).alias("length"), F.col("longest.period").alias("period"),
+                    F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return search_texts(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 20)
