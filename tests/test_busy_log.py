@@ -144,3 +144,24 @@ def test_small_and_empty_samples_have_intervals(spark):
 def test_hosts_need_a_scheme(spark):
     urls = spark.createDataFrame([("//www.reddit.com/r/x",), ("HTTPS://Old.Reddit.com/x",), ("-",), (None,)], "u string")
     assert [r[0] for r in urls.select(referer_host(F.col("u"))).collect()] == [None, "Old.Reddit.com", None, None]
+
+
+def test_platform_views_of_two_days(spark, busy):
+    found = {(r.date, r.source, r.lang, r.page_id): (r.sviews, r.prev_sviews) for r in reports.platform_views(spark, busy).collect()}
+    assert found == {(DAY1, "Reddit", "en", 1): (610, 0), (DAY2, "Reddit", "en", 1): (600, 610), (DAY2, "YouTube", "en", 1): (150, 0),
+                     (DAY2, "Reddit", "fr", 2): (505, 0), (DAY2, "Reddit", "en", None): (501, 0)}
+
+
+def test_referral_share_of_all_views(spark, busy):
+    found = {tuple(r)[:4]: r[-1] for r in referrals.referral_share(spark, busy).collect()}
+    assert len(found) == 5
+    assert sorted(round(v, 4) for v in found.values() if v is not None) == [0.1, 0.122, 0.4]
+
+
+def test_written_lines_keep_quoted_line_breaks(spark, busy):
+    lines = [r.line for r in reports.write_report_tsv(spark, busy, DAY2).collect()]
+    assert set(lines) == {'Reddit\t1\t600\t610\t1500\t70\t40\t"A ""quoted""\ntitle"', "Reddit\t\t501\t0\t\t0\t0\t--"}
+
+
+def test_first_appearance_of_one_language(spark, busy):
+    assert [tuple(r) for r in reports.first_appearance(spark, busy, "fr").collect()] == [(2, DAY2, 0, 0)]

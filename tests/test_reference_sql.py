@@ -17,8 +17,9 @@ SQL = reference_sql()
 
 def _job(name):
     for module in JOB_MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        job = getattr(module, name, None)
+        if job is not None and job.__module__ == module.__name__:
+            return job
     raise KeyError(name)
 
 

@@ -107,16 +107,16 @@ def test_sort_report_numbers_all_rows(spark):
 
 
 def test_report_tsv_round_trip(spark):
-    titles = ["NaN", "null", "--", "a,b", "it's", "tab\there", 'say "hi"', "  spaced  ", "Ελληνικά", ""]
+    titles = ["two\nlines", "NaN", "null", "--", "a,b", "it's", "tab\there", 'say "hi"', "  spaced  ", "Ελληνικά", ""]
     rows = [(D, "en", "Reddit", i, 600 + i, 0, None if i % 2 else 10, 0, 31, t) for i, t in enumerate(titles)]
     report = spark.createDataFrame(rows, REPORT)
     base = run_dir(spark, "tsv_test")
-    FS.write_report_tsv(report, base, pairs=[("en", D), ("de", D)])
+    FS.write_report_tsv(report, base, spark.createDataFrame([("en", D), ("de", D)], "lang string, date date"))
     back = FS.read_report_tsv(spark, base, D, "en")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in report.collect())
     assert FS.read_report_tsv(spark, base, D, "de").count() == 0
     lines = FS.report_lines(spark, base, D, "en").collect()
-    assert len(lines) == len(titles)
+    assert len(lines) == len(titles) and {r.line.count("\t") for r in lines} == {7, 8}
     # A rewrite of one language-day leaves the others.
     FS.write_report_tsv(report.where(F.col("page_id") < 2), base)
     assert FS.read_report_tsv(spark, base, D, "en").count() == 2

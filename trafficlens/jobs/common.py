@@ -37,3 +37,7 @@ def listed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_lines")
+
+
+def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "daily_traffic")

@@ -166,10 +166,10 @@ def referral_backfill(spark: SparkSession, data_dir: str, data_threshold: int =
 
 
 def backfill_rows(spark: SparkSession, data_dir: str,
-                  data_threshold: int = settings.DATA_THRESHOLD) -> DataFrame:
-    """Rows of the full daily table as a DataFrame, computed without storing them."""
+                  data_threshold: int = settings.DATA_THRESHOLD, langs=settings.ALL_LANGS) -> DataFrame:
+    """Rows of the full daily table as a DataFrame, computed without storing them; of all languages or those named."""
     req = common.requests(spark, data_dir)
-    return P1.daily_referrals(req, common.hourly(spark, data_dir), None, settings.ALL_LANGS, data_threshold)
+    return P1.daily_referrals(req, common.hourly(spark, data_dir), None, langs, data_threshold)
 
 
 def overwrite_day(spark: SparkSession, data_dir: str, day=None,

@@ -15,12 +15,13 @@ from trafficlens.operators import reports as RP
 from trafficlens.operators import stored_reports as SR
 from trafficlens.plans import daily_report as P2
 from trafficlens.session import run_dir
+from trafficlens.sources import daily_table as DT
 from trafficlens.sources import files as FS
 from trafficlens.sources.logs import as_date, latest_day, partition_date
 
 
-def _daily(spark, data_dir):
-    return P2.with_date(backfill_rows(spark, data_dir))
+def _daily(spark, data_dir, data_threshold=settings.DATA_THRESHOLD, langs=settings.ALL_LANGS):
+    return P2.with_date(backfill_rows(spark, data_dir, data_threshold, langs))
 
 
 def page_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,25 +51,34 @@ def enrich_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_rows(spark: SparkSession, data_dir: str, data_threshold: int = settings.DATA_THRESHOLD,
                 privacy_threshold: int = settings.PRIVACY_THRESHOLD,
-                floor: int = settings.PRIVACY_FLOOR) -> DataFrame:
-    """Report rows for every day and language of the log, computed without storing them."""
+                floor: int = settings.PRIVACY_FLOOR, langs=settings.ALL_LANGS) -> DataFrame:
+    """Report rows for every day of the log and every language, or those named, computed without storing them."""
     RP.check_privacy_threshold(privacy_threshold, floor)
-    daily = P2.with_date(backfill_rows(spark, data_dir, data_threshold))
+    daily = _daily(spark, data_dir, data_threshold, langs)
     return P2.reports(daily, page_entries(spark, data_dir), privacy_threshold, floor)
 
 
 def daily_report(spark: SparkSession, data_dir: str, day=None, lang: str = "en",
                  data_threshold: int = settings.DATA_THRESHOLD,
                  privacy_threshold: int = settings.PRIVACY_THRESHOLD,
-                 floor: int = settings.PRIVACY_FLOOR, folder: str | None = None) -> DataFrame:
-    """One language's report for a day (the most recent by default), written as TSV and returned."""
+                 floor: int = settings.PRIVACY_FLOOR, folder: str | None = None, table: str | None = None) -> DataFrame:
+    """One language's report for a day (the most recent by default), written as TSV and returned.
+
+    With ``table``, the name of a stored daily table, the report comes from there and the request log isn't read.
+    """
     RP.check_privacy_threshold(privacy_threshold, floor)
-    req = common.requests(spark, data_dir)
-    day = as_date(day) if day is not None else latest_day(req)
-    rows = P2.daily_report(req, common.hourly(spark, data_dir), page_entries(spark, data_dir), day, lang,
-                           data_threshold, privacy_threshold, floor)
+    entries = page_entries(spark, data_dir)
+    if table:
+        stored = spark.table(table)
+        day = as_date(day) if day is not None else latest_day(stored)
+        rows = P2.reports(DT.scan_daily(stored, day, lang), entries, privacy_threshold, floor).where(F.col("date") == F.lit(day))
+    else:
+        req = common.requests(spark, data_dir)
+        day = as_date(day) if day is not None else latest_day(req)
+        rows = P2.daily_report(req, common.hourly(spark, data_dir), entries, day, lang, data_threshold,
+                               privacy_threshold, floor)
     folder = folder or run_dir(spark, "reports")
-    FS.write_one_report(rows, FS.report_folder(folder, lang, day))
+    FS.write_report_tsv(rows, folder, spark.createDataFrame([(lang, day)], "lang string, date date"))
     return FS.read_report_tsv(spark, folder, day, lang).select(*RP.REPORT_COLUMNS)
 
 
@@ -78,11 +88,19 @@ def report_backfill(spark: SparkSession, data_dir: str, data_threshold: int = se
     """Reports of every day and language in one job, one TSV folder per language and day."""
     rows = report_rows(spark, data_dir, data_threshold, privacy_threshold, floor)
     folder = folder or run_dir(spark, "reports")
-    pairs = [(r.lang, r.date) for r in _days_and_langs(spark, data_dir).collect()]
-    FS.write_report_tsv(rows, folder, pairs)
-    stored = (spark.read.schema(f"{FS.REPORT_TSV_SCHEMA}, lang string, date date").option("header", "true")
-              .options(**FS.TSV_READ_OPTIONS).csv(folder))
-    return stored.select(*RP.REPORT_COLUMNS)
+    FS.write_report_tsv(rows, folder, _days_and_langs(spark, data_dir))
+    return FS.read_reports(spark, folder).select(*RP.REPORT_COLUMNS)
+
+
+def reports_from_daily_table(spark: SparkSession, data_dir: str, privacy_threshold: int = settings.PRIVACY_THRESHOLD,
+                             floor: int = settings.PRIVACY_FLOOR, folder: str | None = None) -> DataFrame:
+    """Reports of every day and language of the stored daily table, one TSV folder for each; no log is read."""
+    RP.check_privacy_threshold(privacy_threshold, floor)
+    daily = P2.with_date(common.daily_traffic(spark, data_dir).distinct())
+    rows = P2.reports(daily, page_entries(spark, data_dir), privacy_threshold, floor)
+    folder = folder or run_dir(spark, "reports")
+    FS.write_report_tsv(rows, folder, daily)
+    return FS.read_reports(spark, folder).select(*RP.REPORT_COLUMNS)
 
 
 def write_report_tsv(spark: SparkSession, data_dir: str, day=None, lang: str = "en",
@@ -101,14 +119,30 @@ def read_report_tsv(spark: SparkSession, data_dir: str, day=None, lang: str = "e
 
 
 def rendered_report(spark: SparkSession, data_dir: str, day=None, lang: str = "en",
-                    privacy_threshold: int = settings.PRIVACY_THRESHOLD) -> DataFrame:
-    """The wikitext document of one language-day report, rendered from its stored TSV."""
-    req = common.requests(spark, data_dir)
-    day = as_date(day) if day is not None else latest_day(req)
-    report = daily_report(spark, data_dir, day, lang, privacy_threshold=privacy_threshold)
+                    privacy_threshold: int = settings.PRIVACY_THRESHOLD, folder: str | None = None) -> DataFrame:
+    """The wikitext document of one language-day report, rendered from its stored TSV.
+
+    With ``folder``, where reports are stored, that of ``day`` is rendered as it is; else it is made first.
+    """
+    if folder:
+        if day is None:
+            raise ValueError("a stored report needs its day")
+        day, report = as_date(day), FS.read_report_tsv(spark, folder, day, lang)
+    else:
+        day = as_date(day) if day is not None else latest_day(common.requests(spark, data_dir))
+        report = daily_report(spark, data_dir, day, lang, privacy_threshold=privacy_threshold)
     return RP.render_report(report, day, lang, privacy_threshold)
 
 
+def render_stored_reports(spark: SparkSession, data_dir: str,
+                          privacy_threshold: int = settings.PRIVACY_THRESHOLD) -> DataFrame:
+    """The wikitext page and edit summary of every stored report file, those without rows included."""
+    lines = common.report_lines(spark, data_dir)
+    days = lines.select("lang", F.col("report_date").alias("date")).distinct()
+    docs = RP.assemble_report(days, SR.shown_rows(SR.report_rows(lines)), privacy_threshold)
+    return docs.select("date", "lang", "n_rows", "doc", TX.report_summary_text("date").alias("summary"))
+
+
 def _days_and_langs(spark, data_dir):
     req = common.requests(spark, data_dir)
     return req.select(partition_date().alias("date"), F.col("normalized_host_project").alias("lang")) \
@@ -170,8 +204,8 @@ def first_appearance(spark: SparkSession, data_dir: str, lang: str = "en",
                      privacy_threshold: int = settings.PRIVACY_THRESHOLD,
                      floor: int = settings.PRIVACY_FLOOR) -> DataFrame:
     """Cohort of reported pages of one language: first report date and watchers on that day."""
-    rows = report_rows(spark, data_dir, data_threshold, privacy_threshold, floor)
-    return RP.first_appearance(rows.where((F.col("lang") == lang) & F.col("page_id").isNotNull()))
+    rows = report_rows(spark, data_dir, data_threshold, privacy_threshold, floor, [lang])
+    return RP.first_appearance(rows.where(F.col("page_id").isNotNull()))
 
 
 def flatten_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,3 +256,8 @@ def cohort_from_reports(spark: SparkSession, data_dir: str, lang: str = "en", pa
 def listing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each article stayed in its language's stored reports: runs of days without a gap."""
     return SR.listing_episodes(SR.report_rows(common.report_lines(spark, data_dir)))
+
+
+def platform_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which platforms attention passes to from those where it starts, how often and how soon."""
+    return SR.platform_spread(SR.report_rows(common.report_lines(spark, data_dir)))

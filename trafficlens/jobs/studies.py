@@ -9,14 +9,16 @@ from trafficlens import settings
 from trafficlens.functions import dates as DTF
 from trafficlens.jobs import common
 from trafficlens.operators import page_info as PI
+from trafficlens.operators import restrictions as RS
 from trafficlens.operators import revisions as RV
+from trafficlens.operators import stored_reports as SR
 from trafficlens.operators.bootstrap import bootstrap_mean_ci as ci_of
 from trafficlens.operators.bootstrap import poisson_bootstrap_ci as poisson_ci_of
 from trafficlens.operators.indexing import broadcast_if_small
-from trafficlens.operators.restrictions import scan_changes
 from trafficlens.plans import edit_study as P4
 from trafficlens.plans import watcher_study as P6
 from trafficlens.plans.edit_control import edit_study_control as edit_study_control_of
+from trafficlens.plans.edits_by_platform import edits_by_platform as edits_by_platform_of
 from trafficlens.plans.editor_response import editor_response as editor_response_of
 from trafficlens.session import run_dir
 from trafficlens.sources import files as FS
@@ -117,7 +119,7 @@ def watcher_study(spark: SparkSession, data_dir: str, cohort: str | None = None)
 
 def editor_response(spark: SparkSession, data_dir: str, radius: int = settings.REVERT_RADIUS) -> DataFrame:
     """Hours from each page's first listing to its first edit, first revert and first new protection."""
-    changes = scan_changes(common.changes(spark, data_dir), since=(0, 0))
+    changes = RS.scan_changes(common.changes(spark, data_dir), since=(0, 0))
     return editor_response_of(common.listed_pages(spark, data_dir), common.revisions(spark, data_dir), changes, radius)
 
 
@@ -127,6 +129,12 @@ def edit_study_control(spark: SparkSession, data_dir: str, days: int = settings.
     return edit_study_control_of(common.listed_pages(spark, data_dir), common.revisions(spark, data_dir), days, radius)
 
 
+def edits_by_platform(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
+    """Change in edits and reverts after articles first appear in the stored reports, for each platform."""
+    rows = SR.report_rows(common.report_lines(spark, data_dir).where(F.col("lang") == lang))
+    return edits_by_platform_of(rows, common.revisions(spark, data_dir))
+
+
 def bootstrap_mean_ci(spark: SparkSession, data_dir: str, alpha: float = settings.ALPHA,
                       resamples: int = settings.RESAMPLES, seed: int = settings.SEED) -> DataFrame:
     """Mean watchers at listing with a seeded percentile bootstrap interval."""

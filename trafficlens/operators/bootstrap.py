@@ -5,6 +5,7 @@ are indexed 0..n-1 by key, and replicate b draws index
 ``int(md5('seed:b:i')[:8], 16) mod n`` for i in 0..n-1. The n x B draws are
 generated by ``spark.range`` (no cross join), joined to the values on the drawn
 index, and averaged per replicate; every metric is handled in the same pass.
+Values of a checked size are broadcast, so only partial sums are shuffled.
 
 ``poisson_bootstrap_ci`` needs no index: each value gets an independent
 Poisson(1) weight per replicate from a hash of (seed, replicate, key), so the
@@ -15,11 +16,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import settings
-from trafficlens.operators.indexing import with_row_index_and_count
+from trafficlens.operators.indexing import broadcast_if_small, with_row_index_and_count
 
 
 def _draw_index(seed: int, b, i, n: int):
@@ -37,25 +38,27 @@ def bootstrap_mean_ci(values: DataFrame, key: str, metrics: list[str], alpha: fl
     Returns (metric, n, n_valid, mean, lo, hi): n values were indexed, n_valid of them not NULL.
     """
     spark = values.sparkSession
-    indexed, n = with_row_index_and_count(values.select(key, *metrics), [F.col(key)], "_i", start=0)
-    long = indexed.select(
-        "_i", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
-                                  for m in metrics])).alias("mv")
-    ).select("_i", "mv.metric", "mv.v")
-    stats = long.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n"), F.count("v").alias("n_valid"), F.avg("v").alias("mean"))
+    indexed, n = with_row_index_and_count(
+        values.select(key, *(F.col(m).cast("double").alias(f"v{k}") for k, m in enumerate(metrics))), [F.col(key)], "_i", start=0)
     if n == 0:
         return spark.createDataFrame([(m, 0, 0, None, None, None) for m in metrics],
                                      "metric string, n bigint, n_valid bigint, mean double, lo double, hi double")
+
+    def by_metric(*parts: str) -> Column:
+        """One row for each metric from columns that end in its number."""
+        return F.inline(F.array(*(F.struct(F.lit(m).alias("metric"), *(F.col(f"{p}{k}").alias(p) for p in parts))
+                                  for k, m in enumerate(metrics))))
+
+    stats = indexed.agg(F.count("*").alias("n"), *(f(f"v{k}").alias(f"{name}{k}") for k in range(len(metrics))
+                                                   for name, f in (("n_valid", F.count), ("mean", F.avg)))
+                        ).select("n", by_metric("n_valid", "mean"))
     draws = spark.range(0, n * resamples).select(
         F.expr(f"id div {n}").alias("b"),
         _draw_index(seed, F.expr(f"id div {n}"), F.pmod(F.col("id"), F.lit(n)), n).alias("_i"),
     )
-    # Multiplicity of each drawn index per replicate, then one equi-join with the values.
-    weights = draws.groupBy("b", "_i").agg(F.count(F.lit(1)).alias("w"))
-    reps = weights.join(long, "_i").groupBy("metric", "b").agg(
-        (F.sum(F.col("w") * F.col("v")) / F.sum(F.when(F.col("v").isNotNull(), F.col("w")))).alias("m")
-    ).where(F.col("m").isNotNull())
+    # Draws meet their values before anything is summed up, so a task passes on one row for each replicate.
+    reps = draws.join(broadcast_if_small(indexed.drop(key)), "_i").groupBy("b").agg(
+        *(F.avg(f"v{k}").alias(f"m{k}") for k in range(len(metrics)))).select("b", by_metric("m")).where(F.col("m").isNotNull())
     # At most ``resamples`` replicate means per metric: a bounded per-metric sort.
     w = Window.partitionBy("metric").orderBy("m")
     ranked = reps.select("metric", "m", (F.row_number().over(w) - 1).alias("pos"),

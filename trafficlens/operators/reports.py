@@ -88,8 +88,9 @@ def enrich_page_info(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def rank_report(report: DataFrame) -> DataFrame:
-    """Rank 1..n within each (date, lang) by platform views, then source, then page id."""
-    w = Window.partitionBy("date", "lang").orderBy(F.desc("sviews"), "source", "page_id")
+    """Rank 1..n within each (date, lang) by platform views, then source, page id and, if there is one, line id."""
+    ties = [c for c in ("source", "page_id", "line_id") if c in report.columns]
+    w = Window.partitionBy("date", "lang").orderBy(F.desc("sviews"), *ties)
     return report.withColumn("rank", F.row_number().over(w))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficlens import settings
 from trafficlens.functions.dates import midnight, underscore_date
-from trafficlens.operators.indexing import with_row_index, with_row_index_and_count
+from trafficlens.operators.indexing import with_row_index
 
 HISTORY_TYPE = "array<struct<revid:bigint,ts:timestamp_ntz,sha1:string>>"
 
@@ -128,9 +128,8 @@ def identity_reverts(revisions: DataFrame, radius: int = settings.REVERT_RADIUS,
     No step groups a whole page in one task, so a page holding a large share of
     all revisions is spread over many tasks:
 
-    * a revision's place in its page (``partition_cols``) is its number in a
-      range-partitioned numbering of the whole table by (page, revid), minus the
-      page's first number (a partially aggregated minimum);
+    * how far apart two revisions of a page (``partition_cols``) are follows from
+      their numbers in a range-partitioned numbering of the whole table by (page, revid);
     * the nearest earlier revision with the same checksum is the row numbered
       one less in a second numbering by (page, sha1, revid), found with an
       equi-join on that number (unique per row, so evenly spread).
@@ -138,11 +137,8 @@ def identity_reverts(revisions: DataFrame, radius: int = settings.REVERT_RADIUS,
     Revisions without a checksum never revert.
     """
     parts = list(partition_cols)
-    by_page, _ = with_row_index_and_count(
-        revisions, [F.col(c) for c in parts] + [F.col(order_col)], "_g", start=0)
-    firsts = by_page.groupBy(*parts).agg(F.min("_g").alias("_g0"))
-    placed = by_page.join(firsts, parts).withColumn("_n", F.col("_g") - F.col("_g0")).drop("_g", "_g0")
-    keyed, _ = with_row_index_and_count(
+    placed = with_row_index(revisions, [F.col(c) for c in parts] + [F.col(order_col)], "_n")
+    keyed = with_row_index(
         placed.where(F.col("sha1").isNotNull()),
         [F.col(c) for c in parts] + [F.col("sha1"), F.col(order_col)], "_h", start=0)
     prev = keyed.select(

@@ -13,49 +13,68 @@ from pyspark.sql.window import Window
 from trafficlens import settings
 from trafficlens.functions.dates import midnight
 from trafficlens.operators import revisions as RV
+from trafficlens.operators.indexing import with_row_index
 from trafficlens.plans.edit_study import listed_cohort
 from trafficlens.session import ensure_checkpoint_dir
 
 METRICS = ["edits", "reverts"]
 
 
-def window_bounds(revisions: DataFrame, days: int) -> DataFrame:
-    """Bounds of the study window of each page and each date in its array ``dates``.
+def window_bounds(revisions: DataFrame, dates: DataFrame, days: int) -> DataFrame:
+    """Bounds of the study window of each page for each of ``dates`` from its ``first`` to its ``last``.
 
     A revision is current from the first midnight at or after it until the next one takes over. Only the last
-    revision before each midnight matters, so a page's window holds one row for each calendar day at most.
+    revision before each midnight matters, so a page's window holds one row for each calendar day at most. The
+    days on which its revisions are current don't overlap, so a page has each of the dates once.
     """
     day = F.to_date("ts")
     since = F.when(F.col("ts") == midnight(day), day).otherwise(F.date_add(day, 1))
     current = revisions.groupBy("page_id", since.alias("since")).agg(
-        F.max(F.struct("ts", "revid"))["revid"].alias("revid"), F.first("dates").alias("dates"))
+        F.max(F.struct("ts", "revid"))["revid"].alias("revid"), F.first("first").alias("first"), F.first("last").alias("last"))
     until = F.lead("since").over(Window.partitionBy("page_id").orderBy("since"))
 
     def dates_at(shift: int):
-        def is_current(date):
-            probe = F.date_add(date, shift)
-            return (probe >= F.col("since")) & (F.col("until").isNull() | (probe < F.col("until")))
-        return F.transform(F.filter("dates", is_current),
-                           lambda date: F.struct(date.alias("first_date"), F.lit(shift < 0).alias("opens")))
+        start = F.greatest("first", F.date_sub("since", shift))
+        end = F.least("last", F.date_sub("until", shift + 1))  # without a next revision, the last date
+        days_current = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+        return F.transform(days_current, lambda date: F.struct(date.alias("first_date"), F.lit(shift < 0).alias("opens")))
 
     found = current.withColumn("until", until).select(
         F.col("page_id").alias("pageid"), "revid", F.explode(F.concat(dates_at(-days), dates_at(days))).alias("at"))
-    return found.groupBy("pageid", "at.first_date").agg(
-        F.max(F.when(F.col("at.opens"), F.col("revid"))).alias("revid_two_weeks_prior"),
-        F.max(F.when(~F.col("at.opens"), F.col("revid"))).alias("revid_two_weeks_later"))
+    found = found.select("pageid", "revid", "at.*").join(F.broadcast(dates), "first_date", "left_semi")
+    return found.groupBy("pageid", "first_date").agg(
+        F.max(F.when(F.col("opens"), F.col("revid"))).alias("revid_two_weeks_prior"),
+        F.max(F.when(~F.col("opens"), F.col("revid"))).alias("revid_two_weeks_later"))
 
 
-def edit_changes(pages: DataFrame, revisions: DataFrame, dates: list, days: int = settings.STUDY_DAYS,
+def revisions_in_windows(bounds: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each window's revisions, from bound to bound by revision id.
+
+    A page may have thousands of windows. Its revisions are numbered, so a window is a run of numbers, and a
+    revision meets only the windows that hold it.
+    """
+    numbered = with_row_index(revisions.select(F.col("page_id").alias("pageid"), "revid", "ts", "sha1"),
+                              [F.col("pageid"), F.col("revid")], "n")
+    ends = bounds.where("revid_two_weeks_prior <= revid_two_weeks_later")
+    for end, revid in (("start", "revid_two_weeks_prior"), ("end", "revid_two_weeks_later")):
+        ends = ends.join(numbered.select("pageid", F.col("revid").alias(revid), F.col("n").alias(end)), ["pageid", revid])
+    places = ends.select("first_date", F.explode(F.sequence("start", "end")).alias("n"))
+    return numbered.join(places, "n").select("pageid", "first_date", "revid", "ts", "sha1")
+
+
+def edit_changes(pages: DataFrame, revisions: DataFrame, dates: DataFrame, days: int = settings.STUDY_DAYS,
                  radius: int = settings.REVERT_RADIUS) -> DataFrame:
     """Edits and reverts after minus before each date: listed pages for their own, all others for each of ``dates``.
 
     Pages without a history around a date, or with a checksum missing there, are left out.
     """
-    every = F.array(*map(F.lit, dates)).cast("array<date>")
-    listed = pages.select(F.col("pageid").alias("page_id"), F.array("first_date").alias("own"))
-    revs = RV.distinct_revisions(revisions).join(listed, "page_id", "left").withColumn("dates", F.coalesce("own", every))
-    bounds = window_bounds(revs, days)
-    metrics = RV.page_edit_metrics(bounds.select("pageid", "first_date"), RV.revisions_between(bounds, revs), radius)
+    span = dates.agg(F.min("first_date"), F.max("first_date")).first()
+    listed = pages.select(F.col("pageid").alias("page_id"), "first_date", F.lit(True).alias("listed"))
+    own = [F.when(F.col("listed"), F.col("first_date")).otherwise(F.lit(day).cast("date")).alias(name)
+           for name, day in zip(("first", "last"), span)]
+    revs = RV.distinct_revisions(revisions).join(listed, "page_id", "left").select(*revisions.columns, *own).checkpoint()
+    bounds = window_bounds(revs, dates, days)
+    metrics = RV.page_edit_metrics(bounds.select("pageid", "first_date"), revisions_in_windows(bounds, revs), radius)
     return (metrics.where(F.col("edits_after").isNotNull())
             .join(pages.select("pageid", F.lit(True).alias("listed")), "pageid", "left")
             .select("pageid", "first_date", F.coalesce("listed", F.lit(False)).alias("listed"),
@@ -71,8 +90,7 @@ def edit_study_control(listed: DataFrame, revisions: DataFrame, days: int = sett
     ensure_checkpoint_dir(listed.sparkSession)
     pages = listed_cohort(listed)
     days_listed = pages.select("first_date").where(F.col("first_date").isNotNull()).distinct()
-    dates = [r.first_date for r in days_listed.collect()]  # calendar days, so a short list
-    changes = edit_changes(pages, revisions, dates, days, radius).checkpoint()
+    changes = edit_changes(pages, revisions, days_listed, days, radius).checkpoint()
 
     by_metric = changes.select("pageid", "first_date", "listed", F.explode(F.create_map(
         *(x for m in METRICS for x in (F.lit(m), F.col(m))))).alias("metric", "change"))

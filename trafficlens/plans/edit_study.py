@@ -10,6 +10,7 @@ from trafficlens.functions.text import interval_label
 from trafficlens.operators import revisions as RV
 from trafficlens.operators.bootstrap import bootstrap_mean_ci
 from trafficlens.operators.indexing import broadcast_if_small
+from trafficlens.session import ensure_checkpoint_dir
 from trafficlens.sources.files import save_study_table
 
 METRICS = ["edits_before", "edits_after", "reverts_before", "reverts_after"]
@@ -45,7 +46,8 @@ def edit_metrics(listed: DataFrame, revisions: DataFrame, days: int = settings.S
                  radius: int = settings.REVERT_RADIUS) -> DataFrame:
     """Per listed page: edits and identity reverts before and after first listing (NULL without history)."""
     pages = listed_cohort(listed)
-    revs = cohort_revisions(pages, revisions)
+    ensure_checkpoint_dir(listed.sparkSession)
+    revs = cohort_revisions(pages, revisions).checkpoint()
     bounds = broadcast_if_small(RV.study_window_bounds(pages, revs, days))
     return RV.page_edit_metrics(pages, RV.revisions_between(bounds, revs), radius)
 
@@ -65,11 +67,12 @@ def edit_study(listed: DataFrame, revisions: DataFrame, work: str, days: int = s
                resamples: int = settings.RESAMPLES, seed: int = settings.SEED) -> DataFrame:
     """Mean and bootstrap interval of the four per-page counts over all listed pages.
 
-    Saves the study table (window bounds and nested histories) under ``work``
-    and reports revisions out of order there instead of failing on them.
+    Stores the cohort's revisions under ``work`` first, so that the whole table is read only once. Saves
+    the study table (window bounds and nested histories) there as well, and reports revisions out of order
+    instead of failing on them.
     """
     pages = listed_cohort(listed)
-    revs = cohort_revisions(pages, revisions)
+    revs = save_study_table(cohort_revisions(pages, revisions), f"{work}/revisions")
     RV.check_revision_order(revs).write.parquet(f"{work}/revision_order_problems")
     saved = save_study_table(study_table(pages, revs, days), f"{work}/study_table")
     metrics = metrics_from_study_table(saved, radius)

@@ -27,8 +27,9 @@ TSV_OPTIONS = {
 # Reading: an empty unquoted field is NULL, while a quoted empty field ("") stays empty
 # text. The reader maps a field equal to ``nullValue`` to NULL, so it is set to a control
 # character that no report field consists of.
-# A quoted title may hold line breaks.
-TSV_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true"}
+# A quoted title may hold line breaks, so a report is read as a whole; files of numbers are split at any line.
+NUMBERS_READ_OPTIONS = {**TSV_OPTIONS, "nullValue": "\u0001"}
+TSV_READ_OPTIONS = {**NUMBERS_READ_OPTIONS, "multiLine": "true"}
 
 REPORT_FIELDS = ["source", "page_id", "sviews", "sviewsyesterday", "total_views", "watchers",
                  "visitingwatchers", "page_title"]
@@ -44,59 +45,27 @@ def report_folder(base: str, lang: str, day) -> str:
     return f"{base.rstrip('/')}/lang={lang}/date={as_date(day).isoformat()}"
 
 
-def write_report_tsv(report: DataFrame, base: str, pairs=None) -> None:
-    """Write report rows (with ``date`` and ``lang``) as one TSV folder per language and day.
+def write_report_tsv(report: DataFrame, base: str, reports: DataFrame | None = None) -> None:
+    """Write report rows (with ``date`` and ``lang``) as one TSV file in a folder per language and day.
 
-    Only the folders of the (lang, date) pairs written are replaced; other
-    languages and days stay. Each report is small (privacy-filtered), so it is
-    written by one task as one file with one header line. ``pairs`` lists
-    (lang, day) reports that must exist even without rows; they get a file
-    holding only the header.
+    Only the folders of the reports written are replaced; other languages and days stay. ``reports`` lists
+    (``lang``, ``date``) that must exist even without rows; such a file holds only the header. A report is small,
+    as all its rows are above the privacy threshold, so its lines are gathered in one aggregate.
     """
-    (report.select("lang", "date", *REPORT_FIELDS)
-           .repartition("lang", "date")
-           .write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .option("header", "true")
-           .options(**TSV_OPTIONS)
-           .partitionBy("lang", "date")
-           .csv(base))
-    if pairs:
-        written = report_folders(report.sparkSession, base)
-        for lang, day in pairs:
-            if (lang, as_date(day)) not in written:
-                write_text_file(report.sparkSession, f"{report_folder(base, lang, day)}/part-00000-empty.csv",
-                                REPORT_HEADER_LINE + "\n")
-
-
-def report_folders(spark: SparkSession, base: str) -> set:
-    """(lang, day) pairs that have a report folder under ``base`` (a file listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/lang=*/date=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = set()
-    for status in fs.globStatus(pattern) or []:
-        path = status.getPath()
-        out.add((path.getParent().getName().split("=", 1)[1], as_date(path.getName().split("=", 1)[1])))
-    return out
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file through the cluster's file system (no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def write_one_report(rows: DataFrame, folder: str) -> None:
-    """Write one report's rows (the eight report fields) into its folder as a single TSV file."""
-    (rows.select(*REPORT_FIELDS).repartition(1).write.mode("overwrite")
-         .option("header", "true").options(**TSV_OPTIONS).csv(folder))
+    line = F.to_csv(F.struct(*REPORT_FIELDS), {k: v for k, v in TSV_OPTIONS.items() if k not in ("encoding", "lineSep")})
+    texts = report.groupBy("lang", "date").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    if reports is not None:
+        texts = texts.join(reports.select("lang", "date").distinct(), ["lang", "date"], "full")
+    lines = F.concat(F.array(F.lit(REPORT_HEADER_LINE)), F.coalesce("lines", F.array().cast("array<string>")))
+    (texts.select("lang", "date", F.array_join(lines, "\n").alias("value"))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+          .partitionBy("lang", "date").text(base))
+
+
+def read_reports(spark: SparkSession, base: str) -> DataFrame:
+    """All reports in a folder with typed columns; ``lang`` and ``date`` come from the folders' names."""
+    return (spark.read.schema(f"{REPORT_TSV_SCHEMA}, lang string, date date").option("header", "true")
+            .options(**TSV_READ_OPTIONS).csv(base))
 
 
 def read_report_tsv(spark: SparkSession, base: str, day, lang: str) -> DataFrame:
@@ -108,11 +77,12 @@ def read_report_tsv(spark: SparkSession, base: str, day, lang: str) -> DataFrame
 
 
 def report_lines(spark: SparkSession, base: str, day, lang: str) -> DataFrame:
-    """The data lines written for one language-day report, without the header."""
+    """The data lines written for one language-day report, without the header; a quoted line break doesn't end a line."""
     d = as_date(day)
-    text = spark.read.option("lineSep", "\n").text(report_folder(base, lang, d))
-    return text.where(F.col("value") != REPORT_HEADER_LINE).select(
-        F.lit(lang).alias("lang"), F.lit(d).alias("date"), F.col("value").alias("line"))
+    text = spark.read.text(report_folder(base, lang, d), wholetext=True)
+    lines = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")++)'), F.lit(1))
+    return text.select(F.explode(lines).alias("line")).where(F.col("line") != REPORT_HEADER_LINE).select(
+        F.lit(lang).alias("lang"), F.lit(d).alias("date"), "line")
 
 
 def read_cohort_tsv(spark: SparkSession, path: str, view: str | None = "cohort") -> DataFrame:
@@ -121,7 +91,7 @@ def read_cohort_tsv(spark: SparkSession, path: str, view: str | None = "cohort")
     ``first_date`` keeps its 'yyyy_MM_dd' text; ``first_day`` is that text parsed (NULL if it does not parse).
     """
     df = (spark.read.schema("pageid bigint, first_date string").option("header", "false")
-          .options(**TSV_READ_OPTIONS).csv(path))
+          .options(**NUMBERS_READ_OPTIONS).csv(path))
     df = df.withColumn("first_day", F.try_to_date("first_date", "yyyy_MM_dd"))
     if view:
         df.createOrReplaceTempView(view)
@@ -131,7 +101,7 @@ def read_cohort_tsv(spark: SparkSession, path: str, view: str | None = "cohort")
 def read_watchers_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a watcher TSV whose header's first heading is empty; that column is the page id."""
     df = (spark.read.schema("_c0 bigint, watchers bigint, visitingwatchers bigint").option("header", "true")
-          .option("enforceSchema", "true").options(**TSV_READ_OPTIONS).csv(path))
+          .option("enforceSchema", "true").options(**NUMBERS_READ_OPTIONS).csv(path))
     return df.withColumnRenamed("_c0", "pageid")
 
 

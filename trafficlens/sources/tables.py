@@ -84,6 +84,18 @@ REPORT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+DAILY_TRAFFIC = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("sviews_desktop", T.LongType()),
+    T.StructField("sviews_mobile", T.LongType()),
+    T.StructField("total_views", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+])
+
 SCHEMAS = {
     "pageview_requests": PAGEVIEW_REQUESTS,
     "pageview_hourly": PAGEVIEW_HOURLY,
@@ -93,6 +105,7 @@ SCHEMAS = {
     "restriction_changes": RESTRICTION_CHANGES,
     "listed_pages": LISTED_PAGES,
     "report_lines": REPORT_LINES,
+    "daily_traffic": DAILY_TRAFFIC,
 }
 
 
