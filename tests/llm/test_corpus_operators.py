@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -261,6 +262,29 @@ def test_main_text_inside_wrappers_named_like_asides():
     assert main_text(f"<article><p>{text}</p>{section}</article>").count("Earlier work") == 20
 
 
+def test_main_text_without_long_adverts_notices_and_furniture():
+    text = " ".join(f"Sentence {k} of the article." for k in range(40))
+    long = "Buy the best things here and now. " * 60
+    for part in ("div class='ad'", "div class='cookie notice'", "aside", "div id='sidebar'", "form"):
+        for tag in ("article", "div"):
+            assert main_text(f"<body><{tag}><p>{text}</p><{part}><p>{long}</p></{part.split()[0]}></{tag}></body>") == text
+            assert main_text(f"<body><{part}><p>{long}</p></{part.split()[0]}><{tag}><p>{text}</p></{tag}></body>") == text
+    paragraphs = f"<p>{text}</p>" * 3
+    for top, end in (("<div>All the news there is</div>", "<div>© 2026 Example. All rights reserved.</div>"),
+                     ("<div><p>All the news</p></div>", "<p>Copyright 2026 Example</p>")):
+        assert main_text(f"<body>{top}<div><div>{paragraphs}</div></div>{end}</body>") == " ".join([text] * 3)
+
+
+def test_main_text_of_broken_pages_takes_linear_time():
+    n = 50_000
+    for page in ("<b>x" * n, "<div>x" * n, "<b '" * n, '<a href="x>y ' * n, "<script" * n, "<p><div>" + "<b>" * n + "<h2>x" * n, "<!-- >" * n,
+                 "<div class='ad'>" * n + "x", "<ul><li><p>x" * n):
+        start = time.process_time()
+        main_text(page)
+        assert time.process_time() - start < 10  # with the square of the length it would be minutes
+    assert main_text("<div class='ad'>" * 3 + "x") == "x"
+
+
 def test_checksum_of_ids_matches_python(spark):
     rows = spark.range(50).select("id", F.crc32(F.col("id").cast("string").cast("binary"))).collect()
     assert all(zlib.crc32(str(i).encode()) == c for i, c in rows)
