@@ -7,6 +7,7 @@ import os
 import random
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from trafficlens.llm import byte_bpe, chats
 from trafficlens.llm.bit_slices import top_inner_products
 from trafficlens.llm.components import connected_components
-from trafficlens.llm.decontamination import find_benchmark_items
+from trafficlens.llm.decontamination import BlockIndex, find_benchmark_items
 from trafficlens.llm.html_text import main_text
 from trafficlens.llm.languages import fit_languages
 from trafficlens.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
@@ -109,16 +110,56 @@ def test_benchmark_items_in_documents(spark):
     near = items[2].split()
     near[0] = "changed"
     rows = [(1, f"{sentence(rng, words)} {items[0].upper()} {sentence(rng, words)}"), (2, " ".join(near)),
-            (3, sentence(rng, words, 200)), (4, f"{items[1]} {items[3]}"), (5, " ".join(items[2].split()[:20])), (6, "yes"),
+            (3, sentence(rng, words, 200)), (4, f"{items[1]} {items[3]}"), (5, " ".join(items[2].split()[:20])), (6, "yes"), (7, "no yes no YES"),
             *((100 + k, t) for k, t in enumerate(ODD))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     benchmark = spark.createDataFrame([*enumerate(items), (7, "Yes"), (8, None), (9, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in find_benchmark_items(docs, benchmark).collect()}
-    assert set(found) == {(1, 0), (2, 2), (4, 1), (4, 3), (6, 7)}
+    assert set(found) == {(1, 0), (2, 2), (4, 1), (4, 3), (6, 7), (7, 7)}
     assert (found[1, 0].first_word, found[1, 0].n_words, found[1, 0].similarity) == (40, 8, 1.0)
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_equal_brute_force(spark):
+    """Every window is compared with every item of its length, by the weighted similarity of five-word shingles."""
+    rng = random.Random(12)
+    words = [f"w{k}" for k in range(40)]
+    items = [[rng.choice(words) for _ in range(rng.randrange(1, 30))] for _ in range(60)]
+    texts = []
+    for _ in range(300):
+        text = [rng.choice(words) for _ in range(rng.randrange(60))]
+        copy = list(rng.choice(items))
+        for _ in range(rng.randrange(3)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        texts.append((text[:20] + copy + text[20:] if rng.random() < 0.7 else copy)[:rng.choice([25, 99])])
+
+    def bag(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
+
+    expected = set()
+    for doc, text in enumerate(texts):
+        for item, own in enumerate(items):
+            size = min(len(own), len(text))
+            bags = [bag(text[i:i + size]) for i in range(len(text) - size + 1)] if size else []
+            best = max(((a & bag(own)).total() / (a | bag(own)).total() for a in bags), default=0)
+            if best >= 0.8:
+                expected.add((doc, item, round(best, 9)))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in find_benchmark_items(docs, benchmark).collect()}
+    assert len(expected) > 100 and found == expected
+
+
+def test_blocks_find_all_fingerprints_within_the_radius():
+    rng = np.random.default_rng(13)
+    codes = rng.integers(0, 1 << 63, 200, np.uint64)
+    for radius in (0, 3, 16, 25):
+        flips = [rng.choice(64, rng.integers(0, radius + 4), replace=False).astype(np.uint64) for _ in codes]
+        asked = codes ^ np.array([np.bitwise_or.reduce(np.uint64(1) << f, initial=np.uint64(0)) for f in flips])
+        distance = np.bitwise_count(asked[:, None] ^ codes)
+        assert {tuple(p) for p in np.argwhere(distance <= radius)} == set(zip(*(x.tolist() for x in BlockIndex(codes, radius).find(asked)[:2])))
+
+
 def test_edited_benchmark_items_at_the_least_similarity(spark):
     rng = random.Random(9)
     items = [[f"{rng.random()}" for _ in range(49)] for _ in range(1000)]
@@ -142,6 +183,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert docs.where(unlabelled >= 0.3).count() == 0
 
 
+def test_toxicity_of_a_language_with_few_labelled_texts(spark):
+    """No single word of the rarer language is telling, but toxic texts have several with the same ending."""
+    rng = random.Random(14)
+    words, bad = [f"{a}{b}ing" for a in "bcdfg" for b in "aeiou"], ["zonkard", "zonkist", "zonkeroo"]
+    rare = [f"{a}{b}{c}" for a in ("ver", "ent", "auf") for b in "mnprst" for c in ("ung", "heit", "lich")]
+    rows = []
+    for k in range(900):
+        toxic, own = k % 4 == 0, k % 5 == 1
+        text = [rng.choice(rare if own else words) for _ in range(90)]
+        for _ in range(5 * toxic):
+            text[rng.randrange(90)] = f"{rng.choice('mnprst')}o{rng.choice(['zung', 'zheit', 'zlich'])}" if own else rng.choice(bad)
+        rows.append((k, " ".join(text), None, None))
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(600)], "doc_id long, toxic int")
+    score = {r[0]: r[1] for r in docs.select("doc_id", fit_toxicity(docs, labels).score(F.col("text"))).collect()}
+    right = [(score[k] >= 0.3) == (k % 4 == 0) for k in range(600, 900) if k % 5 == 1]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_toxicity_counts_every_gram(spark):
     docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(many_words(600_000))], DOCS)
     model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))

@@ -1,10 +1,11 @@
 """Benchmark items that documents repeat.
 
 A document is read through windows as long as an item. Windows with too few shingles of items
-can't reach the similarity and are passed over. Of the others, a window and an item whose SimHash
-fingerprints are within the radius are compared exactly, by the similarity of their weighted word
-shingles. The radius follows from the similarity and is so wide that it hardly ever parts a pair
-that reaches it.
+can't reach the similarity and are passed over. The others get a SimHash fingerprint, which is looked
+up in an index of the items' fingerprints by blocks of bits: two fingerprints within the radius must be
+very close in some block, so the index finds all of them. These pairs are then compared exactly, by the
+similarity of their weighted word shingles. The radius follows from the similarity and is so wide that
+it hardly ever parts a pair that reaches it. Items shorter than a shingle are found as they are.
 """
 
 from __future__ import annotations
@@ -57,26 +58,68 @@ def _similarity(a: Counter, b: Counter) -> float:
     return 0.0 if a.keys().isdisjoint(b) else (a & b).total() / (a | b).total()
 
 
+class BlockIndex:
+    """Finds the fingerprints within ``radius`` bits of others by their eight blocks of eight bits.
+
+    Each block has a number of bits in which it may differ. These numbers are so large that fingerprints which
+    differ in more bits in every block are further apart than the radius.
+    """
+
+    def __init__(self, codes: np.ndarray, radius: int):
+        self.codes, self.radius = codes, radius
+        values, blocks = np.arange(256, dtype=np.uint8), self._blocks(codes)
+        # Together, one more bit in each block makes more bits than the radius.
+        allowed = [(radius + 1 + k) // 8 - 1 for k in range(8)]
+        self.near = np.stack([np.bitwise_count(values[:, None] ^ blocks[:, k]) <= bits for k, bits in enumerate(allowed)])
+
+    @staticmethod
+    def _blocks(codes: np.ndarray) -> np.ndarray:
+        return codes.astype("<u8").view(np.uint8).reshape(-1, 8)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a given and an indexed fingerprint within the radius, with their distance."""
+        maybe = np.zeros((len(codes), len(self.codes)), bool)
+        for k, values in enumerate(self._blocks(codes).T):
+            maybe |= self.near[k, values]
+        given, own = np.nonzero(maybe)
+        distance = np.bitwise_count(codes[given] ^ self.codes[own])
+        close = distance <= self.radius
+        return given[close], own[close], distance[close]
+
+
 class _Items:
-    """Benchmark items of one length: their shingles and fingerprints."""
+    """Benchmark items of one length: their shingles, and an index of their fingerprints."""
 
-    def __init__(self, ids: list[int], shingles: list[np.ndarray]):
+    def __init__(self, ids: list[int], shingles: list[np.ndarray], radius: int):
         self.ids, self.shingles = ids, shingles
         self.bags = [Counter(s.tolist()) for s in shingles]
-        self.codes = pack_bits(np.stack([2 * hash_bits(s).sum(0, dtype=int) > len(s) for s in shingles]))
+        self.index = BlockIndex(pack_bits(np.stack([2 * hash_bits(s).sum(0, dtype=int) > len(s) for s in shingles])), radius)
 
-    def within(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of a code and an item within the radius, with their distance."""
-        distance = np.bitwise_count(codes[:, None] ^ self.codes)
-        code, item = np.nonzero(distance <= radius)
-        return code, item, distance[code, item]
 
+class _ShortItems:
+    """Benchmark items of one length that is less than a shingle's, by the hash of all their words."""
 
-class BenchmarkIndex:
-    """Finds benchmark items in texts.
+    def __init__(self, size: int, ids: list[int], words: list[np.ndarray]):
+        keys = np.concatenate([_shingles(w, size) for w in words]).view(np.int64)
+        distinct, at = np.unique(keys, return_inverse=True)
+        self.size, self.index, self.ids = size, KeyIndex(distinct), [[] for _ in distinct]
+        for place, item_id in zip(at.tolist(), ids):
+            self.ids[place].append(item_id)
+
+    def search(self, words: np.ndarray, starts: np.ndarray, found: list[dict[int, dict]]) -> None:
+        """Add the first place of each item in each text; texts lie one after the other in ``words``."""
+        places = self.index.find(_shingles(words, self.size).view(np.int64))
+        hits = np.flatnonzero(places >= 0)
+        texts = np.searchsorted(starts, hits, "right") - 1
+        for at, text in zip(hits.tolist(), texts.tolist()):
+            if at + self.size <= starts[text + 1]:
+                for item_id in self.ids[places[at]]:
+                    found[text].setdefault(item_id, {"item_id": item_id, "similarity": 1.0, "distance": 0,
+                                                     "first_word": int(at - starts[text]), "n_words": self.size})
 
-    Items of fewer words than a shingle are found only in texts that have these words and no others.
-    """
+
+class BenchmarkIndex:
+    """Finds benchmark items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], shingle: int = 5, similarity: float = 0.8,
                  radius: int | None = None):
@@ -86,8 +129,10 @@ class BenchmarkIndex:
         for item_id, text in items:
             words = _word_hashes(words_of(text.encode()))
             if len(words):
-                by_size.setdefault(len(words), []).append((item_id, self._own_shingles(words)))
-        self.sizes = {n: _Items(*zip(*group)) for n, group in by_size.items()}
+                by_size.setdefault(len(words), []).append((item_id, words))
+        self.short = [_ShortItems(n, *zip(*group)) for n, group in sorted(by_size.items()) if n < shingle]
+        self.sizes = {n: _Items([i for i, _ in group], [_shingles(w, shingle) for _, w in group], self.radius)
+                      for n, group in by_size.items() if n >= shingle}
         known = [(s, n) for n, group in self.sizes.items() for s in np.unique(np.concatenate(group.shingles))]
         keys = np.array([k for k, _ in known], np.uint64).view(np.int64)
         distinct, at = np.unique(keys, return_inverse=True)
@@ -96,17 +141,12 @@ class BenchmarkIndex:
         for place, (_, n) in zip(at.tolist(), known):
             self.sizes_of[place].append(n)
 
-    def _own_shingles(self, words: np.ndarray) -> np.ndarray:
-        return _shingles(words, min(self.shingle, len(words)))
-
-    def search(self, shingles: np.ndarray, known: np.ndarray, n_words: int) -> list[dict]:
+    def search(self, shingles: np.ndarray, known: np.ndarray, n_words: int) -> dict[int, dict]:
         """The best window for each item in one text. ``known``: for each shingle its place in the index or -1."""
         best: dict[int, dict] = {}
         sizes = {n for place in set(known[known >= 0].tolist()) for n in self.sizes_of[place]}
         hits = np.concatenate([[0], np.cumsum(known >= 0)])
         for n in sizes:
-            if min(n, n_words) < self.shingle and n != n_words:
-                continue
             items, width = self.sizes[n], min(len(self.sizes[n].shingles[0]), len(shingles))
             # Shingles that a window and an item must share to reach the similarity.
             shared = self.similarity * (width + len(items.shingles[0])) / (1 + self.similarity)
@@ -120,14 +160,14 @@ class BenchmarkIndex:
                     here = part - part[0]
                     codes = pack_bits(2 * (sums[here + width] - sums[here]) > width)
                     bags = [Counter(shingles[start:start + width].tolist()) for start in part]
-                    for code, item, distance in zip(*(x.tolist() for x in items.within(codes, self.radius))):
+                    for code, item, distance in zip(*(x.tolist() for x in items.index.find(codes))):
                         start = int(part[code])
                         alike = _similarity(bags[code], items.bags[item])
                         item_id = items.ids[item]
                         if alike >= self.similarity and alike > best.get(item_id, {"similarity": 0})["similarity"]:
                             best[item_id] = {"item_id": item_id, "similarity": alike, "distance": distance,
                                              "first_word": start, "n_words": min(n, n_words)}
-        return sorted(best.values(), key=lambda x: x["item_id"])
+        return best
 
     def find(self, text: Column) -> Column:
         """The items in each text, with their best window; none for null and empty texts."""
@@ -151,15 +191,12 @@ class BenchmarkIndex:
         first, end = starts[:-1], starts[1:] - self.shingle + 1
         hits = np.concatenate([[0], np.cumsum(known >= 0)])
         some = hits[np.clip(end, 0, len(known))] > hits[np.clip(first, 0, len(known))]
-        found: list[list[dict]] = [[] for _ in first]
-        for k in np.flatnonzero((some & (end > first)) | ((end <= first) & (starts[1:] > first))).tolist():
-            n_words = int(starts[k + 1] - starts[k])
-            if n_words >= self.shingle:
-                found[k] = self.search(shingles[first[k]:end[k]], known[first[k]:end[k]], n_words)
-            else:
-                own = self._own_shingles(words[starts[k]:starts[k + 1]])
-                found[k] = self.search(own, self.index.find(own.view(np.int64)), n_words)
-        return found
+        found: list[dict[int, dict]] = [{} for _ in first]
+        for k in np.flatnonzero(some & (end > first)).tolist():
+            found[k] = self.search(shingles[first[k]:end[k]], known[first[k]:end[k]], int(starts[k + 1] - starts[k]))
+        for items in self.short:
+            items.search(words, starts, found)
+        return [sorted(items.values(), key=lambda x: x["item_id"]) for items in found]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8,

@@ -3,9 +3,10 @@
 Both models are Kneser-Ney models of the characters in a word. Each class has its own counts
 of the longest n-grams; all shorter ones are shared, so an expression that a class has rarely
 or never seen gets about the same likelihood from both and says little. A text is judged by
-the difference of its two log-likelihoods per character and by that of its most toxic word,
-which a long text can't dilute. A logistic curve over both, fitted to labelled texts that the
-counts leave out, turns them into a score.
+the difference of its two log-likelihoods per character, by what its suspicious words add up
+to for its length, and by that of its most toxic word, which a long text can't dilute. Summed
+up, weak signs count too, as they are all there is in languages with few labelled texts. A
+logistic curve, fitted to labelled texts that the counts leave out, turns this into a score.
 """
 
 from __future__ import annotations
@@ -28,8 +29,13 @@ DISCOUNT = 0.75
 UNSEEN = 1e-3
 #: Of the labelled texts, one in so many fits the curve instead of the counts; and how many at most.
 CURVE_SHARE, CURVE_ROWS = 8, 4000
-#: Where the curve starts from: intercept, difference per character, most toxic word.
-CURVE_PRIOR = np.array([-10.0, 0.0, 1.0])
+#: A word is suspicious from this difference of its log-likelihoods on, and counts up to so much beyond it.
+SUSPICIOUS, ENOUGH = 2.0, 3.0
+#: What a text is judged by, and where the curve starts from: an intercept and a weight for each.
+FEATURES = ["per_char", "suspicion", "most", "length"]
+CURVE_PRIOR = np.array([-8.0, 0.0, 1.0, 0.8, 0.0])
+#: How firmly each of them is held there.
+CURVE_PENALTY = np.array([0.02, 0.02, 0.2, 1.0, 0.2])
 
 
 class GramCounts:
@@ -69,38 +75,42 @@ class ToxicityModel:
         return np.stack([np.bincount(word, toxic - ordinary, len(words)), np.bincount(word, minlength=len(words))], 1)
 
     def differences(self, text: Column) -> Column:
-        """``per_char`` and ``most``: a text's difference per character and that of its most toxic word."""
+        """The ``FEATURES`` of each text.
 
-        @text_udf("per_char double, most double")
+        ``per_char`` is its difference per character, ``most`` that of its most toxic word, ``suspicion`` the sum over
+        suspicious words by the square root of the number of words, and ``length`` the logarithm of that number.
+        """
+
+        @text_udf(", ".join(f"{name} double" for name in FEATURES))
         def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             values = WordValues(self.words)
             for texts in batches:
-                parts = [np.empty((0, 2))]
+                parts = [np.empty((0, len(FEATURES)))]
                 for run in slices(texts):
                     rows, starts = values(words_of_texts(run))
-                    total = reduce_texts(np.add, rows, starts)
-                    most = reduce_texts(np.maximum, rows[:, 0], starts)
-                    parts.append(np.stack([total[:, 0] / np.maximum(total[:, 1], 1), most], 1))
-                found = np.concatenate(parts)
-                yield pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["per_char", "most"])
+                    total, n_words = reduce_texts(np.add, rows, starts), np.maximum(np.diff(starts), 1)
+                    suspicion = reduce_texts(np.add, np.clip(rows[:, 0] - SUSPICIOUS, 0, ENOUGH), starts)
+                    parts.append(np.column_stack([
+                        total[:, 0] / np.maximum(total[:, 1], 1), suspicion / np.sqrt(n_words),
+                        reduce_texts(np.maximum, rows[:, 0], starts), np.log(n_words)]))
+                yield pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(parts).T], FEATURES)
 
         return compute(text)
 
     def score(self, text: Column) -> Column:
         """0 to 1, higher where toxic is likelier; a text without words gets the curve's lowest part."""
-        found, (base, per_char, most) = self.differences(text), self.curve.tolist()
-        odds = F.lit(base) + found["per_char"] * per_char + found["most"] * most
+        found, (base, *weights) = self.differences(text), self.curve.tolist()
+        odds = sum((found[name] * weight for name, weight in zip(FEATURES, weights)), F.lit(base))
         return 1 / (1 + F.exp(-odds))
 
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression held near ``CURVE_PRIOR`` by a small penalty, by Newton's method."""
     x, weights = np.column_stack([np.ones(len(features)), features]), CURVE_PRIOR.copy()
-    penalty = np.array([0.02, 0.02, 1.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
-        slope = x.T @ (p - labels) + penalty * (weights - CURVE_PRIOR)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        slope = x.T @ (p - labels) + CURVE_PENALTY * (weights - CURVE_PRIOR)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(CURVE_PENALTY), slope)
         weights = weights - step * min(1, 2 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-6:
             break
@@ -135,7 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel(longest, shorter, CURVE_PRIOR)
     chosen = labels.where(part == 0).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(CURVE_ROWS)
     curve = (texts.join(F.broadcast(chosen), "doc_id").withColumn("found", model.differences(F.col("text")))
-             .select("found.per_char", "found.most", "toxic").toArrow())
-    features = np.column_stack([curve[c].to_numpy() for c in ("per_char", "most")])
+             .select("found.*", "toxic").toArrow())
+    features = np.column_stack([curve[c].to_numpy() for c in FEATURES])
     model.curve = _fit_curve(features, curve["toxic"].to_numpy())
     return model
