@@ -22,6 +22,7 @@ from trafficlens.llm.bit_slices import top_inner_products
 from trafficlens.llm.components import connected_components
 from trafficlens.llm.decontamination import BlockIndex, find_benchmark_items
 from trafficlens.llm.html_text import main_text
+from trafficlens.llm.jobs import nearest_vectors
 from trafficlens.llm.languages import fit_languages
 from trafficlens.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from trafficlens.llm.piece_counts import PieceCounter
@@ -289,6 +290,35 @@ def test_top_inner_products_equal_brute_force(spark):
     assert top_inner_products(few.limit(0), few, 7).count() == 0
 
 
+def test_inner_products_of_very_large_vectors(spark):
+    rng = random.Random(15)
+    size = [0, 1, 30, 40, 61]
+    rows = [(k, [rng.choice([-1, 1]) * rng.randrange(1 << rng.choice(size) if k % 3 else 9) for _ in range(4)]) for k in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    vectors, end = dict(rows), (1 << 63) - 1
+    for query in (0, 1, 20, 61):
+        scores = {k: max(-end, min(sum(a * b for a, b in zip(v, vectors[query])), end)) for k, v in rows if k != query}
+        best = sorted(scores, key=lambda k: (-scores[k], k))[:5]
+        found = top_inner_products(table, table.where(f"vec_id = {query}"), 5).orderBy("rank").collect()
+        assert [r.score for r in found] == [scores[k] for k in best]
+        assert all(scores[r.vec_id] == r.score for r in found)
+
+
+def test_nearest_vectors_of_floats(spark, tmp_path):
+    """Huge but finite components take part; null, infinite and undefined ones don't."""
+    rows = [(0, [1.0, 0.5]), (1, [3.0e8, -1.0]), (2, [0.015, 0.0]), (3, [float("inf"), 0.0]), (4, [None, 1.0]), (5, None), (6, [3.0e38, 0.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = [tuple(r) for r in nearest_vectors(spark, str(tmp_path)).orderBy("rank").collect()]
+    assert found == [(0, 1, 6, (1 << 63) - 1), (0, 2, 1, 64 * 64 * 300_000_000 - 64 * 32), (0, 3, 2, 0)]
+
+
+def test_components_of_a_star_and_many_pairs(spark):
+    star = spark.range(1, 5000).select(F.lit(7_000_000).alias("u"), "id")
+    pairs = spark.range(10_000, 20_000, 2).select("id", (F.col("id") + 1).alias("v"))
+    found = connected_components(star.union(pairs).toDF("u", "v"))
+    assert found.where("component = 1").count() == 5000 and found.where("component >= 10000").groupBy("component").count().count() == 5000
+
+
 def test_main_text_of_pages():
     article = "<h1>Title &amp; more</h1><p>First <b>bold</b>\n text&nbsp;here, long enough to count.<br>next<p>Second para<i>graph</i> of some length."
     page = f"""<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body><nav><ul><li><a href="/a">Menu</a></ul></nav>

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Rows and queries that meet in one task.
-ROWS, QUERIES = 1 << 16, 256
+#: Rows and queries that meet in one task. Each row is sent once for every block of queries, so these are large.
+ROWS, QUERIES = 1 << 14, 2048
+LARGEST = (1 << 63) - 1
 
 
 class BitSlicedIndex:
@@ -27,8 +28,9 @@ class BitSlicedIndex:
         self.n, size = values.shape
         self.values, self.least = values, int(values.min(initial=0))
         digits = max(1, int(values.max(initial=0) - self.least).bit_length())
-        self.most = (1 << digits) - 1
-        places = (values.T - self.least)[:, None, :] >> np.arange(digits)[None, :, None] & 1
+        self.largest = max(abs(self.least), abs(int(values.max(initial=0))))
+        above = values.T.astype(np.uint64) - np.array(self.least).astype(np.uint64)  # right beyond a long, too
+        places = above[:, None, :] >> np.arange(digits, dtype=np.uint64)[None, :, None] & np.uint64(1)
         padded = np.zeros((size, digits, -(-self.n // 64) * 64), np.uint8)
         padded[:, :, :self.n] = places
         slices = np.packbits(padded, axis=2, bitorder="little").view(np.uint64)
@@ -80,7 +82,12 @@ class BitSlicedIndex:
                     break
         rows, tied = (np.flatnonzero(np.unpackbits(m.view(np.uint8), bitorder="little")) for m in (sure, maybe))
         rows = np.concatenate([rows, tied[:k - len(rows)]])
-        scores = self.values[rows].astype(np.int64) @ query
+        chosen = self.values[rows]
+        if self.largest * int(np.abs(query).max(initial=0)) * len(query) > LARGEST:
+            exact = chosen.astype(object) @ query.astype(object)
+            order = np.array(sorted(range(len(rows)), key=lambda k: (-exact[k], rows[k])), np.int64)
+            return rows[order], np.array([max(-LARGEST, min(exact[k], LARGEST)) for k in order], np.int64)
+        scores = chosen @ query
         order = np.lexsort((rows, -scores))
         return rows[order], scores[order]
 
@@ -117,7 +124,8 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     Both tables have a unique long ``vec_id`` and ``vector``, an array of integers without nulls. A query isn't compared
     with the row of its own id, nor with vectors of another length. Ties go to the smaller ``vec_id``. Blocks of rows meet
-    blocks of queries, each pair in a task of its own.
+    blocks of queries, each pair in a task of its own. A score beyond what a long can hold is given as the largest or
+    smallest one, and such scores tie.
     """
     rows, queries = (t.where("vec_id is not null and vector is not null and size(vector) > 0").select(
         "vec_id", F.size("vector").alias("size"), "vector") for t in (rows, queries))

@@ -134,7 +134,8 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding with all others, in steps of 1/64."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int"))
+    # Beyond a long, steps are cut off at its ends; its very smallest has no opposite.
+    whole = F.transform("embedding", lambda x: F.greatest(F.floor(x.cast("double") * 64), F.lit(1 - (1 << 63))))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = table(spark, data_dir, "embeddings").where(sound).select("vec_id", whole.alias("vector"))
     return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20)

@@ -25,6 +25,10 @@ from trafficlens.llm.simhash import fingerprint_hex, simhash
 from trafficlens.session import ensure_checkpoint_dir
 
 BITS = 64
+#: What names a bucket, and the two of its chunks that meet.
+KEY = ["band", "bucket", "i", "j"]
+#: Rows that a task searches at a time.
+ROWS_AT_ONCE = 1 << 17
 
 
 def _bucket_masks(bands: int, radius: int) -> list[int]:
@@ -51,25 +55,40 @@ def _in_buckets(codes: DataFrame, bands: int, radius: int, bucket_rows: int) ->
                     F.greatest("own", "other").alias("j")))
 
 
+def _bucket_of_each(rows: pa.Table) -> np.ndarray:
+    """A number for the bucket of each row; the rows of a bucket lie together."""
+    new = np.zeros(rows.num_rows, bool)
+    for part in (rows[c].to_numpy() for c in KEY):
+        new[1:] |= part[1:] != part[:-1]
+    return np.cumsum(new)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in tables of whole buckets, of ``ROWS_AT_ONCE`` or hardly more."""
+    held = None
+    for batch in batches:
+        held = pa.concat_tables([pa.Table.from_batches([batch]), *([held] if held else [])][::-1])
+        if held.num_rows >= ROWS_AT_ONCE:
+            buckets = _bucket_of_each(held)
+            last = int(np.searchsorted(buckets, buckets[-1]))
+            if last:
+                yield held.slice(0, last)
+                held = held.slice(last)
+    if held and held.num_rows:
+        yield held
+
+
 def _links(radius: int):
-    """A function for ``mapInArrow`` that gives, of the rows of whole buckets, edges that connect what is linked."""
+    """A function for ``mapInArrow`` that gives, of the sorted rows of whole buckets, edges that connect what is linked."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
-            return
-        node, code, *key = (rows[c].to_numpy() for c in ("node", "code", "band", "bucket", "i", "j"))
-        order = np.lexsort(key)
-        new = np.zeros(len(order), bool)
-        for part in key:
-            new[1:] |= part[order][1:] != part[order][:-1]
-        groups = np.empty(len(order), np.int64)
-        groups[order] = np.cumsum(new)
-        labels = np.arange(len(order))
-        for left, right in close_pairs(code.view(np.uint64), groups, radius):
-            labels = join_labels(labels, left, right)
-        linked = np.flatnonzero(labels != np.arange(len(labels)))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[labels[linked]])], ["u", "v"])
+        for rows in _whole_buckets(batches):
+            node, code = rows["node"].to_numpy(), rows["code"].to_numpy()
+            labels = np.arange(len(node))
+            for left, right in close_pairs(code.view(np.uint64), _bucket_of_each(rows), radius):
+                labels = join_labels(labels, left, right)
+            linked = np.flatnonzero(labels != np.arange(len(labels)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[labels[linked]])], ["u", "v"])
 
     return search
 
@@ -80,7 +99,7 @@ def link_fingerprints(codes: DataFrame, radius: int = 4, bands: int = 6, bucket_
     Codes must be distinct. The edges span the same components as all links, but there are at most as
     many as rows in the buckets. More bands make smaller buckets and more of them.
     """
-    buckets = _in_buckets(codes, bands, radius, bucket_rows).repartition("band", "bucket", "i", "j")
+    buckets = _in_buckets(codes, bands, radius, bucket_rows).repartition(*KEY).sortWithinPartitions(*KEY)
     return buckets.mapInArrow(_links(radius), "u long, v long")
 
 
