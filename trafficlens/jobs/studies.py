@@ -16,6 +16,8 @@ from trafficlens.operators.bootstrap import bootstrap_mean_ci as ci_of
 from trafficlens.operators.bootstrap import poisson_bootstrap_ci as poisson_ci_of
 from trafficlens.operators.indexing import broadcast_if_small
 from trafficlens.plans import edit_study as P4
+from trafficlens.plans import listing_controls as LC
+from trafficlens.plans import reverted_views
 from trafficlens.plans import watcher_study as P6
 from trafficlens.plans.edit_control import edit_study_control as edit_study_control_of
 from trafficlens.plans.edits_by_platform import edits_by_platform as edits_by_platform_of
@@ -135,6 +137,24 @@ def edits_by_platform(spark: SparkSession, data_dir: str, lang: str = "en") -> D
     return edits_by_platform_of(rows, common.revisions(spark, data_dir))
 
 
+def watcher_study_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily gain in watchers of listed pages against never-listed pages of similar size."""
+    entries = PI.flatten_page_info(common.page_info_responses(spark, data_dir))
+    return LC.watcher_study_control(common.listed_pages(spark, data_dir), entries)
+
+
+def protection_study_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often pages get protected after listing, against never-listed pages over the same weeks."""
+    return LC.protection_study_control(common.listed_pages(spark, data_dir), common.revisions(spark, data_dir),
+                                       RS.scan_restriction_dump(common.dump_lines(spark, data_dir)), common.changes(spark, data_dir))
+
+
+def views_of_reverted_edits(spark: SparkSession, data_dir: str, radius: int = settings.REVERT_RADIUS) -> DataFrame:
+    """How many readers saw what each identity revert undid, before and after the article was listed."""
+    return reverted_views.views_of_reverted_edits(common.revisions(spark, data_dir), common.hourly(spark, data_dir),
+                                                  common.listed_pages(spark, data_dir), radius=radius)
+
+
 def bootstrap_mean_ci(spark: SparkSession, data_dir: str, alpha: float = settings.ALPHA,
                       resamples: int = settings.RESAMPLES, seed: int = settings.SEED) -> DataFrame:
     """Mean watchers at listing with a seeded percentile bootstrap interval."""

@@ -78,6 +78,12 @@ def restrict_to_cohort(tuples: DataFrame, listed: DataFrame) -> DataFrame:
         "dump_date", "line_id", "pos", "pr_page", "pr_type", "pr_level", "pr_expiry")
 
 
+def is_unexpired(expiry: Column, day: Column) -> Column:
+    """Whether a restriction still held on ``day`` ('yyyyMMdd'); NULL, 'infinity' and zero never expire."""
+    never = expiry.isNull() | (expiry == "infinity") | F.coalesce(expiry.try_cast("bigint") == 0, F.lit(False))
+    return never | (expiry >= day)
+
+
 def unexpired_restrictions(tuples: DataFrame, listed: DataFrame) -> DataFrame:
     """Listed pages' tuples that had not expired before the page's first listing day.
 
@@ -85,11 +91,7 @@ def unexpired_restrictions(tuples: DataFrame, listed: DataFrame) -> DataFrame:
     expiry during the listing day is kept; NULL, 'infinity' and zero never expire.
     """
     pages = listed_dates(listed).select(F.col("pageid").alias("pr_page"), "first_date")
-    day = F.regexp_replace("first_date", "_", "")
-    expiry = F.col("pr_expiry")
-    keep = (expiry.isNull() | (expiry == "infinity")
-            | F.coalesce(F.expr("try_cast(pr_expiry AS bigint)") == 0, F.lit(False))
-            | (expiry >= day))
+    keep = is_unexpired(F.col("pr_expiry"), F.regexp_replace("first_date", "_", ""))
     return tuples.join(pages, "pr_page").where(keep).select(
         "dump_date", "line_id", "pos", "pr_page", "pr_type", "pr_level", "pr_expiry", "first_date")
 
