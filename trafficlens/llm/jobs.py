@@ -125,7 +125,10 @@ def _read_back(text: Column, learned: Column) -> Column:
 
 
 def formatted_chats(turns: DataFrame) -> DataFrame:
-    """Every conversation (``conv_id``, ``turn``, ``role``, ``text``) written for training, with digests read back from it."""
+    """Every conversation (``conv_id``, ``turn``, ``role``, ``text``) written for training, with digests read back from it.
+
+    Turns without a ``conv_id`` belong to no conversation and are left out. A conversation is written by one task.
+    """
     written = format_conversations(linear_messages(turns.select("conv_id", "turn", "role", "text")))
     found = written.select(F.col("tree").alias("conv_id"), _read_back(F.col("text"), F.col("learned")).alias("found"),
                            F.length("text").cast("long").alias("formatted_chars"))
