@@ -30,10 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is ambiguous."""
-    found = fit_languages(docs).detect(F.col("text"))
-    kept = docs.withColumn("_found", found).where((F.col("_found.lang") != UNDETERMINED) & ~F.col("_found.ambiguous"))
-    return kept.select(*(kept[c] for c in docs.columns))
+    """Drop documents without letters and those whose language is ambiguous.
+
+    If no document says its language, there is none to tell apart, and all with letters are kept.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = model.detect(F.col("text"))
+    # The whole row is set aside, so no column can clash with what was found.
+    kept = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
+    return kept.where((F.col("found.lang") != UNDETERMINED) & ~F.col("found.ambiguous")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
