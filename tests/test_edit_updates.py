@@ -89,7 +89,7 @@ def test_reports_from_stored_tables_need_no_log(spark, tmp_path):
     with pytest.raises(ValueError):
         reports.reports_from_daily_table(spark, str(tmp_path), privacy_threshold=10)
     # One report from the stored table, then documents from the folder, an empty one included.
-    table.distinct().write.saveAsTable("stored_daily")
+    table.distinct().write.option("path", f"{tmp_path}/stored").saveAsTable("stored_daily")
     one = reports.daily_report(spark, str(tmp_path), lang="en", table="stored_daily")
     assert [tuple(r) for r in one.collect()] == [(D(1, 4), "en", "Reddit", 7, 700, 600, None, 70, 0, "Seven")]
     (doc,) = reports.rendered_report(spark, "no log here", "2026-04-01", folder=folder).collect()
