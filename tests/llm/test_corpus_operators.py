@@ -8,6 +8,7 @@ import random
 import time
 import zlib
 from collections import Counter
+from math import log
 
 import numpy as np
 import pytest
@@ -27,7 +28,7 @@ from trafficlens.llm.languages import fit_languages
 from trafficlens.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from trafficlens.llm.piece_counts import PieceCounter
 from trafficlens.llm.quality import document_statistics, fit_quality
-from trafficlens.llm.toxicity import fit_toxicity
+from trafficlens.llm.toxicity import class_counts, score_toxicity, text_features
 
 DOCS = "doc_id long, text string, lang string, code string"
 ODD = [None, "", " \n\t", "a", "A  a\n\n b", "日本語のテキスト 😀", "don't I'll", "x" * 3000, "=" * 200, "é é ﬁ \x1c \xa0z", "<s> ▁ </s>"]
@@ -100,7 +101,8 @@ def test_a_rare_language_beside_millions_of_other_grams(spark):
     rows = [(k, t, "big", None) for k, t in enumerate(many_words(450_000))]
     docs = spark.createDataFrame([*rows, (-1, "zwischen", "rare", None)], DOCS)
     model = fit_languages(docs)
-    assert model.languages == ["big", "rare"] and len(model.grams.keys) > 2_000_000
+    assert model.languages == ["big", "rare"]
+    assert model.weights.shape == fit_languages(docs.where("doc_id < 1")).weights.shape
     assert docs.where("doc_id < 0").select(model.detect(F.col("text"))["lang"]).first()[0] == "rare"
 
 
@@ -177,11 +179,11 @@ def test_toxicity_of_held_out_texts(spark):
     rows = [(k, sentence(rng, words, 60) + (f" {rng.choice(bad)}." if k % 4 == 0 else ""), None, None) for k in range(400)]
     docs = spark.createDataFrame([*rows, *((1000 + k, t, None, None) for k, t in enumerate(ODD))], DOCS)
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)] + [(1000, None), (1001, 0)], "doc_id long, toxic int")
-    score = {r[0]: r[1] for r in docs.select("doc_id", fit_toxicity(docs, labels).score(F.col("text"))).collect()}
+    score = {r[0]: r[1] for r in score_toxicity(docs, labels).select("doc_id", "score").collect()}
     assert all((score[k] >= 0.3) == (k % 4 == 0) for k in range(300, 400))
     assert score[1000] == score[1001] < 0.3
-    unlabelled = fit_toxicity(docs, labels.limit(0)).score(F.col("text"))
-    assert docs.where(unlabelled >= 0.3).count() == 0
+    assert score_toxicity(docs, labels.limit(0)).where("score >= 0.3").count() == 0
+    assert score_toxicity(docs.limit(0), labels).count() == 0
 
 
 def test_toxicity_of_a_language_with_few_labelled_texts(spark):
@@ -198,15 +200,55 @@ def test_toxicity_of_a_language_with_few_labelled_texts(spark):
         rows.append((k, " ".join(text), None, None))
     docs = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(600)], "doc_id long, toxic int")
-    score = {r[0]: r[1] for r in docs.select("doc_id", fit_toxicity(docs, labels).score(F.col("text"))).collect()}
+    score = {r[0]: r[1] for r in score_toxicity(docs, labels).select("doc_id", "score").collect()}
     right = [(score[k] >= 0.3) == (k % 4 == 0) for k in range(600, 900) if k % 5 == 1]
     assert sum(right) >= 0.95 * len(right)
 
 
 def test_toxicity_counts_every_gram(spark):
     docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(many_words(600_000))], DOCS)
-    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
-    assert len(model.longest.grams.keys) > 2_000_000
+    assert class_counts(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))).count() > 2_000_000
+
+
+def slow_differences(texts, labels):
+    """For each word the difference of its Kneser-Ney log-likelihoods, worked out one character at a time."""
+    def grams(word):
+        marked = "^^^^" + word + "$"
+        return [marked[k - 4:k + 1] for k in range(4, len(marked))]
+
+    counts = [{5: Counter(g for text, own in zip(texts, labels) if own == label for w in text.split() for g in grams(w))} for label in (0, 1)]
+    shared, distinct = {}, {*counts[0][5], *counts[1][5]}
+    for order in (4, 3, 2, 1):
+        shared[order] = Counter(g[-order:] for g in distinct)
+        distinct = {*shared[order]}
+
+    def likelihood(gram, own):
+        if not gram:
+            return 1e-3
+        table = own[5] if len(gram) == 5 else shared[len(gram)]
+        peers = [n for g, n in table.items() if g[:-1] == gram[:-1]]
+        backoff = likelihood(gram[1:], own)
+        return (max(table[gram] - 0.75, 0) + 0.75 * len(peers) * backoff) / sum(peers) if peers else backoff
+
+    return lambda word: sum(log(likelihood(g, counts[1])) - log(likelihood(g, counts[0])) for g in grams(word))
+
+
+@pytest.mark.parametrize("frequent", [0, 5, 1000])
+def test_toxicity_features_match_a_slow_version(spark, frequent):
+    """However few words are known to every task, each text gets the same."""
+    rng = random.Random(15)
+    words = ["".join(rng.choice("abc") for _ in range(rng.randrange(1, 7))) for _ in range(40)]
+    texts = [sentence(rng, words[:30 if k < 20 else 40], rng.randrange(1, 30)) for k in range(30)]
+    docs = spark.createDataFrame([*((k, t, None, None) for k, t in enumerate(texts)), (30, "", None, None), (None, None, None, None)], DOCS)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, toxic int")
+    difference = slow_differences(texts[:20], [k % 2 for k in range(20)])
+    found = {r.doc_id: r for r in text_features(docs, class_counts(docs, labels), frequent).collect()}
+    assert len(found) == 32 and found[30][2:] == found[None][2:] == (0, 0, 0, 0)
+    for k, text in enumerate(texts):
+        each = [difference(w) for w in text.split()]
+        assert found[k].per_char == pytest.approx(sum(each) / sum(len(w) + 1 for w in text.split()), abs=1e-9)
+        assert found[k].most == pytest.approx(max(each))
+        assert found[k].suspicion == pytest.approx(sum(min(max(d - 2, 0), 3) for d in each) / len(each) ** 0.5, abs=1e-9)
 
 
 def test_quality_of_held_out_texts(spark):

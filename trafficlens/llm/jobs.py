@@ -20,7 +20,7 @@ from trafficlens.llm.near_duplicates import near_duplicate_groups
 from trafficlens.llm.periodic_runs import periodic_runs
 from trafficlens.llm.piece_counts import PieceCounter
 from trafficlens.llm.quality import document_statistics, fit_quality
-from trafficlens.llm.toxicity import fit_toxicity
+from trafficlens.llm.toxicity import score_toxicity
 from trafficlens.llm.words import text_udf
 from trafficlens.session import ensure_checkpoint_dir
 
@@ -48,8 +48,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the labels is kept from training."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     held_out = _held_out(4, 2)
-    model = fit_toxicity(docs.where(~held_out), labels.where(~held_out))
-    return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return (score_toxicity(docs, labels.where(~held_out)).select("doc_id", held_out.alias("held_out"), "score")
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
 

@@ -5,6 +5,9 @@ n-grams tells the languages with a 1 from those with a 0. The answer is the lang
 codeword loses least against the classifiers' margins; bits that are unreliable for a
 language weigh less. A few wrong bits don't change the answer, and a text between two
 codewords is marked as ambiguous.
+
+The classifiers know an n-gram by its hash, one of a fixed number of buckets. So a model is as
+large for a whole crawl as for a few texts, and no n-gram is left out.
 """
 
 from __future__ import annotations
@@ -18,19 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.llm.lookup import KeyIndex
 from trafficlens.llm.words import WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf, words_of_texts
 
 UNDETERMINED = "und"
 ORDER = 3
+#: N-grams are hashed into 2 to the power of this many buckets.
+BUCKET_BITS = 18
 #: Bits of a codeword, at least; many languages get more.
 LEAST_BITS = 15
 #: Added to every n-gram's share in a language, so that rare ones decide little.
 SMOOTHING = 1e-5
 #: N-grams of a short text, for which the classifiers' reliability is worked out.
 SHORT = 20
-#: N-grams whose weights are worked out at a time.
-GRAMS_AT_ONCE = 100_000
+#: Buckets whose weights are worked out at a time.
+BUCKETS_AT_ONCE = 1 << 16
 #: Texts whose score is lower are ambiguous.
 AMBIGUOUS_BELOW = 0.55
 
@@ -48,12 +52,18 @@ def codewords(languages: int) -> np.ndarray:
     return best
 
 
+def buckets(grams: np.ndarray) -> np.ndarray:
+    """The bucket of each packed n-gram."""
+    mixed = grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
 @dataclass
 class LanguageModel:
-    """``weights`` of each n-gram for each bit, ``codes`` and ``trust`` of each bit for each language."""
+    """``weights`` of each bucket of n-grams for each bit, ``codes`` and ``trust`` of each bit for each language."""
 
     languages: list[str]
-    grams: KeyIndex
     weights: np.ndarray
     codes: np.ndarray
     trust: np.ndarray
@@ -61,7 +71,7 @@ class LanguageModel:
     def words(self, words: list[str]) -> np.ndarray:
         """For each word the sum of its n-grams' weights for each bit, and their number last."""
         grams, word = packed_grams(words, ORDER)
-        weights = self.weights[self.grams.find(grams)]
+        weights = self.weights[buckets(grams)]
         starts = np.searchsorted(word, np.arange(len(words)))
         sums = np.add.reduceat(weights, starts, axis=0) if len(words) else weights
         return np.column_stack([sums, np.bincount(word, minlength=len(words))]).astype(np.float32)
@@ -103,34 +113,32 @@ class LanguageModel:
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Fit to the columns ``text`` and ``lang`` of all rows where ``lang`` isn't null.
 
-    Every language counts the same, however many texts it has. The model has every n-gram of every
-    language, so it grows with the number of distinct ones. Without any language, every text is undetermined.
+    Every language counts the same, however many texts it has, and every n-gram of every text is counted.
+    A language sends at most one row for each bucket to the driver. Without any language, every text is
+    undetermined.
     """
-    found = (count_grams(docs.where("lang is not null"), "text", "lang", ORDER)
+    found = (count_grams(docs.where("lang is not null"), "text", "lang", ORDER, buckets)
              .groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow())
     names = found["label"].combine_chunks().dictionary_encode()
     order = np.argsort(names.dictionary.to_numpy(zero_copy_only=False).astype(str))
     languages = [names.dictionary[int(k)].as_py() for k in order]
-    lang, n = np.argsort(order)[names.indices.to_numpy()], found["n"].to_numpy()
-    grams, gram = np.unique(found["gram"].to_numpy(), return_inverse=True)
+    lang, n, bucket = np.argsort(order)[names.indices.to_numpy()], found["n"].to_numpy(), found["gram"].to_numpy()
     share = n / np.bincount(lang, n, len(languages))[lang]
-    by_gram = np.argsort(gram, kind="stable")
-    lang, gram, share = lang[by_gram], gram[by_gram], share[by_gram]
+    by_bucket = np.argsort(bucket, kind="stable")
+    lang, bucket, share = lang[by_bucket], bucket[by_bucket], share[by_bucket]
     codes = codewords(len(languages))
-    # The last row, which a missing key finds, is zero.
-    weights = np.zeros((len(grams) + 1, codes.shape[1]), np.float32)
+    weights = np.zeros((1 << BUCKET_BITS, codes.shape[1]), np.float32)
     mean, square = np.zeros(codes.shape), np.zeros(codes.shape)
-    for at in range(0, len(grams), GRAMS_AT_ONCE):
-        end = min(at + GRAMS_AT_ONCE, len(grams))
-        rows = slice(*np.searchsorted(gram, [at, end]))
-        shares = np.zeros((len(languages), end - at))
-        shares[lang[rows], gram[rows] - at] = share[rows]
+    for at in range(0, len(weights) if languages else 0, BUCKETS_AT_ONCE):
+        rows = slice(*np.searchsorted(bucket, [at, at + BUCKETS_AT_ONCE]))
+        shares = np.zeros((len(languages), BUCKETS_AT_ONCE))
+        shares[lang[rows], bucket[rows] - at] = share[rows]
         sides = [(codes == side).T @ shares / np.maximum((codes == side).sum(0), 1)[:, None] for side in (1, -1)]
         part = (np.log(sides[0] + SMOOTHING) - np.log(sides[1] + SMOOTHING)).T
-        weights[at:end] = part
+        weights[at:at + BUCKETS_AT_ONCE] = part
         mean += shares @ part
         square += shares @ part ** 2
     spread = np.sqrt(np.maximum(square - mean ** 2, 1e-12))
     trust = 1 / (1 + np.exp(-1.7 * mean * codes / spread * SHORT ** 0.5))  # close to the normal distribution's
     trust /= trust.sum(1, keepdims=True)
-    return LanguageModel(languages, KeyIndex(grams), weights, codes, trust)
+    return LanguageModel(languages, weights, codes, trust)

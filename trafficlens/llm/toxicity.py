@@ -7,26 +7,33 @@ the difference of its two log-likelihoods per character, by what its suspicious
 to for its length, and by that of its most toxic word, which a long text can't dilute. Summed
 up, weak signs count too, as they are all there is in languages with few labelled texts. A
 logistic curve, fitted to labelled texts that the counts leave out, turns this into a score.
+
+The models are tables that Spark keeps: likelihoods are worked out by joins, once for each
+distinct word of the texts. Only the values of the most frequent words, a fixed number, are
+given to every task; those of the others are joined to the texts that have them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import CHAR_BITS, WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf, words_of_texts
+from trafficlens.llm.words import (CHAR_BITS, WORDS_AT_ONCE, WordValues, count_grams, count_words, packed_grams, plain, reduce_texts,
+                                   slices, text_udf, words_of_texts)
 from trafficlens.session import ensure_checkpoint_dir
 
 ORDER = 5
 DISCOUNT = 0.75
 #: Likelihood of a character that no n-gram knows.
 UNSEEN = 1e-3
+#: The most frequent words, whose values every task gets.
+FREQUENT = 200_000
 #: Of the labelled texts, one in so many fits the curve instead of the counts; and how many at most.
 CURVE_SHARE, CURVE_ROWS = 8, 4000
 #: A word is suspicious from this difference of its log-likelihoods on, and counts up to so much beyond it.
@@ -38,70 +45,134 @@ CURVE_PRIOR = np.array([-8.0, 0.0, 1.0, 0.8, 0.0])
 CURVE_PENALTY = np.array([0.02, 0.02, 0.2, 1.0, 0.2])
 
 
-class GramCounts:
-    """Counts of the n-grams of one length, one column for each class, with sums over their last character."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        contexts, at = np.unique(grams >> CHAR_BITS, return_inverse=True)
-        self.grams, self.contexts = KeyIndex(grams), KeyIndex(contexts)
-        sums = [[np.bincount(at, w, len(contexts)) for w in (c, c > 0)] for c in counts.T]
-        # The last row, which a missing key finds, is zero.
-        self.counts = np.pad(counts, ((0, 1), (0, 0))).astype(np.float32)
-        self.sums = np.pad(np.array(sums).transpose(2, 0, 1), ((0, 1), (0, 0), (0, 0))).astype(np.float32)
-
-    def likelihood(self, grams: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        """Kneser-Ney: discounted counts, with what the discount frees given to the backoff."""
-        count, sums = self.counts[self.grams.find(grams)], self.sums[self.contexts.find(grams >> CHAR_BITS)]
-        total, kinds = sums[:, :, 0], sums[:, :, 1]
-        known = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / np.maximum(total, 1)
-        return np.where(total > 0, known, backoff)
-
-
-@dataclass
-class ToxicityModel:
-    """Counts by class of the longest n-grams, those of shorter ones from one character up, and the curve's weights."""
-
-    longest: GramCounts
-    shorter: list[GramCounts]
-    curve: np.ndarray
-
-    def words(self, words: list[str]) -> np.ndarray:
-        """For each word the difference of the log-likelihoods, toxic less ordinary, and its characters."""
-        grams, word = packed_grams(words, ORDER)
-        shared = np.full((len(grams), 1), UNSEEN)
-        for order, counts in enumerate(self.shorter, 1):
-            shared = counts.likelihood(grams & ((1 << CHAR_BITS * order) - 1), shared)
-        ordinary, toxic = np.log(self.longest.likelihood(grams, shared)).T
-        return np.stack([np.bincount(word, toxic - ordinary, len(words)), np.bincount(word, minlength=len(words))], 1)
-
-    def differences(self, text: Column) -> Column:
-        """The ``FEATURES`` of each text.
-
-        ``per_char`` is its difference per character, ``most`` that of its most toxic word, ``suspicion`` the sum over
-        suspicious words by the square root of the number of words, and ``length`` the logarithm of that number.
-        """
-
-        @text_udf(", ".join(f"{name} double" for name in FEATURES))
-        def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            values = WordValues(self.words)
-            for texts in batches:
-                parts = [np.empty((0, len(FEATURES)))]
-                for run in slices(texts):
-                    rows, starts = values(words_of_texts(run))
-                    total, n_words = reduce_texts(np.add, rows, starts), np.maximum(np.diff(starts), 1)
-                    suspicion = reduce_texts(np.add, np.clip(rows[:, 0] - SUSPICIOUS, 0, ENOUGH), starts)
-                    parts.append(np.column_stack([
-                        total[:, 0] / np.maximum(total[:, 1], 1), suspicion / np.sqrt(n_words),
-                        reduce_texts(np.maximum, rows[:, 0], starts), np.log(n_words)]))
-                yield pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(parts).T], FEATURES)
-
-        return compute(text)
-
-    def score(self, text: Column) -> Column:
-        """0 to 1, higher where toxic is likelier; a text without words gets the curve's lowest part."""
-        found, (base, *weights) = self.differences(text), self.curve.tolist()
-        odds = sum((found[name] * weight for name, weight in zip(FEATURES, weights)), F.lit(base))
-        return 1 / (1 + F.exp(-odds))
+def class_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often each of the longest n-grams occurs in ordinary and in toxic texts: ``gram``, ``ordinary``, ``toxic``."""
+    # Labels grow with the texts, so they are never broadcast; hashing them spares sorting whole texts.
+    labelled = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id")
+    return count_grams(labelled, "text", "toxic", ORDER).groupBy("gram").agg(
+        *(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name) for k, name in (("0", "ordinary"), ("1", "toxic"))))
+
+
+def _kneser_ney(count: str, backoff: Column) -> Column:
+    """The discounted share of a count among the n-grams with the same context; what the discount frees goes to the backoff."""
+    # A context has as many n-grams as there are codes of a character, at most.
+    context = Window.partitionBy(F.shiftright("gram", CHAR_BITS))
+    total, kinds = F.sum(count).over(context), F.count_if(F.col(count) > 0).over(context)
+    known = (F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * backoff) / total
+    return F.when(total > 0, known).otherwise(backoff)
+
+
+def _ending(order: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
+
+
+def likelihood_differences(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``less``, its log-likelihood in toxic less that in ordinary text.
+
+    ``grams`` are distinct, with their counts ``ordinary`` and ``toxic``; both may be 0. An n-gram
+    shorter than the longest counts as often as there are different ones, one longer, that end with it.
+    """
+    seen, levels = (F.col("ordinary") > 0) | (F.col("toxic") > 0), [grams]
+    for order in range(ORDER - 1, 0, -1):
+        levels.append(levels[-1].groupBy(_ending(order).alias("gram")).agg(F.count_if(seen).alias("n")))
+        seen = F.col("n") > 0
+    shared = levels.pop().select("gram", _kneser_ney("n", F.lit(UNSEEN)).alias("backoff"))
+    for order in range(1, ORDER):
+        rows = levels.pop().withColumn("ending", _ending(order)).join(shared.withColumnRenamed("gram", "ending"), "ending")
+        if levels:
+            shared = rows.select("gram", _kneser_ney("n", F.col("backoff")).alias("backoff"))
+    ordinary, toxic = (F.ln(_kneser_ney(name, F.col("backoff"))) for name in ("ordinary", "toxic"))
+    return rows.select("gram", (toxic - ordinary).alias("less"))
+
+
+def _keys(words: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(plain(w).encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words)).view(np.int64)
+
+
+def _grams_of_words(words: DataFrame) -> DataFrame:
+    """Each n-gram of each word (``word``, ``n``), as often as the word has it: the word's ``key`` and ``n``, and ``gram``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, WORDS_AT_ONCE):
+                some = batch[0].slice(k, WORDS_AT_ONCE).to_pylist()
+                grams, word = packed_grams(some, ORDER)
+                n = batch[1].slice(k, WORDS_AT_ONCE).to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(_keys(some)[word]), pa.array(n[word]), pa.array(grams)], ["key", "n", "gram"])
+
+    return words.mapInArrow(split, "key long, n long, gram long")
+
+
+def word_differences(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """For each word (``word``, ``n``) its ``key``, ``n``, characters ``chars`` and the sum ``less`` of its n-grams' differences."""
+    parts = _grams_of_words(words).checkpoint()
+    asked = parts.select("gram", F.lit(0).cast("long").alias("ordinary"), F.lit(0).cast("long").alias("toxic")).distinct()
+    grams = counts.union(asked).groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).checkpoint()
+    return (parts.join(likelihood_differences(grams), "gram").groupBy("key")
+            .agg(F.max("n").alias("n"), F.count("*").alias("chars"), F.sum("less").alias("less")))
+
+
+def _suspicion(less):
+    return np.clip(less - SUSPICIOUS, 0, ENOUGH)
+
+
+def _sums_of_texts(text: Column, frequent: pa.Table) -> Column:
+    """Sums over the ``frequent`` words of each text, their greatest difference, the number of all words, and the keys of the rest."""
+    index = KeyIndex(frequent["key"].to_numpy())
+    # The last row, which a missing key finds, says nothing.
+    less, chars = np.append(frequent["less"].to_numpy(), 0.0), np.append(frequent["chars"].to_numpy(), 0)
+    row = np.dtype([("key", np.int64), ("less", np.float64), ("chars", np.int64), ("most", np.float64)])
+
+    def look_up(words: list[str]) -> np.ndarray:
+        out = np.empty(len(words), row)
+        out["key"] = _keys(words)
+        at = index.find(out["key"])
+        out["less"], out["chars"], out["most"] = less[at], chars[at], np.where(at < 0, -np.inf, less[at])
+        return out
+
+    @text_udf("total double, chars double, suspicion double, most double, words long, rest array<long>")
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        values = WordValues(look_up)
+        for texts in batches:
+            sums, rest = [np.empty((0, 5))], []
+            for run in slices(texts):
+                rows, starts = values(words_of_texts(run))
+                sums.append(np.column_stack([
+                    reduce_texts(np.add, rows["less"], starts), reduce_texts(np.add, rows["chars"], starts),
+                    reduce_texts(np.add, _suspicion(rows["less"]), starts), reduce_texts(np.maximum, rows["most"], starts),
+                    np.diff(starts)]))
+                other = np.isneginf(rows["most"])
+                ends = np.append(0, np.cumsum(other))[starts].astype(np.int32)
+                rest.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(rows["key"][other])))
+            columns = np.concatenate(sums).T
+            yield pa.StructArray.from_arrays(
+                [*map(pa.array, columns[:4]), pa.array(columns[4].astype(np.int64)),
+                 pa.concat_arrays(rest) if rest else pa.array([], pa.list_(pa.int64()))],
+                ["total", "chars", "suspicion", "most", "words", "rest"])
+
+    return compute(text)
+
+
+def text_features(docs: DataFrame, counts: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id``, ``text_key`` (the text's ``xxhash64``) and the ``FEATURES`` of each row of ``docs``.
+
+    ``per_char`` is the text's difference per character, ``most`` that of its most toxic word, ``suspicion`` the sum over
+    suspicious words by the square root of the number of words, and ``length`` the logarithm of that number.
+    """
+    values = word_differences(counts, count_words(docs, "text")).checkpoint()
+    top = values.orderBy(F.desc("n"), "key").limit(frequent).select("key", "less", "chars").toArrow()
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"),
+                        _sums_of_texts(F.col("text"), top).alias("sums")).select("row", "doc_id", "text_key", "sums.*").checkpoint()
+    more = F.least(F.greatest(F.col("less") - SUSPICIOUS, F.lit(0.0)), F.lit(ENOUGH))
+    rest = (texts.select("row", F.explode("rest").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+            .join(values, "key").groupBy("row")
+            .agg(F.sum(F.col("less") * F.col("times")).alias("rest_total"), F.sum(F.col("chars") * F.col("times")).alias("rest_chars"),
+                 F.sum(more * F.col("times")).alias("rest_suspicion"), F.max("less").alias("rest_most")))
+    total, chars, suspicion = (F.col(c) + F.coalesce(F.col(f"rest_{c}"), F.lit(0)) for c in ("total", "chars", "suspicion"))
+    words = F.greatest("words", F.lit(1))
+    return texts.join(rest, "row", "left").select(
+        "doc_id", "text_key", (total / F.greatest(chars, F.lit(1.0))).alias("per_char"), (suspicion / F.sqrt(words)).alias("suspicion"),
+        F.greatest("most", "rest_most").alias("most"), F.ln(words).alias("length"))
 
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -117,35 +188,21 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit to ``docs`` (``doc_id``, ``text``) where ``labels`` (``doc_id``, ``toxic``) has 0 or 1.
+def score_toxicity(docs: DataFrame, labels: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``score`` of each row of ``docs`` (``doc_id``, ``text``): 0 to 1, higher where toxic is likelier.
 
-    Counts cover every labelled text but one in ``CURVE_SHARE``, of which ``CURVE_ROWS`` at most fit
-    the curve. The model has every n-gram of each length, so it grows with the number of distinct
-    ones. Rows with a null id or label are left out; a label that repeats counts each time. Without
-    labelled texts every text gets the same low score.
+    The models learn from the texts for which ``labels`` (``doc_id``, ``toxic``) has 0 or 1: all but one
+    in ``CURVE_SHARE`` are counted, and of the others ``CURVE_ROWS`` at most fit the curve. Labels with
+    a null id or label are left out; one that repeats counts each time. A text without words gets the
+    curve's lowest part. Without labelled texts every text gets a low score. ``text_key`` is the text's
+    ``xxhash64``, which tells rows apart that have no id or the same.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(CURVE_SHARE))
-    texts = docs.select("doc_id", "text")
-    # Labels grow with the texts, so they are never broadcast; hashing them spares sorting whole texts.
-    labelled = texts.join(labels.where(part != 0).hint("shuffle_hash"), "doc_id")
-    by_class = count_grams(labelled, "text", "toxic", ORDER)
-    grams = by_class.groupBy("gram").agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name)
-                                           for k, name in (("0", "ordinary"), ("1", "toxic")))).checkpoint()
-    found = grams.toArrow()
-    longest = GramCounts(found["gram"].to_numpy(), np.column_stack([found[c] for c in ("ordinary", "toxic")]))
-    shorter = []
-    for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
-        grams = grams.groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))
-        found = grams.toArrow()
-        shorter.insert(0, GramCounts(found["gram"].to_numpy(), found["n"].to_numpy()[:, None]))
-    model = ToxicityModel(longest, shorter, CURVE_PRIOR)
+    found = text_features(docs, class_counts(docs, labels.where(part != 0)), frequent).checkpoint()
     chosen = labels.where(part == 0).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(CURVE_ROWS)
-    curve = (texts.join(F.broadcast(chosen), "doc_id").withColumn("found", model.differences(F.col("text")))
-             .select("found.*", "toxic").toArrow())
-    features = np.column_stack([curve[c].to_numpy() for c in FEATURES])
-    model.curve = _fit_curve(features, curve["toxic"].to_numpy())
-    return model
+    known = found.join(F.broadcast(chosen), "doc_id").select(*FEATURES, "toxic").toArrow()
+    base, *weights = _fit_curve(np.column_stack([known[c].to_numpy() for c in FEATURES]), known["toxic"].to_numpy()).tolist()
+    odds = sum((F.col(name) * weight for name, weight in zip(FEATURES, weights)), F.lit(base))
+    return found.select("doc_id", "text_key", (1 / (1 + F.exp(-odds))).alias("score"))

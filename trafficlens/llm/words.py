@@ -27,13 +27,18 @@ SLICE_BYTES = 1_000_000
 _START, _END = "\x02", "\x03"
 
 
+def plain(word: str) -> str:
+    """A word in lower case without outer punctuation."""
+    return word.lower().strip(PUNCTUATION)
+
+
 def packed_grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each character of each word with the ``order - 1`` before it, as one integer, and the word's index.
 
     Words are taken in lower case without outer punctuation, with marks for their start and
     end. The last character is in the lowest bits, so a mask gives the shorter n-grams.
     """
-    line = "".join(_START * (order - 1) + w.lower().strip(PUNCTUATION) + _END for w in words)
+    line = "".join(_START * (order - 1) + plain(w) + _END for w in words)
     chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     half = 1 << (CHAR_BITS - 1)
     codes = np.where(chars < half, chars, half + (chars * 2654435761 >> 7) % half)
@@ -121,10 +126,36 @@ def reduce_texts(reduce: np.ufunc, rows: np.ndarray, starts: np.ndarray, empty:
     return out
 
 
-def count_grams(texts: DataFrame, text: str, label: str, order: int) -> DataFrame:
+def count_words(texts: DataFrame, text: str) -> DataFrame:
+    """How often each word occurs in all texts, in lower case and without outer punctuation: ``word``, ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> Iterator[pa.RecordBatch]:
+            words = [*counter]
+            for k in range(0, len(words), WORDS_AT_ONCE):
+                some = words[k:k + WORDS_AT_ONCE]
+                yield pa.RecordBatch.from_arrays([pa.array([*map(plain, some)], pa.string()),
+                                                  pa.array([counter[w] for w in some], pa.int64())], ["word", "n"])
+            counter.clear()
+
+        counter: Counter = Counter()
+        for batch in batches:
+            for words in chain.from_iterable(map(words_of_texts, slices(batch[0]))):
+                counter.update(words)
+                if len(counter) > COUNTED_WORDS:
+                    yield from counted()
+        yield from counted()
+
+    small_batches(texts.sparkSession)
+    return texts.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def count_grams(texts: DataFrame, text: str, label: str, order: int,
+                fold: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """How often each n-gram of ``packed_grams`` occurs in the texts of each label: ``label``, ``gram``, ``n``.
 
-    A label and n-gram may have several rows, whose counts add up: each task has summed what it saw.
+    ``fold`` may turn the n-grams into other numbers, to be counted instead. A label and n-gram may
+    have several rows, whose counts add up: each task has summed what it saw.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +164,7 @@ def count_grams(texts: DataFrame, text: str, label: str, order: int) -> DataFram
                                        for name, counter in counters.items()
                                        for k in range(0, len(counter), WORDS_AT_ONCE)):
                 grams, word = packed_grams(words, order)
+                grams = fold(grams) if fold else grams
                 distinct, at = np.unique(grams, return_inverse=True)
                 n = np.bincount(at, np.array(times)[word], len(distinct))
                 yield pa.RecordBatch.from_arrays(
