@@ -16,7 +16,7 @@ from trafficlens.llm.decontamination import find_benchmark_items
 from trafficlens.llm.jobs import encode_documents, table, tokenizer
 from trafficlens.llm.languages import UNDETERMINED, fit_languages
 from trafficlens.llm.near_duplicates import keep_one_of_each_group
-from trafficlens.llm.toxicity import fit_toxicity
+from trafficlens.llm.toxicity import score_toxicity
 from trafficlens.session import run_dir
 
 #: Documents with this toxicity score or more are dropped.
@@ -25,8 +25,9 @@ TOXIC_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the models of toxic and ordinary text find toxic."""
-    model = fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return docs.where(model.score(F.col("text")) < TOXIC_FROM)
+    toxic = score_toxicity(docs, table(spark, data_dir, "labels")).where(F.col("score") >= TOXIC_FROM).distinct().alias("toxic")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("toxic.doc_id")) & (F.xxhash64("docs.text") == F.col("toxic.text_key"))
+    return docs.alias("docs").join(toxic, same, "left_anti")
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
