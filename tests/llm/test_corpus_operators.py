@@ -233,9 +233,9 @@ def slow_differences(texts, labels):
     return lambda word: sum(log(likelihood(g, counts[1])) - log(likelihood(g, counts[0])) for g in grams(word))
 
 
-@pytest.mark.parametrize("frequent", [0, 5, 1000])
+@pytest.mark.parametrize("frequent", [0, 100, 100_000])
 def test_toxicity_features_match_a_slow_version(spark, frequent):
-    """However few words are known to every task, each text gets the same."""
+    """However few n-grams every task knows, each text gets the same."""
     rng = random.Random(15)
     words = ["".join(rng.choice("abc") for _ in range(rng.randrange(1, 7))) for _ in range(40)]
     texts = [sentence(rng, words[:30 if k < 20 else 40], rng.randrange(1, 30)) for k in range(30)]

@@ -8,32 +8,33 @@ to for its length, and by that of its most toxic word, which a long text can't d
 up, weak signs count too, as they are all there is in languages with few labelled texts. A
 logistic curve, fitted to labelled texts that the counts leave out, turns this into a score.
 
-The models are tables that Spark keeps: likelihoods are worked out by joins, once for each
-distinct word of the texts. Only the values of the most frequent words, a fixed number, are
-given to every task; those of the others are joined to the texts that have them.
+The models are one table that Spark keeps: what each n-gram tells, worked out by joins. Only its
+most frequent rows, a fixed number, are given to every task. Words that need others are joined
+to the whole table, once each, and then to the texts that have them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import (CHAR_BITS, WORDS_AT_ONCE, WordValues, count_grams, count_words, packed_grams, plain, reduce_texts,
-                                   slices, text_udf, words_of_texts)
+from trafficlens.llm.words import (CHAR_BITS, WORDS_AT_ONCE, WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf,
+                                   words_of_texts)
 from trafficlens.session import ensure_checkpoint_dir
 
+CLASSES = ["ordinary", "toxic"]
 ORDER = 5
 DISCOUNT = 0.75
 #: Likelihood of a character that no n-gram knows.
 UNSEEN = 1e-3
-#: The most frequent words, whose values every task gets.
-FREQUENT = 200_000
+#: Rows of the table of differences that every task gets, at most.
+FREQUENT = 2_000_000
 #: Of the labelled texts, one in so many fits the curve instead of the counts; and how many at most.
 CURVE_SHARE, CURVE_ROWS = 8, 4000
 #: A word is suspicious from this difference of its log-likelihoods on, and counts up to so much beyond it.
@@ -50,7 +51,7 @@ def class_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Labels grow with the texts, so they are never broadcast; hashing them spares sorting whole texts.
     labelled = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id")
     return count_grams(labelled, "text", "toxic", ORDER).groupBy("gram").agg(
-        *(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name) for k, name in (("0", "ordinary"), ("1", "toxic"))))
+        *(F.sum(F.when(F.col("label") == str(k), F.col("n")).otherwise(0)).alias(name) for k, name in enumerate(CLASSES)))
 
 
 def _kneser_ney(count: str, backoff: Column) -> Column:
@@ -66,88 +67,87 @@ def _ending(order: int) -> Column:
     return F.col("gram").bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
 
 
-def likelihood_differences(grams: DataFrame) -> DataFrame:
-    """``gram`` and ``less``, its log-likelihood in toxic less that in ordinary text.
+def likelihood_differences(counts: DataFrame) -> DataFrame:
+    """What n-grams tell: ``less``, the log-likelihood in toxic less that in ordinary text, and their number ``n``.
 
-    ``grams`` are distinct, with their counts ``ordinary`` and ``toxic``; both may be 0. An n-gram
-    shorter than the longest counts as often as there are different ones, one longer, that end with it.
+    ``counts`` are those of ``class_counts``. An n-gram shorter than the longest counts as often as there
+    are different ones, one longer, that end with it. A context has a row as well, under its inverted bits:
+    it holds for all n-grams that begin with it and were never counted, as their backoff is the same in both
+    classes. Those with an unknown context tell nothing.
     """
-    seen, levels = (F.col("ordinary") > 0) | (F.col("toxic") > 0), [grams]
+    levels = {ORDER: counts}
     for order in range(ORDER - 1, 0, -1):
-        levels.append(levels[-1].groupBy(_ending(order).alias("gram")).agg(F.count_if(seen).alias("n")))
-        seen = F.col("n") > 0
-    shared = levels.pop().select("gram", _kneser_ney("n", F.lit(UNSEEN)).alias("backoff"))
+        levels[order] = levels[order + 1].groupBy(_ending(order).alias("gram")).agg(F.count("*").alias("n"))
+    rows = levels[1].withColumn("backoff", F.lit(UNSEEN))
     for order in range(1, ORDER):
-        rows = levels.pop().withColumn("ending", _ending(order)).join(shared.withColumnRenamed("gram", "ending"), "ending")
-        if levels:
-            shared = rows.select("gram", _kneser_ney("n", F.col("backoff")).alias("backoff"))
-    ordinary, toxic = (F.ln(_kneser_ney(name, F.col("backoff"))) for name in ("ordinary", "toxic"))
-    return rows.select("gram", (toxic - ordinary).alias("less"))
-
-
-def _keys(words: list[str]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(plain(w).encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words)).view(np.int64)
+        shorter = rows.select(F.col("gram").alias("ending"), _kneser_ney("n", F.col("backoff")).alias("backoff"))
+        rows = levels[order + 1].withColumn("ending", _ending(order)).join(shorter, "ending")
+    ordinary, toxic = (F.ln(_kneser_ney(name, F.col("backoff"))) for name in CLASSES)
+    freed = [F.when(F.sum(name) > 0, F.ln(DISCOUNT * F.count_if(F.col(name) > 0) / F.sum(name))).otherwise(0.0) for name in CLASSES]
+    contexts = counts.groupBy(F.bitwise_not(F.shiftright("gram", CHAR_BITS)).alias("gram")).agg(
+        (freed[1] - freed[0]).alias("less"), F.sum(F.col("ordinary") + F.col("toxic")).alias("n"))
+    return rows.select("gram", (toxic - ordinary).alias("less"), (F.col("ordinary") + F.col("toxic")).alias("n")).union(contexts)
 
 
 def _grams_of_words(words: DataFrame) -> DataFrame:
-    """Each n-gram of each word (``word``, ``n``), as often as the word has it: the word's ``key`` and ``n``, and ``gram``."""
+    """``word``, ``gram`` and its context, as in ``likelihood_differences``, for each n-gram of each word, as often as it has it."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, WORDS_AT_ONCE):
-                some = batch[0].slice(k, WORDS_AT_ONCE).to_pylist()
-                grams, word = packed_grams(some, ORDER)
-                n = batch[1].slice(k, WORDS_AT_ONCE).to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(_keys(some)[word]), pa.array(n[word]), pa.array(grams)], ["key", "n", "gram"])
-
-    return words.mapInArrow(split, "key long, n long, gram long")
+            grams, word = packed_grams(batch[1].to_pylist(), ORDER)
+            yield pa.RecordBatch.from_arrays([batch[0].take(pa.array(word)), pa.array(grams), pa.array(~(grams >> CHAR_BITS))],
+                                             ["key", "gram", "context"])
 
+    return words.select(F.xxhash64("word").alias("key"), "word").mapInArrow(split, "key long, gram long, context long")
 
-def word_differences(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """For each word (``word``, ``n``) its ``key``, ``n``, characters ``chars`` and the sum ``less`` of its n-grams' differences."""
-    parts = _grams_of_words(words).checkpoint()
-    asked = parts.select("gram", F.lit(0).cast("long").alias("ordinary"), F.lit(0).cast("long").alias("toxic")).distinct()
-    grams = counts.union(asked).groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).checkpoint()
-    return (parts.join(likelihood_differences(grams), "gram").groupBy("key")
-            .agg(F.max("n").alias("n"), F.count("*").alias("chars"), F.sum("less").alias("less")))
 
+def word_differences(words: DataFrame, differences: DataFrame) -> DataFrame:
+    """For each distinct ``word`` its ``xxhash64`` as ``key``, and the sum ``less`` of its n-grams' differences."""
+    known = differences.select("gram", "less")
+    return (_grams_of_words(words).join(known, "gram", "left")
+            .join(known.select(F.col("gram").alias("context"), F.col("less").alias("any")), "context", "left")
+            .groupBy("key").agg(F.sum(F.coalesce("less", "any", F.lit(0.0))).alias("less")))
 
-def _suspicion(less):
-    return np.clip(less - SUSPICIOUS, 0, ENOUGH)
 
+def _sums_of_texts(text: Column, frequent: pa.Table, whole: bool) -> Column:
+    """Sums over each text's words, the greatest difference, the number of words and of characters, and the ``rest``.
 
-def _sums_of_texts(text: Column, frequent: pa.Table) -> Column:
-    """Sums over the ``frequent`` words of each text, their greatest difference, the number of all words, and the keys of the rest."""
-    index = KeyIndex(frequent["key"].to_numpy())
-    # The last row, which a missing key finds, says nothing.
-    less, chars = np.append(frequent["less"].to_numpy(), 0.0), np.append(frequent["chars"].to_numpy(), 0)
-    row = np.dtype([("key", np.int64), ("less", np.float64), ("chars", np.int64), ("most", np.float64)])
+    Unless ``frequent`` is the ``whole`` table of differences, the rest are the words with n-grams that it lacks; only
+    their characters are summed up.
+    """
+    index = KeyIndex(frequent["gram"].to_numpy())
+    less = np.append(frequent["less"].to_numpy(), 0.0)  # the last row, which a missing key finds
 
     def look_up(words: list[str]) -> np.ndarray:
-        out = np.empty(len(words), row)
-        out["key"] = _keys(words)
-        at = index.find(out["key"])
-        out["less"], out["chars"], out["most"] = less[at], chars[at], np.where(at < 0, -np.inf, less[at])
+        grams, word = packed_grams(words, ORDER)
+        at = index.find(grams)
+        missing = np.flatnonzero(at < 0)
+        out = np.zeros((len(words), 3))
+        if whole:
+            at[missing] = index.find(~(grams[missing] >> CHAR_BITS))
+        else:
+            out[word[missing], 2] = 1
+        out[:, 0] = np.where(out[:, 2] > 0, 0, np.bincount(word, less[at], len(words)))
+        out[:, 1] = np.bincount(word, minlength=len(words))
         return out
 
-    @text_udf("total double, chars double, suspicion double, most double, words long, rest array<long>")
+    @text_udf("total double, chars double, suspicion double, most double, words long, rest array<string>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         values = WordValues(look_up)
         for texts in batches:
             sums, rest = [np.empty((0, 5))], []
             for run in slices(texts):
-                rows, starts = values(words_of_texts(run))
+                words = words_of_texts(run)
+                rows, starts = values(words)
+                other = rows[:, 2] > 0
                 sums.append(np.column_stack([
-                    reduce_texts(np.add, rows["less"], starts), reduce_texts(np.add, rows["chars"], starts),
-                    reduce_texts(np.add, _suspicion(rows["less"]), starts), reduce_texts(np.maximum, rows["most"], starts),
-                    np.diff(starts)]))
-                other = np.isneginf(rows["most"])
-                ends = np.append(0, np.cumsum(other))[starts].astype(np.int32)
-                rest.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(rows["key"][other])))
+                    reduce_texts(np.add, rows[:, :2], starts),
+                    reduce_texts(np.add, np.clip(rows[:, 0] - SUSPICIOUS, 0, ENOUGH), starts),
+                    reduce_texts(np.maximum, np.where(other, -np.inf, rows[:, 0]), starts), np.diff(starts)]))
+                rest += [[*compress(w, other[start:])] for w, start in zip(words, starts)] if other.any() else [[]] * len(run)
             columns = np.concatenate(sums).T
             yield pa.StructArray.from_arrays(
-                [*map(pa.array, columns[:4]), pa.array(columns[4].astype(np.int64)),
-                 pa.concat_arrays(rest) if rest else pa.array([], pa.list_(pa.int64()))],
+                [*map(pa.array, columns[:4]), pa.array(columns[4].astype(np.int64)), pa.array(rest, pa.list_(pa.string()))],
                 ["total", "chars", "suspicion", "most", "words", "rest"])
 
     return compute(text)
@@ -159,20 +159,26 @@ def text_features(docs: DataFrame, counts: DataFrame, frequent: int = FREQUENT)
     ``per_char`` is the text's difference per character, ``most`` that of its most toxic word, ``suspicion`` the sum over
     suspicious words by the square root of the number of words, and ``length`` the logarithm of that number.
     """
-    values = word_differences(counts, count_words(docs, "text")).checkpoint()
-    top = values.orderBy(F.desc("n"), "key").limit(frequent).select("key", "less", "chars").toArrow()
+    differences = likelihood_differences(counts.checkpoint()).checkpoint()
+    top = differences.orderBy(F.desc("n"), "gram").limit(frequent).select("gram", "less").toArrow()
+    whole = differences.count() == len(top)
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"),
-                        _sums_of_texts(F.col("text"), top).alias("sums")).select("row", "doc_id", "text_key", "sums.*").checkpoint()
-    more = F.least(F.greatest(F.col("less") - SUSPICIOUS, F.lit(0.0)), F.lit(ENOUGH))
-    rest = (texts.select("row", F.explode("rest").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-            .join(values, "key").groupBy("row")
-            .agg(F.sum(F.col("less") * F.col("times")).alias("rest_total"), F.sum(F.col("chars") * F.col("times")).alias("rest_chars"),
-                 F.sum(more * F.col("times")).alias("rest_suspicion"), F.max("less").alias("rest_most")))
-    total, chars, suspicion = (F.col(c) + F.coalesce(F.col(f"rest_{c}"), F.lit(0)) for c in ("total", "chars", "suspicion"))
+                        _sums_of_texts(F.col("text"), top, whole).alias("sums")).select("row", "doc_id", "text_key", "sums.*")
     words = F.greatest("words", F.lit(1))
-    return texts.join(rest, "row", "left").select(
-        "doc_id", "text_key", (total / F.greatest(chars, F.lit(1.0))).alias("per_char"), (suspicion / F.sqrt(words)).alias("suspicion"),
-        F.greatest("most", "rest_most").alias("most"), F.ln(words).alias("length"))
+    features = ["doc_id", "text_key", (F.col("total") / F.greatest("chars", F.lit(1.0))).alias("per_char"),
+                (F.col("suspicion") / F.sqrt(words)).alias("suspicion"), "most", F.ln(words).alias("length")]
+    if whole:
+        return texts.select(*features)
+    texts = texts.checkpoint()
+    rest = texts.select("row", F.explode("rest").alias("word"))
+    more = F.least(F.greatest(F.col("less") - SUSPICIOUS, F.lit(0.0)), F.lit(ENOUGH))
+    rest = (rest.groupBy("row", F.xxhash64("word").alias("key")).agg(F.count("*").alias("times"))
+            .join(word_differences(rest.select("word").distinct(), differences), "key").groupBy("row")
+            .agg(F.sum(F.col("less") * F.col("times")).alias("rest_total"), F.sum(more * F.col("times")).alias("rest_suspicion"),
+                 F.max("less").alias("rest_most")))
+    return (texts.join(rest, "row", "left")
+            .withColumns({c: F.col(c) + F.coalesce(f"rest_{c}", F.lit(0.0)) for c in ("total", "suspicion")})
+            .withColumn("most", F.greatest("most", "rest_most")).select(*features))
 
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
