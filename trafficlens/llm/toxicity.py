@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.lookup import KeyIndex
-from trafficlens.llm.words import (CHAR_BITS, WORDS_AT_ONCE, WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf,
+from trafficlens.llm.words import (CHAR_BITS, WordValues, count_grams, packed_grams, reduce_texts, slices, text_udf,
                                    words_of_texts)
 from trafficlens.session import ensure_checkpoint_dir
 
@@ -159,6 +159,7 @@ def text_features(docs: DataFrame, counts: DataFrame, frequent: int = FREQUENT)
     ``per_char`` is the text's difference per character, ``most`` that of its most toxic word, ``suspicion`` the sum over
     suspicious words by the square root of the number of words, and ``length`` the logarithm of that number.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     differences = likelihood_differences(counts.checkpoint()).checkpoint()
     top = differences.orderBy(F.desc("n"), "gram").limit(frequent).select("gram", "less").toArrow()
     whole = differences.count() == len(top)
@@ -203,7 +204,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, frequent: int = FREQUENT)
     curve's lowest part. Without labelled texts every text gets a low score. ``text_key`` is the text's
     ``xxhash64``, which tells rows apart that have no id or the same.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(CURVE_SHARE))
     found = text_features(docs, class_counts(docs, labels.where(part != 0)), frequent).checkpoint()
